@@ -67,7 +67,7 @@ def missing_periods(schedules: DataFrame, ledger: DataFrame, end_day: _dt.date |
     expected = ticks.join(latest, "job_id").where(
         F.col("catchup") | (F.col("logical_ts") == F.col("_latest"))
     ).select("job_id", "logical_ts", F.to_date("logical_ts").alias("dt"))
-    return expected.join(_ledger_days(ledger), ["job_id", "dt"], "left_anti")
+    return expected.join(_ledger_days(ledger), ["job_id", "dt"], "left_anti").select("job_id", "logical_ts", "dt")
 
 
 def backfill_runs(schedules: DataFrame, ledger: DataFrame, first: _dt.date | str,
@@ -77,7 +77,7 @@ def backfill_runs(schedules: DataFrame, ledger: DataFrame, first: _dt.date | str
     ticks = calendar_spine(schedules, last).select(
         "job_id", "logical_ts", F.to_date("logical_ts").alias("dt")
     ).where(F.col("dt").between(F.lit(first), F.lit(last)))
-    return ticks.join(_ledger_days(ledger), ["job_id", "dt"], "left_anti")
+    return ticks.join(_ledger_days(ledger), ["job_id", "dt"], "left_anti").select("job_id", "logical_ts", "dt")
 
 
 def ledger_coverage(schedules: DataFrame, ledger: DataFrame, end_day: _dt.date | str) -> DataFrame:

@@ -98,3 +98,57 @@ def ledger_rows_for(spark: SparkSession, tables_dir: str, day=QUERY_DAY, job: st
     quotes or SQL matches only a job of that literal name.
     """
     return spark.sql(LEDGER_QUERY, args={"day": day, "job": job}, ledger=_ledger(spark, tables_dir))
+
+
+# --------------------------------------------------------------------------
+# Reference SQL (DuckDB dialect) stating each job's result; tests compare them.
+def _batch_sql(batch_no: int) -> str:
+    return f"(SELECT dt, job_id, run_id, state, updated_at FROM ledger_batches WHERE batch_no = {batch_no})"
+
+
+def _valid_sql(batches: str, per_batch: bool) -> str:
+    same_batch = "AND c.batch_no = b.batch_no " if per_batch else ""
+    return (f"(SELECT b.* FROM {batches} b WHERE b.dt IS NOT NULL AND b.job_id IS NOT NULL AND "
+            f"(SELECT count(*) FROM {batches} c WHERE c.dt = b.dt AND c.job_id = b.job_id {same_batch}) = 1)")
+
+
+DATE_KEYS_SQL = ("SELECT dt, job_id, strftime(dt, '%Y-%m-%d') AS ds, strftime(dt, '%Y%m%d') AS ds_nodash "
+                 "FROM run_ledger")
+KEY_VIOLATIONS_SQL = """
+SELECT batch_no, dt, job_id, count(*) AS n_rows,
+       CASE WHEN dt IS NULL OR job_id IS NULL THEN 'null_key' ELSE 'repeated_key' END AS reason
+FROM ledger_batches GROUP BY batch_no, dt, job_id
+HAVING dt IS NULL OR job_id IS NULL OR count(*) > 1"""
+ROWS_OF_BATCH_KEYS_SQL = (f"SELECT * FROM run_ledger l WHERE EXISTS (SELECT 1 FROM {_batch_sql(FILTER_BATCH)} b "
+                          f"WHERE b.dt = l.dt AND b.job_id = l.job_id)")
+ROWS_WITHOUT_BATCH_KEYS_SQL = (f"SELECT * FROM run_ledger l WHERE NOT EXISTS (SELECT 1 FROM "
+                               f"{_batch_sql(DELETE_BATCH)} b WHERE b.dt = l.dt AND b.job_id = l.job_id)")
+INSERT_BATCH_SQL = (f"SELECT * FROM run_ledger UNION ALL SELECT * FROM {_valid_sql(_batch_sql(INSERT_BATCH), False)} v "
+                    f"WHERE NOT EXISTS (SELECT 1 FROM run_ledger l WHERE l.dt = v.dt AND l.job_id = v.job_id)")
+UPSERT_BATCH_SQL = f"""
+WITH b AS {_batch_sql(UPSERT_BATCH)},
+     bad AS (SELECT count(*) > 0 AS refused FROM (SELECT dt, job_id FROM b GROUP BY dt, job_id
+                                                  HAVING dt IS NULL OR job_id IS NULL OR count(*) > 1))
+SELECT * FROM run_ledger WHERE (SELECT refused FROM bad)
+UNION ALL
+SELECT * FROM run_ledger l WHERE NOT (SELECT refused FROM bad)
+  AND NOT EXISTS (SELECT 1 FROM b WHERE b.dt = l.dt AND b.job_id = l.job_id)
+UNION ALL
+SELECT * FROM b WHERE NOT (SELECT refused FROM bad)"""
+INSERT_CONFLICTS_SQL = ("SELECT b.mark_id, b.batch_no, b.dt, b.job_id, l.run_id AS ledger_run_id "
+                        "FROM ledger_batches b JOIN run_ledger l ON b.dt = l.dt AND b.job_id = l.job_id")
+LEDGER_ROWS_FOR_SQL = f"SELECT * FROM run_ledger WHERE dt = DATE '{QUERY_DAY}' AND job_id = '{QUERY_JOB}'"
+
+
+def merge_batch_sql(batch_no: int) -> str:
+    """The ledger after merging one batch, its invalid rows quarantined."""
+    valid = _valid_sql(_batch_sql(batch_no), False)
+    return (f"WITH v AS {valid} SELECT * FROM run_ledger l WHERE NOT EXISTS "
+            f"(SELECT 1 FROM v WHERE v.dt = l.dt AND v.job_id = l.job_id) UNION ALL SELECT * FROM v")
+
+
+REPLAY_ALL_BATCHES_SQL = f"""
+WITH v AS {_valid_sql('ledger_batches', True)},
+     w AS (SELECT * FROM v WHERE batch_no = (SELECT max(batch_no) FROM v v2 WHERE v2.dt = v.dt AND v2.job_id = v.job_id))
+SELECT * FROM run_ledger l WHERE NOT EXISTS (SELECT 1 FROM w WHERE w.dt = l.dt AND w.job_id = l.job_id)
+UNION ALL SELECT dt, job_id, run_id, state, updated_at FROM w"""

@@ -117,3 +117,32 @@ def csv_round_trip(spark: SparkSession, tables_dir: str, dest: str | None = None
     dest = dest or new_work_dir(spark, "csv")
     write_csv(_orders(spark, tables_dir), dest)
     return read_csv(spark, dest, ORDER_SCHEMA)
+
+
+# --------------------------------------------------------------------------
+# Reference SQL (DuckDB dialect) stating each job's result; tests compare them.
+def _days_sql(first: _dt.date, last: _dt.date) -> str:
+    return (f"(SELECT CAST(d AS DATE) AS s FROM generate_series(DATE '{first}', DATE '{last}', "
+            f"INTERVAL 1 DAY) t(d))")
+
+
+ORDERS_UP_TO_SQL = f"SELECT * FROM shop_orders WHERE date <= DATE '{CUTOFF_DAY}'"
+DISTINCT_ORDERS_SQL = "SELECT DISTINCT * FROM shop_orders"
+SNAPSHOT_SIZES_SQL = (
+    f"SELECT s AS snapshot_date, (SELECT count(*) FROM shop_orders WHERE date <= s) AS row_count, "
+    f"(SELECT sum(amount) FROM shop_orders WHERE date <= s) AS amount_total FROM {_days_sql(SIZES_FIRST, SIZES_LAST)}"
+)
+LATE_SNAPSHOT_ROWS_SQL = (
+    f"SELECT s AS snapshot_date, order_id, date, created_at FROM shop_orders "
+    f"JOIN {_days_sql(LATE_FIRST, LATE_LAST)} ON date <= s "
+    f"AND created_at >= CAST(s + INTERVAL 1 DAY AS TIMESTAMP) AT TIME ZONE 'UTC'"
+)
+ORDER_HEAVY_HITTERS_SQL = """
+WITH c AS (SELECT member_id, count(*) AS n FROM shop_orders WHERE member_id IS NOT NULL GROUP BY member_id)
+SELECT member_id, n AS approx_orders, n / (SELECT sum(n) FROM c) AS share
+FROM c WHERE n / (SELECT sum(n) FROM c) >= 0.01"""
+EXPORT_SNAPSHOT_SQL = f"SELECT * FROM shop_orders WHERE date <= DATE '{EXPORT_DAY}'"
+EXPORT_INCREMENT_SQL = f"SELECT * FROM shop_orders WHERE date = DATE '{INCREMENT_DAY}'"
+BACKFILL_SQL = (f"SELECT s AS snapshot_date, o.* FROM shop_orders o "
+                f"JOIN {_days_sql(BACKFILL_FIRST, BACKFILL_LAST)} ON o.date <= s")
+CSV_ROUND_TRIP_SQL = "SELECT * FROM shop_orders"
