@@ -51,23 +51,28 @@ def _is_local(spark: SparkSession) -> bool:
     return spark.sparkContext.master.startswith("local")
 
 
+_LOCAL_ROOTS: dict[str, str] = {}
+
+
 def shared_root(spark: SparkSession) -> str:
     """The shared work folder: ``spark.checkpoint.dir``.
 
-    A local session without the setting gets a fresh temporary folder, which is
-    then recorded as the session's checkpoint folder.  On a cluster the setting
-    is required, since a machine-local folder is not visible to executors.
+    A local session without the setting gets one fresh temporary folder per
+    application.  On a cluster the setting is required, since a machine-local
+    folder is not visible to executors.  The folder also becomes the RDD
+    checkpoint folder used by ``DataFrame.checkpoint()`` if none is set.
     """
     root = spark.conf.get(CHECKPOINT_DIR_KEY, None)
     if not root:
         if not _is_local(spark):
             raise RuntimeError(
                 f"{CHECKPOINT_DIR_KEY} is not set; name a folder shared by all executors")
-        root = tempfile.mkdtemp(prefix="sluice-")
-        spark.conf.set(CHECKPOINT_DIR_KEY, root)
+        app = spark.sparkContext.applicationId
+        root = _LOCAL_ROOTS.setdefault(app, tempfile.mkdtemp(prefix="sluice-"))
+    root = root.rstrip("/")
     if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(root.rstrip("/") + "/rdd")
-    return root.rstrip("/")
+        spark.sparkContext.setCheckpointDir(root + "/rdd")
+    return root
 
 
 def new_work_dir(spark: SparkSession, label: str) -> str:
