@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 
 from sluice.operators.keyed import LEDGER_COLUMNS, LEDGER_KEY, split_batch
 from sluice.session import apply_job_settings, shared_root
+from sluice.sinks.storage import exists
 
 LEDGER_DDL = "dt date, job_id string, run_id string, state string, updated_at timestamp"
 
@@ -40,7 +41,8 @@ def create_if_absent(spark: SparkSession, table: str, location: str,
         f"CREATE TABLE IF NOT EXISTS {table} ({ddl}) USING parquet "
         f"PARTITIONED BY ({day_col}) LOCATION '{location}'"
     )
-    spark.sql(f"ALTER TABLE {table} RECOVER PARTITIONS")
+    if exists(spark, location):
+        spark.sql(f"ALTER TABLE {table} RECOVER PARTITIONS")
     return read_table(spark, table, ddl)
 
 
@@ -120,7 +122,6 @@ def purge_days(spark: SparkSession, table: str, days: list, day_col: str = "dt")
 
 def applied_batches(spark: SparkSession, progress: str) -> set[int]:
     """Batch numbers recorded as applied in a progress folder."""
-    from sluice.sinks.storage import exists
     if not exists(spark, progress):
         return set()
     return {r[0] for r in spark.read.parquet(progress).select("batch_no").distinct().collect()}
