@@ -4,12 +4,12 @@ Parquet tables support no ``DELETE`` or ``MERGE``, so a change is written as a
 replacement of the days it touches:
 
 1. compute the complete new content of the touched days (a join on the key);
-2. cut its lineage with ``checkpoint()`` into the shared checkpoint folder, so
-   the write no longer reads the table it replaces;
-3. ``INSERT OVERWRITE`` with dynamic partition overwrite, which replaces only
-   the days present in the new rows; untouched days are never rewritten and
-   the old files stay readable until their replacement is committed;
-4. a touched day left without rows gets a static ``INSERT OVERWRITE ...
+2. ``INSERT OVERWRITE`` with dynamic partition overwrite, which replaces only
+   the days present in the new rows; untouched days are never rewritten.  The
+   tasks write into a staging folder and the touched days are swapped in only
+   when the job commits, so the old files stay readable until their
+   replacement is in place, and reading the table in the same job is safe;
+3. a touched day left without rows gets a static ``INSERT OVERWRITE ...
    PARTITION`` of no rows, which removes that day's storage.
 
 The table lives in the session catalog over an explicit location, so a table
@@ -24,9 +24,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sluice.operators.keyed import LEDGER_COLUMNS, LEDGER_KEY, split_batch
-from sluice.session import apply_job_settings, shared_root
-from sluice.sinks.storage import exists
+from sluice.session import apply_job_settings
+from sluice.sinks.storage import exists, list_files, touch
 
+MARKER_PREFIX = "applied-batch-"
 LEDGER_DDL = "dt date, job_id string, run_id string, state string, updated_at timestamp"
 
 
@@ -73,11 +74,11 @@ def replace_days(spark: SparkSession, table: str, rows: DataFrame, touched_days:
 
     Days of ``touched_days`` without any row in ``rows`` are dropped; pass
     None when no day can end up empty (a merge only replaces or adds rows).
-    The emptied days are a list of calendar days, the only data collected.
+    The emptied days are a list of calendar days, the only data collected,
+    and are computed before the table changes.
     """
     apply_job_settings(spark)
-    shared_root(spark)
-    ordered = rows.select(*spark.table(table).columns).checkpoint(eager=True)
+    ordered = rows.select(*spark.table(table).columns)
     emptied = []
     if touched_days is not None:
         emptied = [
@@ -121,14 +122,14 @@ def purge_days(spark: SparkSession, table: str, days: list, day_col: str = "dt")
 
 
 def applied_batches(spark: SparkSession, progress: str) -> set[int]:
-    """Batch numbers recorded as applied in a progress folder."""
-    if not exists(spark, progress):
-        return set()
-    return {r[0] for r in spark.read.parquet(progress).select("batch_no").distinct().collect()}
+    """Batch numbers recorded as applied: one empty marker file per batch."""
+    return {int(e.name.removeprefix(MARKER_PREFIX)) for e in list_files(spark, progress)
+            if e.name.startswith(MARKER_PREFIX)}
 
 
 def record_batch(spark: SparkSession, progress: str, batch_no: int) -> None:
-    spark.createDataFrame([(int(batch_no),)], "batch_no int").write.mode("append").parquet(progress)
+    """Record a batch as applied (after its days were rewritten)."""
+    touch(spark, f"{progress.rstrip('/')}/{MARKER_PREFIX}{int(batch_no)}")
 
 
 def replay(spark: SparkSession, table: str, batches: DataFrame, progress: str,

@@ -58,3 +58,9 @@ def remove_own(spark: SparkSession, uri: str) -> None:
     """Remove a file or folder that the calling job created in this run."""
     fs, path = _fs_and_path(spark, uri)
     fs.delete(path, True)
+
+
+def touch(spark: SparkSession, uri: str) -> None:
+    """Create an empty marker file (its parent folders as needed)."""
+    fs, path = _fs_and_path(spark, uri)
+    fs.create(path, True).close()
