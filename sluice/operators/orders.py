@@ -121,3 +121,20 @@ def heavy_hitters(orders: DataFrame, key: str = "member_id", min_share: float =
         counts.withColumn("share", F.col("approx_orders") / total)
         .where(F.col("share") >= F.lit(min_share))
     )
+
+
+def member_totals(orders: DataFrame, members: DataFrame, key: str = "member_id",
+                  member_key: str = "ID") -> DataFrame:
+    """Order count and amount per member ID that cleaning kept.
+
+    Orders are aggregated per member before the join, so the join sees one
+    row per member whatever the skew (one member may hold a large share of
+    all orders); member IDs repeated by re-registration count once.
+    """
+    per_member = orders.where(F.col(key).isNotNull()).groupBy(key).agg(
+        F.count(F.lit(1)).alias("orders"), F.sum("amount").alias("amount_total")
+    )
+    ids = members.where(F.col(member_key).isNotNull()).select(F.col(member_key).cast("bigint").alias(key)).distinct()
+    return ids.join(per_member, key, "left").select(
+        key, F.coalesce("orders", F.lit(0)).cast("bigint").alias("orders"), "amount_total"
+    )

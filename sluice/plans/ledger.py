@@ -152,3 +152,18 @@ WITH v AS {_valid_sql('ledger_batches', True)},
      w AS (SELECT * FROM v WHERE batch_no = (SELECT max(batch_no) FROM v v2 WHERE v2.dt = v.dt AND v2.job_id = v.job_id))
 SELECT * FROM run_ledger l WHERE NOT EXISTS (SELECT 1 FROM w WHERE w.dt = l.dt AND w.job_id = l.job_id)
 UNION ALL SELECT dt, job_id, run_id, state, updated_at FROM w"""
+
+INSERT_REFUSALS_SQL = f"""
+WITH b AS (SELECT * FROM ledger_batches WHERE batch_no = {INSERT_BATCH}),
+     n AS (SELECT b.*, (SELECT count(*) FROM b c WHERE c.dt = b.dt AND c.job_id = b.job_id) AS k FROM b)
+SELECT mark_id, batch_no, dt, job_id, run_id, state, updated_at,
+       CASE WHEN dt IS NULL OR job_id IS NULL THEN 'null_key'
+            WHEN k > 1 THEN 'repeated_key' ELSE 'key_exists' END AS reason
+FROM n
+WHERE dt IS NULL OR job_id IS NULL OR k > 1
+   OR EXISTS (SELECT 1 FROM run_ledger l WHERE l.dt = n.dt AND l.job_id = n.job_id)"""
+UPSERT_REFUSAL_REASONS_SQL = f"""
+SELECT dt, job_id, count(*) AS n_rows,
+       CASE WHEN dt IS NULL OR job_id IS NULL THEN 'null_key' ELSE 'repeated_key' END AS reason
+FROM ledger_batches WHERE batch_no = {UPSERT_BATCH} GROUP BY dt, job_id
+HAVING dt IS NULL OR job_id IS NULL OR count(*) > 1"""

@@ -146,3 +146,19 @@ EXPORT_INCREMENT_SQL = f"SELECT * FROM shop_orders WHERE date = DATE '{INCREMENT
 BACKFILL_SQL = (f"SELECT s AS snapshot_date, o.* FROM shop_orders o "
                 f"JOIN {_days_sql(BACKFILL_FIRST, BACKFILL_LAST)} ON o.date <= s")
 CSV_ROUND_TRIP_SQL = "SELECT * FROM shop_orders"
+
+
+def member_order_totals_sql(clean_members_sql: str) -> str:
+    """Orders and amount per clean member ID, given SQL for the clean members."""
+    return f"""
+SELECT m.member_id, count(o.order_id) AS orders, sum(o.amount) AS amount_total
+FROM (SELECT DISTINCT CAST(ID AS BIGINT) AS member_id FROM ({clean_members_sql}) c WHERE ID IS NOT NULL) m
+LEFT JOIN shop_orders o ON o.member_id = m.member_id
+GROUP BY m.member_id"""
+
+
+def member_order_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Orders and amount per clean member ID (members without orders count 0)."""
+    from sluice.operators.members import clean_members
+    members = clean_members(read_table(spark, tables_dir, "member_rows"))
+    return o.member_totals(_orders(spark, tables_dir), members)
