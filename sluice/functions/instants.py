@@ -6,8 +6,12 @@ an optional zone: ``Z`` or an offset such as ``-03:00``.  A missing month or day
 is 1, a missing time is midnight, and text without a zone is UTC.  Impossible
 days (Feb 30, month 13), slashes and every other form give null.
 
-The grammar is matched with one regular expression and the instant is built
-with ``try_make_timestamp``, so parsing stays inside the JVM and never raises.
+The grammar is matched with one regular expression.  Matching text is first
+cast to a timestamp, which covers the common forms at the speed of a cast; the
+rare matching forms the cast refuses (a time after a partial date, second 60,
+or an impossible day) are built from their parts with ``try_make_timestamp``.
+Parsing stays inside the JVM and never raises.  Text without a zone is read in
+the session time zone, which the package sets to UTC.
 """
 
 from __future__ import annotations
@@ -56,7 +60,7 @@ def parse_instant(c: Column | str) -> Column:
         seconds.cast("decimal(8,6)"),
         zone,
     )
-    return F.when(matched, built)
+    return F.when(matched, F.coalesce(text.try_cast("timestamp"), built))
 
 
 def instant_day(c: Column | str) -> Column:

@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sluice.operators.keyed import LEDGER_COLUMNS, LEDGER_KEY, split_batch
-from sluice.session import apply_job_settings
+from sluice.session import apply_job_settings, shared_root
 from sluice.sinks.storage import exists, list_files, touch
 
 MARKER_PREFIX = "applied-batch-"
@@ -89,6 +89,16 @@ def replace_days(spark: SparkSession, table: str, rows: DataFrame, touched_days:
     drop_days(spark, table, emptied, day_col)
 
 
+def merge_rows(spark: SparkSession, table: str, rows: DataFrame, on: list[str] = LEDGER_KEY,
+               columns: list[str] = LEDGER_COLUMNS, day_col: str = "dt") -> None:
+    """Replace or add rows whose keys are known to be valid, rewriting only their days."""
+    rows = rows.select(*columns)
+    touched = rows.select(day_col).distinct()
+    current = spark.table(table).join(touched, day_col, "left_semi").select(*columns)
+    new_rows = current.join(rows.select(*on), on, "left_anti").unionByName(rows)
+    replace_days(spark, table, new_rows, None, day_col)
+
+
 def upsert(spark: SparkSession, table: str, batch: DataFrame, on: list[str] = LEDGER_KEY,
            columns: list[str] = LEDGER_COLUMNS, day_col: str = "dt") -> DataFrame:
     """Merge a batch into the table, rewriting only the days it touches.
@@ -98,11 +108,7 @@ def upsert(spark: SparkSession, table: str, batch: DataFrame, on: list[str] = LE
     replaces the row of its key or adds one.
     """
     valid, quarantined = split_batch(batch, on)
-    valid = valid.select(*columns)
-    touched = valid.select(day_col).distinct()
-    current = spark.table(table).join(touched, day_col, "left_semi").select(*columns)
-    new_rows = current.join(valid.select(*on), on, "left_anti").unionByName(valid)
-    replace_days(spark, table, new_rows, None, day_col)
+    merge_rows(spark, table, valid, on, columns, day_col)
     return quarantined
 
 
@@ -133,17 +139,25 @@ def record_batch(spark: SparkSession, progress: str, batch_no: int) -> None:
 
 
 def replay(spark: SparkSession, table: str, batches: DataFrame, progress: str,
-           order: str = "batch_no") -> None:
+           order: str = "batch_no", quarantine: str | None = None) -> None:
     """Apply batches one after another in ascending ``order``, persisting after each.
 
-    After a batch's days are rewritten its number is appended to ``progress``;
-    a stopped replay started again skips the recorded batches and resumes at
-    the next one.  Only the list of batch numbers is collected.
+    Invalid rows of every batch are found in one distributed pass and the
+    valid rows are checkpointed once; each step then only merges its batch's
+    valid rows.  After a batch's days are rewritten a marker is written to
+    ``progress``; a stopped replay started again skips the recorded batches
+    and resumes at the next one.  Only the list of batch numbers is collected.
     """
+    shared_root(spark)
     done = applied_batches(spark, progress)
-    numbers = sorted(r[0] for r in batches.select(order).distinct().collect() if r[0] is not None)
+    pending = batches.where(F.col(order).isNotNull() & ~F.col(order).isin(sorted(done))) if done else \
+        batches.where(F.col(order).isNotNull())
+    valid, rejected = split_batch(pending, LEDGER_KEY, group=[order])
+    valid = valid.checkpoint(eager=True)
+    if quarantine:
+        rejected.write.mode("append").parquet(quarantine)
+    numbers = sorted(r[0] for r in valid.select(order).distinct().collect())
+    numbers = sorted(set(numbers) | {r[0] for r in pending.select(order).distinct().collect()})
     for number in numbers:
-        if number in done:
-            continue
-        upsert(spark, table, batches.where(F.col(order) == number))
+        merge_rows(spark, table, valid.where(F.col(order) == number))
         record_batch(spark, progress, number)

@@ -40,14 +40,27 @@ def csv_header(spark: SparkSession, path: str, **options: str) -> list[str]:
     return spark.read.options(**{**DIALECT, **options}).csv(path).columns
 
 
+def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Spread rows round-robin when the input yields fewer partitions than wanted.
+
+    A CSV file read with quoted line breaks allowed cannot be split, so a few
+    large files give a few tasks; the downstream parsing then runs on all
+    cores at the price of one shuffle of the raw rows.  Inputs that already
+    have enough partitions are left alone.
+    """
+    wanted = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(wanted) if df.rdd.getNumPartitions() < wanted else df
+
+
 def read_text_csv(spark: SparkSession, path: str, columns: list[str],
-                  multi_line: bool = True) -> DataFrame:
+                  multi_line: bool = True, min_partitions: int | None = None) -> DataFrame:
     """Read a headered CSV with every column as text, binding columns by header name.
 
     A header that names a missing or extra column fails the read instead of
     shifting values into the wrong columns; every file's header is checked.
     ``multi_line`` allows quoted line breaks; turn it off for large files known
-    to hold none, so that single files can be split across tasks.
+    to hold none, so that single files can be split across tasks.  Rows are
+    spread over at least ``min_partitions`` (default: the session's parallelism).
     """
     header = csv_header(spark, path)
     if sorted(header) != sorted(columns) or len(set(header)) != len(header):
@@ -55,7 +68,7 @@ def read_text_csv(spark: SparkSession, path: str, columns: list[str],
     options = {**READ_OPTIONS, "enforceSchema": "false",
                "multiLine": "true" if multi_line else "false"}
     df = spark.read.options(**options).schema(text_schema(header)).csv(path)
-    return df.select(*columns)
+    return spread(df.select(*columns), min_partitions)
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType | str,

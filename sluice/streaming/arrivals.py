@@ -72,15 +72,20 @@ def parse_lines(files: DataFrame, schema: str = DELIVERY_SCHEMA,
 def append_new_keys(batch: DataFrame, table: str) -> None:
     """Append the lines of file keys not yet in ``table``; one version per key.
 
-    Within a micro-batch the earliest landed version of a key wins.
+    Within a micro-batch the earliest landed version of a key wins.  The
+    micro-batch is cached while it is used twice, so each file is read once.
     """
     spark = batch.sparkSession
-    first = batch.groupBy("file_key").agg(F.min("landed_at").alias("landed_at"))
-    lines = batch.join(first, ["file_key", "landed_at"], "left_semi")
-    if exists(spark, table):
-        seen = spark.read.parquet(table).select("file_key").distinct()
-        lines = lines.join(seen, "file_key", "left_anti")
-    lines.select("file_key", "line_no", *DELIVERY_COLUMNS).write.mode("append").parquet(table)
+    batch = batch.persist()
+    try:
+        first = batch.groupBy("file_key").agg(F.min("landed_at").alias("landed_at"))
+        lines = batch.join(first, ["file_key", "landed_at"], "left_semi")
+        if exists(spark, table):
+            seen = spark.read.parquet(table).select("file_key").distinct()
+            lines = lines.join(seen, "file_key", "left_anti")
+        lines.select("file_key", "line_no", *DELIVERY_COLUMNS).write.mode("append").parquet(table)
+    finally:
+        batch.unpersist()
 
 
 def ingest_deliveries(spark: SparkSession, landing_root: str, table: str, checkpoint: str, *,
