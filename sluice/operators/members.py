@@ -142,22 +142,46 @@ def impute_ceil_mean(df: DataFrame, col: str = AGE) -> DataFrame:
 
 
 # ----------------------------------------------------------------- cleaning
+STAGED_ID_TEXT, STAGED_AGE = "_id_text", "_valid_age"
+
+
+def stage_members(raw: DataFrame) -> DataFrame:
+    """Every raw row parsed once: normalised ID text, valid age, email and join day.
+
+    ``JoinDate`` is null exactly when the join date does not parse, so the
+    keep rule becomes a plain null check on the staged rows.
+    """
+    return raw.select(
+        strip_token(ID, ID_TOKEN).alias(STAGED_ID_TEXT),
+        F.when(is_ascii_digits(AGE), F.col(AGE).cast("int")).alias(STAGED_AGE),
+        F.col(EMAIL),
+        instant_day(JOIN_DATE).alias(JOIN_DATE),
+    )
+
+
+def finish_members(staged: DataFrame, strict_ids: bool = False) -> DataFrame:
+    """Kept staged rows with imputed ages and 32-bit IDs."""
+    kept = staged.where(F.col(EMAIL).isNotNull() & F.col(JOIN_DATE).isNotNull())
+    valid = F.col(STAGED_AGE)
+    stats = kept.agg(F.sum(valid.cast("decimal(38,0)")).alias("s"), F.count(valid).alias("c"))
+    fill = stats.select(F.when(F.col("c") > 0, F.expr("(s + c - 1) div c")).cast("int")).scalar()
+    age = (F.when(valid.isNotNull(), valid).when(fill.isNotNull(), fill)
+           .otherwise(F.raise_error(F.lit(NO_VALID_AGE)).cast("int")))
+    text = F.col(STAGED_ID_TEXT)
+    member_id = to_int32_strict(text, "member ID") if strict_ids else to_int32(text)
+    return kept.select(member_id.alias(ID), age.alias(AGE), F.col(EMAIL), F.col(JOIN_DATE))
+
+
 def clean_members(raw: DataFrame, strict_ids: bool = False) -> DataFrame:
     """Raw member rows to ``ID int, Age int, Email string, JoinDate date``.
 
     Keeps rows with an email and a parseable join date, imputes ages from the
     kept rows, strips ``ID_`` tokens and converts IDs (null when they do not
-    convert; with ``strict_ids`` such an ID fails the job instead).
+    convert; with ``strict_ids`` such an ID fails the job instead).  Jobs over
+    large files materialise :func:`stage_members` first, so each row is parsed
+    once and the fill value reads only the staged columns it needs.
     """
-    kept = keep_cleanable(raw)
-    stripped = strip_token(ID, ID_TOKEN)
-    member_id = to_int32_strict(stripped, "member ID") if strict_ids else to_int32(stripped)
-    return kept.select(
-        member_id.alias(ID),
-        impute_age(kept).alias(AGE),
-        F.col(EMAIL),
-        instant_day(JOIN_DATE).alias(JOIN_DATE),
-    )
+    return finish_members(stage_members(raw), strict_ids)
 
 
 def drop_reason() -> Column:

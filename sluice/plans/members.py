@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from sluice.operators import members as m
 from sluice.operators import profiles
-from sluice.sinks.files import replace_parquet
+from sluice.session import new_work_dir
+from sluice.sinks.storage import remove_own
 from sluice.sources.files import read_table, read_text_csv
 
 TABLE = "member_rows"
@@ -111,10 +112,17 @@ def clean_member_file(spark: SparkSession, source: str, dest: str, strict_ids: b
     """Clean a member CSV into a Parquet dataset at ``dest`` and return what was written.
 
     The file is read with every column as text and columns bound by header
-    name; ``dest`` is replaced as a whole, through a staging copy.
+    name.  One pass parses every row into a staging dataset under the shared
+    work folder; the fill value is then an aggregate over two staged columns,
+    and the final rows are written from the staging copy, replacing ``dest``
+    as a whole.  The CSV is scanned once, and ``dest`` is only touched once
+    the new rows exist in full.
     """
-    raw = read_text_csv(spark, source, m.RAW_COLUMNS)
-    replace_parquet(m.clean_members(raw, strict_ids=strict_ids), dest)
+    staging = new_work_dir(spark, "members-staged")
+    m.stage_members(read_text_csv(spark, source, m.RAW_COLUMNS)).write.parquet(staging)
+    cleaned = m.finish_members(spark.read.parquet(staging), strict_ids=strict_ids)
+    cleaned.write.mode("overwrite").parquet(dest)
+    remove_own(spark, staging)
     return spark.read.parquet(dest).select(
         F.col(m.ID).cast("int"), F.col(m.AGE).cast("int"), m.EMAIL, F.col(m.JOIN_DATE).cast("date")
     )
