@@ -150,3 +150,28 @@ def test_export_before_first_order_writes_header_only(spark, tmp_path, data_root
     assert out.count() == 0
     files = list((tmp_path / "orders_18000101").glob("*.csv"))
     assert files and files[0].read_text().startswith("order_id,")
+
+
+def test_live_listing_feeds_manifest_and_leftover_checks(spark, tmp_path):
+    from sluice.operators.objects import file_manifest, stale_published_parts
+    from sluice.sources.listing import object_listing
+    root = tmp_path / "bucket"
+    dest = str(root / "published" / "orders")
+    publish_numbered_parts(_orders(spark), dest, "orders", 2)
+    (root / "published" / "orders" / "notes.txt").write_text("left over")
+    listing = object_listing(spark, str(root), "published")
+    assert "content" not in listing.columns
+    keys = sorted(r.object_key for r in file_manifest(listing, "published", "published/", ".parquet").collect())
+    assert keys == ["published/orders/orders_1.parquet", "published/orders/orders_2.parquet"]
+    kinds = {(r.object_key, r.kind) for r in stale_published_parts(listing).collect()}
+    assert kinds == {("published/orders/notes.txt", "leftover")}
+
+
+def test_publish_gives_exactly_k_parts_for_few_rows(spark, tmp_path):
+    dest = str(tmp_path / "few")
+    df = _orders(spark).limit(2)
+    names = publish_numbered_parts(df, dest, "few", 4)
+    assert names == [f"few_{i}.parquet" for i in range(1, 5)]
+    parts = {r.part_no: r.row_count for r in published_parts(spark, dest, "few").collect()}
+    assert sorted(parts) == [1, 2, 3, 4] and sum(parts.values()) == 2
+    assert sorted(p.name for p in (tmp_path / "few").iterdir() if not p.name.startswith(".")) == names
