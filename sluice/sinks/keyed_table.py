@@ -155,9 +155,10 @@ def replay(spark: SparkSession, table: str, batches: DataFrame, progress: str,
     valid, rejected = split_batch(pending, LEDGER_KEY, group=[order])
     valid = valid.checkpoint(eager=True)
     if quarantine:
-        rejected.write.mode("append").parquet(quarantine)
-    numbers = sorted(r[0] for r in valid.select(order).distinct().collect())
-    numbers = sorted(set(numbers) | {r[0] for r in pending.select(order).distinct().collect()})
+        # Partitioned by batch and overwritten per batch, so a rerun does not repeat rows.
+        (rejected.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy(order).parquet(quarantine))
+    numbers = sorted(r[0] for r in pending.select(order).distinct().collect())
     for number in numbers:
         merge_rows(spark, table, valid.where(F.col(order) == number))
         record_batch(spark, progress, number)

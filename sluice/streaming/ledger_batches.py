@@ -11,7 +11,6 @@ batches, so a restart neither skips nor repeats a batch.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from sluice.sinks import keyed_table
@@ -21,16 +20,8 @@ BATCH_SCHEMA = ("mark_id bigint, batch_no int, dt date, job_id string, run_id st
 
 
 def apply_micro_batch(batch: DataFrame, table: str, progress: str, quarantine: str | None) -> None:
-    spark = batch.sparkSession
-    done = keyed_table.applied_batches(spark, progress)
-    numbers = sorted(r[0] for r in batch.select("batch_no").distinct().collect() if r[0] is not None)
-    for number in numbers:
-        if number in done:
-            continue
-        rejected = keyed_table.upsert(spark, table, batch.where(F.col("batch_no") == number))
-        if quarantine:
-            rejected.write.mode("append").parquet(quarantine)
-        keyed_table.record_batch(spark, progress, number)
+    """Apply the whole batches of one micro-batch in ascending order, as a resumable replay."""
+    keyed_table.replay(batch.sparkSession, table, batch, progress, quarantine=quarantine)
 
 
 def merge_batches(spark: SparkSession, source: str, table: str, progress: str, checkpoint: str, *,
