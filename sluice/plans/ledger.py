@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from sluice.functions.dates import ds, ds_nodash
 from sluice.operators import keyed
+from sluice.sinks import keyed_table
 from sluice.sources.files import read_table
 
 LEDGER, BATCHES = "run_ledger", "ledger_batches"
@@ -100,6 +101,31 @@ def ledger_rows_for(spark: SparkSession, tables_dir: str, day=QUERY_DAY, job: st
     return spark.sql(LEDGER_QUERY, args={"day": day, "job": job}, ledger=_ledger(spark, tables_dir))
 
 
+# ------------------------------------------------------------ persisted jobs
+def maintain_ledger(spark: SparkSession, table: str, location: str, batch: DataFrame,
+                    quarantine: str | None = None) -> DataFrame:
+    """Merge one batch of run marks into the day-partitioned ledger table.
+
+    The table is created at ``location`` if absent; rows with a null or
+    repeated key are quarantined (appended to ``quarantine`` with their
+    reason); only the days the batch touches are rewritten.  Returns the
+    ledger after the change.
+    """
+    keyed_table.create_if_absent(spark, table, location)
+    rejected = keyed_table.upsert(spark, table, batch)
+    if quarantine:
+        rejected.write.mode("append").parquet(quarantine)
+    return keyed_table.read_table(spark, table)
+
+
+def replay_into_ledger(spark: SparkSession, table: str, location: str, batches: DataFrame,
+                       progress: str, quarantine: str | None = None) -> DataFrame:
+    """Apply all batches in ascending order, persisting after each; resumable from ``progress``."""
+    keyed_table.create_if_absent(spark, table, location)
+    keyed_table.replay(spark, table, batches, progress, quarantine=quarantine)
+    return keyed_table.read_table(spark, table)
+
+
 # --------------------------------------------------------------------------
 # Reference SQL (DuckDB dialect) stating each job's result; tests compare them.
 def _batch_sql(batch_no: int) -> str:

@@ -13,7 +13,10 @@ from sluice.operators import members as m
 from sluice.operators import profiles
 from sluice.session import new_work_dir
 from sluice.sinks.storage import remove_own
-from sluice.sources.files import read_table, read_text_csv
+from sluice.sinks.jdbc import load_jdbc
+from sluice.sinks.publish import publish_numbered_parts
+from sluice.sources.files import read_parquet_suffix, read_table, read_text_csv
+from sluice.sources.jdbc import read_jdbc
 
 TABLE = "member_rows"
 # Fill text for the text-level age repairs.
@@ -128,6 +131,23 @@ def clean_member_file(spark: SparkSession, source: str, dest: str, strict_ids: b
     )
 
 
+def clean_publish_load(spark: SparkSession, source: str, written: str, publish_to: str, name: str,
+                       parts: int, jdbc_url: str, table: str, mode: str = "errorifexists",
+                       properties: dict[str, str] | None = None) -> DataFrame:
+    """Clean a member CSV, publish it as numbered parts and load it into one SQL table.
+
+    The cleaned Parquet at ``written`` is read, never moved: it is published
+    as ``<name>_1.parquet`` .. ``<name>_<parts>.parquet`` under ``publish_to``
+    (replacing everything there), and the published objects are loaded into
+    ``table`` in one distributed write that by default fails if the table
+    exists.  Returns the table's rows, read back.
+    """
+    clean_member_file(spark, source, written)
+    publish_numbered_parts(spark.read.parquet(written), publish_to, name, parts)
+    load_jdbc(read_parquet_suffix(spark, publish_to), jdbc_url, table, mode, properties=properties)
+    return read_jdbc(spark, jdbc_url, table, properties=properties).select(m.ID, m.AGE, m.EMAIL, m.JOIN_DATE)
+
+
 # --------------------------------------------------------------------------
 # Reference SQL (DuckDB dialect, tables as views named like the tables) that
 # states each job's result independently of the Spark code; tests compare them.
