@@ -91,10 +91,17 @@ def replace_days(spark: SparkSession, table: str, rows: DataFrame, touched_days:
 
 def merge_rows(spark: SparkSession, table: str, rows: DataFrame, on: list[str] = LEDGER_KEY,
                columns: list[str] = LEDGER_COLUMNS, day_col: str = "dt") -> None:
-    """Replace or add rows whose keys are known to be valid, rewriting only their days."""
+    """Replace or add rows whose keys are known to be valid, rewriting only their days.
+
+    The touched days are collected first (a list of calendar days, bounded
+    by the calendar, not by the data) so the table read is pruned to those
+    days when the plan is made, and only their folders are listed.
+    """
     rows = rows.select(*columns)
-    touched = rows.select(day_col).distinct()
-    current = spark.table(table).join(touched, day_col, "left_semi").select(*columns)
+    days = [r[0] for r in rows.select(day_col).distinct().collect()]
+    if not days:
+        return
+    current = spark.table(table).where(F.col(day_col).isin(days)).select(*columns)
     new_rows = current.join(rows.select(*on), on, "left_anti").unionByName(rows)
     replace_days(spark, table, new_rows, None, day_col)
 
