@@ -48,7 +48,7 @@ def backfill_snapshots(orders: DataFrame, first: _dt.date | str, last: _dt.date
     """
     first, last = as_date(first), as_date(last)
     if first > last:
-        return orders.limit(0).select(F.lit(None).cast("date").alias(SNAPSHOT_COL), *orders.columns)
+        return orders.where(F.lit(False)).select(F.lit(None).cast("date").alias(SNAPSHOT_COL), *orders.columns)
     start = F.greatest(F.col(col), F.lit(first))
     days = F.sequence(start, F.lit(last), F.expr("INTERVAL 1 DAY"))
     return orders.where(F.col(col) <= F.lit(last)).select(

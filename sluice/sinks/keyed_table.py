@@ -38,9 +38,10 @@ def create_if_absent(spark: SparkSession, table: str, location: str,
     Day folders already at the location are registered, so an existing table
     keeps its rows unchanged; running it again changes nothing.
     """
+    quoted = location.replace("\\", "\\\\").replace("'", "\\'")
     spark.sql(
         f"CREATE TABLE IF NOT EXISTS {table} ({ddl}) USING parquet "
-        f"PARTITIONED BY ({day_col}) LOCATION '{location}'"
+        f"PARTITIONED BY ({day_col}) LOCATION '{quoted}'"
     )
     if exists(spark, location):
         spark.sql(f"ALTER TABLE {table} RECOVER PARTITIONS")
@@ -121,11 +122,18 @@ def upsert(spark: SparkSession, table: str, batch: DataFrame, on: list[str] = LE
 
 def delete_keys(spark: SparkSession, table: str, keys: DataFrame, on: list[str] = LEDGER_KEY,
                 columns: list[str] = LEDGER_COLUMNS, day_col: str = "dt") -> None:
-    """Delete the rows whose key is in ``keys``, rewriting only days that lost rows."""
-    current = spark.table(table).select(*columns)
-    doomed = current.join(keys.select(*on).distinct(), on, "left_semi")
-    touched = doomed.select(day_col).distinct()
-    remaining = current.join(touched, day_col, "left_semi").join(keys.select(*on), on, "left_anti")
+    """Delete the rows whose key is in ``keys``, rewriting only days that lost rows.
+
+    The keys carry their day, so the table is read only for the keys' days
+    (collected as a list of calendar days and applied when the plan is made).
+    """
+    keys = keys.select(*on).distinct()
+    days = [r[0] for r in keys.select(day_col).where(F.col(day_col).isNotNull()).distinct().collect()]
+    if not days:
+        return
+    current = spark.table(table).where(F.col(day_col).isin(days)).select(*columns)
+    touched = current.join(keys, on, "left_semi").select(day_col).distinct()
+    remaining = current.join(touched, day_col, "left_semi").join(keys, on, "left_anti")
     replace_days(spark, table, remaining, touched, day_col)
 
 

@@ -30,7 +30,7 @@ def clean_micro_batch(batch: DataFrame, batch_id: int, table: str, stats: str) -
         F.sum(F.when(is_ascii_digits(m.AGE), F.col(m.AGE).cast("decimal(38,0)"))).alias("valid_sum"),
         F.count_if(is_ascii_digits(m.AGE)).alias("valid_count"),
     ).withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-    history = spark.read.parquet(stats) if exists(spark, stats) else current.limit(0)
+    history = spark.read.parquet(stats) if exists(spark, stats) else current.where(F.lit(False))
     totals = history.unionByName(current).agg(
         F.sum("valid_sum").alias("s"), F.sum("valid_count").alias("c")
     )
