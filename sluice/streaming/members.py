@@ -4,7 +4,8 @@ Each micro-batch is cleaned with the same rules as the nightly job.  The age
 fill is the rounded-up mean of all valid ages kept so far: every micro-batch
 appends its (sum, count) of valid ages to a small statistics folder tagged
 with its batch id, and the fill combines those with the current batch.  Rows
-are appended to the clean table; a replayed batch id writes nothing twice.
+are written to the clean table partitioned by batch id; a replayed batch id
+writes nothing twice.
 """
 
 from __future__ import annotations
@@ -42,8 +43,11 @@ def clean_micro_batch(batch: DataFrame, batch_id: int, table: str, stats: str) -
         to_int32(strip_token(m.ID, m.ID_TOKEN)).alias(m.ID), age.alias(m.AGE), m.EMAIL,
         instant_day(m.JOIN_DATE).alias(m.JOIN_DATE), F.lit(batch_id).cast("bigint").alias("batch_id"),
     )
-    cleaned.write.mode("append").parquet(table)
-    current.write.mode("append").parquet(stats)
+    # Both outputs are partitioned by batch id and overwritten per batch, so a
+    # batch replayed after a failure between the two writes is written once.
+    for frame, path in ((cleaned, table), (current, stats)):
+        (frame.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("batch_id").parquet(path))
 
 
 def clean_arrivals(spark: SparkSession, source: str, table: str, stats: str, checkpoint: str, *,
