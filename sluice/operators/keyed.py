@@ -61,13 +61,17 @@ def split_batch(batch: DataFrame, keys: list[str] = LEDGER_KEY,
 
 
 def filter_by_key(target: DataFrame, keys: DataFrame, on: list[str] = LEDGER_KEY) -> DataFrame:
-    """Target rows whose key appears in ``keys`` (each once, however often listed)."""
-    return target.join(keys.select(*on), on, "left_semi")
+    """Target rows whose key appears in ``keys`` (each once, however often listed).
+
+    Keys are made distinct first (a combinable aggregate), so a key listed
+    many times cannot skew the build side of the join.
+    """
+    return target.join(keys.select(*on).distinct(), on, "left_semi")
 
 
 def delete_by_key(target: DataFrame, keys: DataFrame, on: list[str] = LEDGER_KEY) -> DataFrame:
     """Target rows whose key is not in ``keys``; unmatched keys are fine."""
-    return target.join(keys.select(*on), on, "left_anti")
+    return target.join(keys.select(*on).distinct(), on, "left_anti")
 
 
 def insert_rows(target: DataFrame, batch: DataFrame, on: list[str] = LEDGER_KEY,
