@@ -110,7 +110,7 @@ def upsert_by_key(target: DataFrame, batch: DataFrame, on: list[str] = LEDGER_KE
     """
     refused = batch_refusal(batch, on)
     rows = batch.select(*columns)
-    kept = target.select(*columns).join(rows.select(*on), on, "left_anti")
+    kept = target.select(*columns).join(rows.select(*on).distinct(), on, "left_anti")
     return (
         target.select(*columns).where(refused)
         .unionByName(kept.where(~refused))
