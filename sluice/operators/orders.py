@@ -30,13 +30,16 @@ def on_date(orders: DataFrame, day: _dt.date | str, col: str = DATE_COL) -> Data
     return orders.where(F.col(col) == F.lit(as_date(day)))
 
 
-def dedupe(orders: DataFrame, key: str = "order_id") -> DataFrame:
-    """One row per key.  Rows sharing a key are identical copies, so any copy will do.
-
-    ``dropDuplicates`` on the key aggregates map-side first, so a key inserted
-    twice costs one shuffled row per map task.
+def dedupe(orders: DataFrame, key: str | None = None) -> DataFrame:
+    """Remove double inserts, keeping one copy of each order.
+
+    Double inserts are identical rows, so by default the rows themselves are
+    made distinct: a hash aggregate on all columns with a map-side partial
+    step, so a row inserted many times costs one shuffled row per map task.
+    With ``key`` one row per key is kept instead (any of them), for inputs
+    whose rows sharing a key may differ; that needs a sort-based aggregate.
     """
-    return orders.dropDuplicates([key])
+    return orders.distinct() if key is None else orders.dropDuplicates([key])
 
 
 def backfill_snapshots(orders: DataFrame, first: _dt.date | str, last: _dt.date | str,
