@@ -91,15 +91,16 @@ def replace_days(spark: SparkSession, table: str, rows: DataFrame, touched_days:
 
 
 def merge_rows(spark: SparkSession, table: str, rows: DataFrame, on: list[str] = LEDGER_KEY,
-               columns: list[str] = LEDGER_COLUMNS, day_col: str = "dt") -> None:
+               columns: list[str] = LEDGER_COLUMNS, day_col: str = "dt", days: list | None = None) -> None:
     """Replace or add rows whose keys are known to be valid, rewriting only their days.
 
-    The touched days are collected first (a list of calendar days, bounded
-    by the calendar, not by the data) so the table read is pruned to those
-    days when the plan is made, and only their folders are listed.
+    The touched days (given, or collected here: a list of calendar days,
+    bounded by the calendar, not by the data) prune the table read when the
+    plan is made, so only their folders are listed.
     """
     rows = rows.select(*columns)
-    days = [r[0] for r in rows.select(day_col).distinct().collect()]
+    if days is None:
+        days = [r[0] for r in rows.select(day_col).distinct().collect()]
     if not days:
         return
     current = spark.table(table).where(F.col(day_col).isin(days)).select(*columns)
@@ -161,7 +162,8 @@ def replay(spark: SparkSession, table: str, batches: DataFrame, progress: str,
     valid rows are checkpointed once; each step then only merges its batch's
     valid rows.  After a batch's days are rewritten a marker is written to
     ``progress``; a stopped replay started again skips the recorded batches
-    and resumes at the next one.  Only the list of batch numbers is collected.
+    and resumes at the next one.  Only batch numbers and the days each batch
+    touches are collected.
     """
     shared_root(spark)
     done = applied_batches(spark, progress)
@@ -174,6 +176,9 @@ def replay(spark: SparkSession, table: str, batches: DataFrame, progress: str,
         (rejected.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy(order).parquet(quarantine))
     numbers = sorted(r[0] for r in pending.select(order).distinct().collect())
+    days_of: dict[int, list] = {}
+    for number, day in valid.select(order, "dt").distinct().collect():
+        days_of.setdefault(number, []).append(day)
     for number in numbers:
-        merge_rows(spark, table, valid.where(F.col(order) == number))
+        merge_rows(spark, table, valid.where(F.col(order) == number), days=days_of.get(number, []))
         record_batch(spark, progress, number)
