@@ -16,7 +16,8 @@ LANDINGS, LISTING = "delivery_landings", "bucket_objects"
 MANIFEST_BUCKET, MANIFEST_PREFIX, MANIFEST_SUFFIX = "published", "published/", ".parquet"
 AWAIT_FRESH_AFTER = _dt.datetime(2025, 5, 1, tzinfo=_dt.timezone.utc)
 AWAIT_BUCKETS = ("published", "landing")
-# Keys awaited in addition to the exports found in the listing.
+# Keys awaited in addition to the exports found in the listing; made up for the
+# default job, so that it also reports objects that never arrived.
 EXTRA_AWAITED = [("landing", "incoming/deliveries/manifest.csv"), ("published", "exports/missing/missing_20250101.txt")]
 
 
