@@ -1,0 +1,19 @@
+"""Row layout across tasks."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+
+def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Spread rows round-robin when the input yields fewer partitions than wanted.
+
+    A CSV file read with quoted line breaks allowed, or a Parquet file with a
+    single row group, cannot be split, so a few large files give a few tasks.
+    Spreading the input once lets the work after it (parsing, or expanding
+    each row into many) run on all cores, at the price of one shuffle of the
+    input rows.  Inputs that already have enough partitions are left alone, so
+    on large data this is a no-op.
+    """
+    wanted = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(wanted) if df.rdd.getNumPartitions() < wanted else df

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from sluice.functions.dates import as_date, day_key
 from sluice.operators import orders as o
+from sluice.operators.layout import spread
 from sluice.session import apply_job_settings, new_work_dir
 from sluice.sinks.files import write_csv
 from sluice.sources.files import read_csv, read_table
@@ -107,7 +108,7 @@ def backfill(spark: SparkSession, tables_dir: str, first=BACKFILL_FIRST, last=BA
     """Build and store the snapshots of every day in ``first..last``; return the stored days."""
     orders = _orders(spark, tables_dir)
     root = root or new_work_dir(spark, "snapshots")
-    write_snapshot_store(o.backfill_snapshots(orders, first, last), root)
+    write_snapshot_store(o.backfill_snapshots(spread(orders), first, last), root)
     stored = read_snapshot_store(spark, root, orders.columns)
     return stored.where(F.col(o.SNAPSHOT_COL).between(F.lit(as_date(first)), F.lit(as_date(last))))
 

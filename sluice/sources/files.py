@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StringType, StructField, StructType
 
+from sluice.operators.layout import spread
+
 # CSV dialect shared by readers and writers: comma separator, fields quoted
 # only when needed, inner quotes doubled, null as an empty field, no trimming.
 DIALECT = {
@@ -40,18 +42,6 @@ def csv_header(spark: SparkSession, path: str, **options: str) -> list[str]:
     return spark.read.options(**{**DIALECT, **options}).csv(path).columns
 
 
-def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
-    """Spread rows round-robin when the input yields fewer partitions than wanted.
-
-    A CSV file read with quoted line breaks allowed cannot be split, so a few
-    large files give a few tasks; the downstream parsing then runs on all
-    cores at the price of one shuffle of the raw rows.  Inputs that already
-    have enough partitions are left alone.
-    """
-    wanted = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(wanted) if df.rdd.getNumPartitions() < wanted else df
-
-
 def read_text_csv(spark: SparkSession, path: str, columns: list[str],
                   multi_line: bool = True, min_partitions: int | None = None) -> DataFrame:
     """Read a headered CSV with every column as text, binding columns by header name.
