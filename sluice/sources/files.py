@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StringType, StructField, StructType
 
 from sluice.operators.layout import spread
+from sluice.session import apply_job_settings
 
 # CSV dialect shared by readers and writers: comma separator, fields quoted
 # only when needed, inner quotes doubled, null as an empty field, no trimming.
@@ -29,7 +30,13 @@ READ_OPTIONS = {**DIALECT, "multiLine": "true", "nullValue": NULL_MARKER, "empty
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    """One table of a folder of ``<name>.parquet`` tables."""
+    """One table of a folder of ``<name>.parquet`` tables.
+
+    Every job reads its tables through here, so this is also where the
+    session is pinned to the settings the jobs assume: days and instants are
+    UTC throughout the package.
+    """
+    apply_job_settings(spark)
     return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
 
 
