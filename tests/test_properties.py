@@ -151,3 +151,34 @@ def test_schedule_parsing_matches_reference(spark, values):
     rows = df.select(parse_schedule("s").alias("p")).collect()
     got = [(r.p.minute, r.p.hour, list(r.p.weekdays)) if r.p.valid else None for r in rows]
     assert got == [schedule_reference(v) for v in values]
+
+
+def ticks_reference(schedule, start, end, end_day):
+    parsed = schedule_reference(schedule)
+    if parsed is None or start is None:
+        return []
+    minute, hour, days = parsed
+    last = end.date() if end is not None else end_day
+    day, out = start.date(), []
+    while day <= last:
+        tick = dt.datetime(day.year, day.month, day.day, hour, minute, tzinfo=dt.timezone.utc)
+        if day.isoweekday() in days and tick >= start:
+            out.append(tick)
+        day += dt.timedelta(days=1)
+    return out
+
+
+instants = st.one_of(st.none(), st.datetimes(dt.datetime(2024, 12, 1), dt.datetime(2025, 2, 1)).map(
+    lambda d: d.replace(second=0, microsecond=0, tzinfo=dt.timezone.utc)))
+
+
+@settings(max_examples=10, deadline=None)
+@given(st.lists(st.tuples(schedules, instants, instants), min_size=1, max_size=8))
+def test_calendar_spine_matches_day_by_day_loop(spark, jobs):
+    from sluice.operators.calendar import calendar_spine
+    end_day = dt.date(2025, 2, 15)
+    df = spark.createDataFrame([(f"j{i}", s, a, b, True) for i, (s, a, b) in enumerate(jobs)],
+                               "job_id string, schedule string, start_ts timestamp, end_ts timestamp, catchup boolean")
+    got = sorted((r.job_id, r.logical_ts.astimezone(dt.timezone.utc)) for r in calendar_spine(df, end_day).collect())
+    want = sorted((f"j{i}", t) for i, (s, a, b) in enumerate(jobs) for t in ticks_reference(s, a, b, end_day))
+    assert got == want
