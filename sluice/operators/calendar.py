@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sluice.functions.dates import as_date
@@ -63,8 +63,10 @@ def missing_periods(schedules: DataFrame, ledger: DataFrame, end_day: _dt.date |
     Jobs with catch-up expect all their ticks; the others only their latest.
     """
     ticks = calendar_spine(schedules, end_day, keep=["catchup"])
-    latest = ticks.groupBy("job_id").agg(F.max("logical_ts").alias("_latest"))
-    expected = ticks.join(latest, "job_id").where(
+    # A job's ticks number at most the days of its range, so this window is
+    # bounded by the calendar whatever the data size.
+    latest = F.max("logical_ts").over(Window.partitionBy("job_id"))
+    expected = ticks.withColumn("_latest", latest).where(
         F.col("catchup") | (F.col("logical_ts") == F.col("_latest"))
     ).select("job_id", "logical_ts", F.to_date("logical_ts").alias("dt"))
     return expected.join(_ledger_days(ledger), ["job_id", "dt"], "left_anti").select("job_id", "logical_ts", "dt")
