@@ -83,26 +83,23 @@ def backfill_runs(schedules: DataFrame, ledger: DataFrame, first: _dt.date | str
 
 
 def ledger_coverage(schedules: DataFrame, ledger: DataFrame, end_day: _dt.date | str) -> DataFrame:
-    """Per job: ticks expected, present in the ledger, missing, and ledger rows off-schedule."""
-    tick_days = calendar_spine(schedules, end_day).select("job_id", F.to_date("logical_ts").alias("dt"))
-    days = _ledger_days(ledger).withColumn("_held", F.lit(True))
-    per_tick = tick_days.join(days, ["job_id", "dt"], "left").groupBy("job_id").agg(
-        F.count(F.lit(1)).alias("expected"), F.count("_held").alias("present")
-    )
-    on_schedule = tick_days.distinct().withColumn("_tick", F.lit(True))
-    extra = (
-        ledger.select("job_id", "dt").join(on_schedule, ["job_id", "dt"], "left")
-        .where(F.col("_tick").isNull()).groupBy("job_id").agg(F.count(F.lit(1)).alias("extra"))
+    """Per job: ticks expected, present in the ledger, missing, and ledger rows off-schedule.
+
+    A job has at most one tick per day, so one full outer join of its tick
+    days with the ledger's row counts per (job, day) yields every figure.
+    """
+    tick_days = calendar_spine(schedules, end_day).select(
+        "job_id", F.to_date("logical_ts").alias("dt"), F.lit(True).alias("_tick"))
+    held = ledger.groupBy("job_id", "dt").agg(F.count(F.lit(1)).alias("_rows"))
+    both = tick_days.join(held, ["job_id", "dt"], "full_outer").groupBy("job_id").agg(
+        F.count("_tick").alias("expected"),
+        F.count(F.when(F.col("_tick") & F.col("_rows").isNotNull(), True)).alias("present"),
+        F.sum(F.when(F.col("_tick").isNull(), F.col("_rows"))).alias("extra"),
     )
-    return (
-        schedules.select("job_id")
-        .join(per_tick, "job_id", "left")
-        .join(extra, "job_id", "left")
-        .select(
-            "job_id",
-            F.coalesce("expected", F.lit(0)).cast("bigint").alias("expected"),
-            F.coalesce("present", F.lit(0)).cast("bigint").alias("present"),
-            (F.coalesce("expected", F.lit(0)) - F.coalesce("present", F.lit(0))).cast("bigint").alias("missing"),
-            F.coalesce("extra", F.lit(0)).cast("bigint").alias("extra"),
-        )
+    return schedules.select("job_id").join(both, "job_id", "left").select(
+        "job_id",
+        F.coalesce("expected", F.lit(0)).cast("bigint").alias("expected"),
+        F.coalesce("present", F.lit(0)).cast("bigint").alias("present"),
+        (F.coalesce("expected", F.lit(0)) - F.coalesce("present", F.lit(0))).cast("bigint").alias("missing"),
+        F.coalesce("extra", F.lit(0)).cast("bigint").alias("extra"),
     )
