@@ -64,3 +64,17 @@ def touch(spark: SparkSession, uri: str) -> None:
     """Create an empty marker file (its parent folders as needed)."""
     fs, path = _fs_and_path(spark, uri)
     fs.create(path, True).close()
+
+
+def set_modified(spark: SparkSession, uri: str, modified_ms: int) -> bool:
+    """Set a file's modification time where the file system supports it.
+
+    Returns False on stores that do not (object stores set the time when an
+    object is written).
+    """
+    fs, path = _fs_and_path(spark, uri)
+    try:
+        fs.setTimes(path, int(modified_ms), -1)
+        return True
+    except Exception:
+        return False
