@@ -54,3 +54,17 @@ def test_backfill_expands_rows_without_joining(spark, data_root, capsys):
 def test_calendar_generates_ticks_per_job(spark, data_root, capsys):
     text = plan_text(schedules.expected_ticks(spark, os.path.join(data_root, "sf0.001")), capsys)
     assert "Generate" in text and "Exchange" not in text
+
+
+def test_snapshot_backfill_is_a_generator_without_shuffle(spark, data_root, capsys):
+    from sluice.operators.orders import backfill_snapshots
+    from sluice.sources.files import read_table
+    orders = read_table(spark, os.path.join(data_root, "sf0.001"), "shop_orders")
+    text = plan_text(backfill_snapshots(orders, "2025-06-01", "2025-06-30"), capsys)
+    assert "Generate" in text and "Join" not in text and "Exchange" not in text
+    assert "PushedFilters: [IsNotNull(date), LessThanOrEqual(date,2025-06-30)]" in text
+
+
+def test_day_counts_aggregate_before_the_shuffle(spark, data_root, capsys):
+    text = plan_text(landings.ingested_day_counts(spark, os.path.join(data_root, "sf0.001")), capsys)
+    assert text.count("HashAggregate") >= 4
