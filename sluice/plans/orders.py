@@ -19,6 +19,7 @@ from sluice.operators.layout import spread
 from sluice.session import apply_job_settings, new_work_dir
 from sluice.sinks.files import write_csv
 from sluice.sources.files import read_csv, read_table
+from sluice.sources.jdbc import read_jdbc
 
 TABLE = "shop_orders"
 ORDER_SCHEMA = ("order_id bigint, member_id bigint, date date, status string, "
@@ -103,6 +104,22 @@ def export_increment(spark: SparkSession, tables_dir: str, day=INCREMENT_DAY, ro
     return read_csv(spark, dest, ORDER_SCHEMA)
 
 
+def export_snapshot_from_jdbc(spark: SparkSession, url: str, table: str, day, root: str, *,
+                              key: str = "order_id", partitions: int = 8,
+                              properties: dict[str, str] | None = None) -> DataFrame:
+    """Export the cumulative snapshot of ``day`` straight from a SQL table.
+
+    The table is read in ``partitions`` parallel range queries on ``key``; the
+    day filter is pushed into each query's WHERE clause, so the database sends
+    only the snapshot's rows.  The CSV is written and read back as in
+    :func:`export_snapshot`.
+    """
+    orders = read_jdbc(spark, url, table, partition_column=key, num_partitions=partitions,
+                       properties=properties)
+    dest = export_day(orders, root, as_date(day), cumulative=True)
+    return read_csv(spark, dest, ORDER_SCHEMA)
+
+
 def backfill(spark: SparkSession, tables_dir: str, first=BACKFILL_FIRST, last=BACKFILL_LAST,
              root: str | None = None) -> DataFrame:
     """Build and store the snapshots of every day in ``first..last``; return the stored days."""

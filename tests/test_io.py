@@ -175,3 +175,14 @@ def test_publish_gives_exactly_k_parts_for_few_rows(spark, tmp_path):
     parts = {r.part_no: r.row_count for r in published_parts(spark, dest, "few").collect()}
     assert sorted(parts) == [1, 2, 3, 4] and sum(parts.values()) == 2
     assert sorted(p.name for p in (tmp_path / "few").iterdir() if not p.name.startswith(".")) == names
+
+
+def test_export_from_sql_table_pushes_the_day_filter(spark, tmp_path, data_root):
+    tables = os.path.join(data_root, "odd")
+    orders = read_table(spark, tables, "shop_orders")
+    url = f"jdbc:derby:memory:t{uuid.uuid4().hex[:8]};create=true"
+    load_jdbc(orders, url, "shop_orders_t")
+    got = orders_plan.export_snapshot_from_jdbc(spark, url, "shop_orders_t", "2024-12-31", str(tmp_path), partitions=3)
+    want = orders_plan.export_snapshot(spark, tables, day="2024-12-31", root=str(tmp_path / "from-parquet"))
+    assert bag(got.collect()) == bag(want.collect())
+    assert (tmp_path / "orders_20241231").is_dir()
