@@ -186,3 +186,14 @@ def test_export_from_sql_table_pushes_the_day_filter(spark, tmp_path, data_root)
     want = orders_plan.export_snapshot(spark, tables, day="2024-12-31", root=str(tmp_path / "from-parquet"))
     assert bag(got.collect()) == bag(want.collect())
     assert (tmp_path / "orders_20241231").is_dir()
+
+
+def test_jdbc_read_split_by_predicates(spark, data_root):
+    orders = read_table(spark, os.path.join(data_root, "sf0.001"), "shop_orders")
+    url = f"jdbc:derby:memory:t{uuid.uuid4().hex[:8]};create=true"
+    load_jdbc(orders, url, "orders_p")
+    years = [f"\"date\" >= DATE('{y}-01-01') AND \"date\" < DATE('{y + 1}-01-01')" for y in range(1900, 2100)]
+    predicates = ['"date" IS NULL', '"date" < DATE(\'1900-01-01\')', '"date" >= DATE(\'2100-01-01\')', *years]
+    back = read_jdbc(spark, url, "orders_p", predicates=predicates)
+    assert back.rdd.getNumPartitions() == len(predicates)
+    assert bag(back.collect()) == bag(orders.collect())
