@@ -10,20 +10,20 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
 CHECKPOINT_DIR_KEY = "spark.checkpoint.dir"
 
-# Settings every job in this package relies on: UTC wall clock, adaptive
-# execution with skew handling, and dynamic partition overwrite so that writing
-# some days of a table replaces only those days.
+# Settings the package is built for: UTC wall clock, and adaptive execution
+# with skew handling.  Writers that replace only some partitions ask for
+# dynamic partition overwrite themselves.
 RECOMMENDED_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    "spark.sql.sources.partitionOverwriteMode": "dynamic",
     "spark.ui.enabled": "false",
 }
 
@@ -42,9 +42,32 @@ def build_session(app_name: str = "sluice", master: str | None = None,
 
 
 def apply_job_settings(spark: SparkSession) -> None:
-    """Set the runtime SQL settings the jobs depend on for an existing session."""
+    """Pin the session time zone to UTC, which every day and instant here assumes.
+
+    Writers that replace only some partitions ask for dynamic partition
+    overwrite per write, so the caller's other writes keep their behaviour.
+    """
     spark.conf.set("spark.sql.session.timeZone", "UTC")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
+
+
+@contextmanager
+def dynamic_partition_overwrite(spark: SparkSession):
+    """Run the enclosed writes with dynamic partition overwrite, then restore the setting.
+
+    An insert that overwrites a table it also reads is only allowed in
+    dynamic mode, and that check follows the session setting rather than the
+    writer's options.
+    """
+    key = "spark.sql.sources.partitionOverwriteMode"
+    previous = spark.conf.get(key, None)
+    spark.conf.set(key, "dynamic")
+    try:
+        yield
+    finally:
+        if previous is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, previous)
 
 
 def _is_local(spark: SparkSession) -> bool:

@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sluice.operators.keyed import LEDGER_COLUMNS, LEDGER_KEY, split_batch
-from sluice.session import apply_job_settings, shared_root
+from sluice.session import apply_job_settings, dynamic_partition_overwrite, shared_root
 from sluice.sinks.storage import exists, list_files, touch
 
 MARKER_PREFIX = "applied-batch-"
@@ -86,7 +86,8 @@ def replace_days(spark: SparkSession, table: str, rows: DataFrame, touched_days:
             r[0] for r in touched_days.select(day_col).distinct()
             .join(ordered.select(day_col).distinct(), day_col, "left_anti").collect()
         ]
-    ordered.write.insertInto(table, overwrite=True)
+    with dynamic_partition_overwrite(spark):
+        ordered.write.insertInto(table, overwrite=True)
     drop_days(spark, table, emptied, day_col)
 
 
