@@ -86,8 +86,11 @@ def replace_days(spark: SparkSession, table: str, rows: DataFrame, touched_days:
             r[0] for r in touched_days.select(day_col).distinct()
             .join(ordered.select(day_col).distinct(), day_col, "left_anti").collect()
         ]
+    # Rebalanced by day: adaptive execution writes about one file per day and
+    # splits a day that holds very many rows, instead of every task writing a
+    # small file for each day it happens to hold.
     with dynamic_partition_overwrite(spark):
-        ordered.write.insertInto(table, overwrite=True)
+        ordered.hint("rebalance", day_col).write.insertInto(table, overwrite=True)
     drop_days(spark, table, emptied, day_col)
 
 
