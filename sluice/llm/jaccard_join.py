@@ -5,7 +5,8 @@ known number of them, while sets with only a passage in common share hardly any:
 
 * The hash range is cut into parts, and a token is the hash of all shingles of a
   set in one part.  Sets that differ in at most d shingles agree in all but d parts,
-  so with d + SPARE parts they share at least SPARE tokens.
+  so with d + s parts they share at least s tokens.  In small sets every shingle is a
+  token of its own.
 * How many shingles may differ depends on the size, so sizes fall into classes whose
   borders lie one similarity ratio apart.  A set is cut for its own class and for the
   one below; similar sets always meet in the lower class of the two.
@@ -32,7 +33,7 @@ from sluice.llm.components import connected_components
 from sluice.llm.hashing import mixed, text_shingles
 from sluice.llm.shared import row_key, stored
 
-SPARE = 5
+SMALL_SET = 64
 GROUP_SIZE = 256
 _COLUMNS_AT_ONCE = 1 << 13
 
@@ -54,18 +55,22 @@ def set_tokens(shingles: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarr
     np.cumsum(mixed(shingles), out=sums[1:])
     tokens, needs = [], []
     for size_class in {own, max(0, own - 1)}:
-        differing = (starts[size_class + 1] - 1) * (100 - percent) // percent
-        parts = differing + SPARE if differing else 1
-        bounds = np.searchsorted(shingles, np.arange(1, parts, dtype=np.uint64) * np.uint64(((1 << 64) - 1) // parts))
-        bounds = np.concatenate([[0], bounds, [len(shingles)]])
-        filled = bounds[1:] > bounds[:-1]
-        empty = parts - int(filled.sum())
-        need = (SPARE if differing else 1) - empty
-        if need < 1:
-            filled[:] = True  # empty parts then count as tokens too
-        kind = np.uint64(size_class << 32) + np.arange(parts, dtype=np.uint64)
-        tokens.append(mixed((sums[bounds[1:]] - sums[bounds[:-1]]) ^ mixed(kind))[filled])
-        needs.append(np.full(len(tokens[-1]), max(1, need), np.int32))
+        largest = starts[size_class + 1] - 1
+        differing = largest * (100 - percent) // percent
+        spare = max(6, differing // 8)
+        parts = differing + spare
+        need = 0
+        if largest > SMALL_SET:
+            inner = np.searchsorted(shingles, np.arange(1, parts, dtype=np.uint64) * np.uint64(((1 << 64) - 1) // parts))
+            bounds = np.concatenate([[0], inner, [len(shingles)]])
+            filled = np.flatnonzero(bounds[1:] > bounds[:-1])
+            kind = np.uint64(size_class << 32) + filled.astype(np.uint64)
+            need = spare - parts + len(filled)
+            tokens.append(mixed((sums[bounds[filled + 1]] - sums[bounds[filled]]) ^ mixed(kind)))
+            needs.append(np.full(len(filled), max(1, need), np.int32))
+        if need < 1:  # a small set, or one whose shingles leave so many parts empty that two such sets may share no other
+            tokens.append(mixed(shingles ^ mixed(np.array([(size_class + 1) << 40], np.uint64))))
+            needs.append(np.full(len(shingles), -(-len(shingles) * percent // 100), np.int32))
     return np.concatenate(tokens), np.concatenate(needs)
 
 
