@@ -124,6 +124,9 @@ def _token_rows(docs: DataFrame, words: int, percent: int) -> DataFrame:
 def _similar_groups(shared: DataFrame) -> DataFrame:
     """Each document's group: those that share most of their tokens with the same hub, at most about GROUP_SIZE."""
     hubs = shared.groupBy("key", "hub").count().groupBy("key").agg(F.max(F.struct("count", "hub"))["hub"].alias("hub"))
+    for _ in range(2):  # from a hub in the same batch to the hub of all batches
+        above = hubs.select(F.col("key").alias("hub"), F.col("hub").alias("above"))
+        hubs = hubs.join(above, "hub", "left").select("key", F.coalesce("above", "hub").alias("hub"))
     sizes = hubs.groupBy("hub").agg(F.ceil(F.count("*") / GROUP_SIZE).alias("parts"))
     return hubs.join(sizes, "hub").select("key", F.xxhash64("hub", F.pmod(F.xxhash64("key"), "parts")).alias("group"))
 
@@ -211,7 +214,9 @@ def near_duplicate_classes(docs: DataFrame, words: int = 5, percent: int = 80, i
         "set-tokens",
     )
     sizes = rows.where("size is not null")
-    shared = rows.where("size is null")
+    # A document that shares fewer tokens with all others together than with a similar one has none.
+    enough = F.count("*").over(Window.partitionBy("key", "need")) >= F.col("need")
+    shared = stored(rows.where("size is null").withColumn("enough", enough).where("enough").select("token", "key", "need", "hub"), "shared-tokens")
     groups = stored(_similar_groups(shared), "groups")
     links = _opened(_qualifying_pairs(shared, groups), groups, slim, words, percent)
     copies = sizes.where("hub <> key").select(F.col("key").alias("a"), F.col("hub").alias("b"))
