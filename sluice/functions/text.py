@@ -46,6 +46,11 @@ def replace_invalid(c: Column | str, fill: str) -> Column:
     return F.when(has_non_digit(col), F.lit(fill)).otherwise(col)
 
 
+def decoded_path(c: Column | str) -> Column:
+    """A path from Spark's file metadata as it is in storage; there, a plus sign is no blank."""
+    return F.url_decode(F.replace(_col(c), F.lit("+"), F.lit("%2B")))
+
+
 def trim_blank(c: Column | str) -> Column:
     """Trim spaces, tabs and line breaks from both ends."""
     return F.btrim(_col(c), F.lit(" \t\r\n"))

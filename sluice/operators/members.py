@@ -114,7 +114,7 @@ def age_stats(df: DataFrame, col: str = AGE) -> DataFrame:
     integer arithmetic so it is never truncated or rounded to nearest.
     """
     total = F.sum(valid_age(col))
-    count = F.count(valid_age(col))
+    count = F.count(F.when(is_ascii_digits(col), 1))
     return df.agg(total.cast("bigint").alias("valid_sum"), count.alias("valid_count")).select(
         "valid_sum",
         "valid_count",
@@ -149,11 +149,13 @@ def stage_members(raw: DataFrame) -> DataFrame:
     """Every raw row parsed once: normalised ID text, valid age, email and join day.
 
     ``JoinDate`` is null exactly when the join date does not parse, so the
-    keep rule becomes a plain null check on the staged rows.
+    keep rule becomes a plain null check on the staged rows.  An age beyond 32
+    bits stops the job only in a row that is kept.
     """
+    age = F.when(kept_condition(), F.col(AGE).cast("int")).otherwise(F.col(AGE).try_cast("int"))
     return raw.select(
         strip_token(ID, ID_TOKEN).alias(STAGED_ID_TEXT),
-        F.when(is_ascii_digits(AGE), F.col(AGE).cast("int")).alias(STAGED_AGE),
+        F.when(is_ascii_digits(AGE), age).alias(STAGED_AGE),
         F.col(EMAIL),
         instant_day(JOIN_DATE).alias(JOIN_DATE),
     )

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StringType, StructField, StructType
 
+from sluice.sinks.storage import list_files
 from sluice.operators.layout import spread
 from sluice.session import apply_job_settings
 
@@ -93,8 +94,12 @@ def read_parquet_suffix(spark: SparkSession, path: str, suffix: str = "parquet",
 
     Selection is by name suffix only and case-sensitive; markers, checksums and
     other files are ignored.  With ``schema`` given, a directory holding no such
-    file gives an empty table instead of an error.
+    file gives an empty table instead of an error.  Spark never reads files whose
+    name starts with ``_`` or ``.``, so one with the suffix is an error.
     """
+    hidden = [f.name for f in list_files(spark, path) if f.name.endswith(suffix) and f.name[0] in "_."]
+    if hidden:
+        raise ValueError(f"Spark skips these files of {path}; rename them: {', '.join(sorted(hidden))}")
     reader = spark.read.option("pathGlobFilter", f"*{suffix}")
     if schema is not None:
         reader = reader.schema(schema)

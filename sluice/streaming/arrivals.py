@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from sluice.functions.text import decoded_path
 from sluice.sinks.storage import exists
 
 DELIVERY_SCHEMA = "product_id INT, delivery_dt DATE"
@@ -41,7 +42,7 @@ def landed_files(spark: SparkSession, root: str, max_files_per_trigger: int | No
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return reader.load(root).select(
-        file_key(F.col("_metadata.file_path"), root).alias("file_key"),
+        file_key(decoded_path("_metadata.file_path"), root).alias("file_key"),
         F.col("_metadata.file_modification_time").alias("landed_at"),
         F.col("value").alias("text"),
     )
@@ -53,17 +54,15 @@ def parse_lines(files: DataFrame, schema: str = DELIVERY_SCHEMA,
 
     A header naming other columns fails the job rather than shifting values.
     """
-    lines = files.select("file_key", "landed_at", F.posexplode(F.split("text", "\n")).alias("pos", "line"))
-    lines = lines.withColumn("line", F.regexp_replace("line", "\r$", ""))
-    header = F.transform(F.split(F.col("line"), ","), lambda c: F.trim(c))
+    first = F.regexp_replace(F.substring_index("text", "\n", 1), "\r$", "")
+    header = F.transform(F.split(first, ","), lambda c: F.trim(c))
     expected = F.array(*[F.lit(c) for c in columns])
-    checked = lines.withColumn(
-        "line",
-        F.when((F.col("pos") == 0) & (header != expected),
-               F.raise_error(F.concat(F.lit("unexpected header in "), F.col("file_key"), F.lit(": "), F.col("line"))))
-        .otherwise(F.col("line")),
-    )
-    data = checked.where((F.col("pos") > 0) & (F.col("line") != ""))
+    wrong = F.raise_error(F.concat(F.lit("unexpected header in "), F.col("file_key"), F.lit(": "), first))
+    # The check feeds the lines themselves, so no filter on them can run before it.
+    text = F.when((F.col("text") != "") & (header != expected), wrong.cast("string")).otherwise(F.col("text"))
+    lines = files.select("file_key", "landed_at", F.posexplode(F.split(text, "\n")).alias("pos", "line"))
+    lines = lines.withColumn("line", F.regexp_replace("line", "\r$", ""))
+    data = lines.where((F.col("pos") > 0) & (F.col("line") != ""))
     parsed = F.from_csv(F.col("line"), schema, {"mode": "PERMISSIVE"})
     return data.select("file_key", "landed_at", F.col("pos").cast("int").alias("line_no"),
                        *[parsed[c].alias(c) for c in columns])
