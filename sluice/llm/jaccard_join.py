@@ -34,7 +34,7 @@ from sluice.llm.hashing import mixed, text_shingles
 from sluice.llm.shared import row_key, stored
 
 SMALL_SET = 64
-GROUP_SIZE = 256
+GROUP_SIZE = 512
 _COLUMNS_AT_ONCE = 1 << 13
 
 
