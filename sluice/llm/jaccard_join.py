@@ -34,7 +34,7 @@ from sluice.llm.hashing import mixed, text_shingles
 from sluice.llm.shared import row_key, stored
 
 SMALL_SET = 64
-GROUP_SIZE = 512
+GROUP_SIZE = 1024
 _COLUMNS_AT_ONCE = 1 << 13
 
 
@@ -121,25 +121,57 @@ def _token_rows(docs: DataFrame, words: int, percent: int) -> DataFrame:
     return docs.mapInArrow(run, _TOKEN_ROWS)
 
 
-def _similar_groups(shared: DataFrame) -> DataFrame:
-    """Each document's group: those that share most of their tokens with the same hub, at most about GROUP_SIZE."""
-    hubs = shared.groupBy("key", "hub").count().groupBy("key").agg(F.max(F.struct("count", "hub"))["hub"].alias("hub"))
-    for _ in range(2):  # from a hub in the same batch to the hub of all batches
-        above = hubs.select(F.col("key").alias("hub"), F.col("hub").alias("above"))
-        hubs = hubs.join(above, "hub", "left").select("key", F.coalesce("above", "hub").alias("hub"))
-    sizes = hubs.groupBy("hub").agg(F.ceil(F.count("*") / GROUP_SIZE).alias("parts"))
-    return hubs.join(sizes, "hub").select("key", F.xxhash64("hub", F.pmod(F.xxhash64("key"), "parts")).alias("group"))
+def _families(shared: DataFrame) -> DataFrame:
+    """Each document's family, named by its smallest key: every document is tied to the other one that is hub of most of its tokens."""
+    ties = shared.where("hub <> key").groupBy("key", "hub").count().groupBy("key").agg(F.max(F.struct("count", "hub"))["hub"].alias("hub"))
+    tied = connected_components(ties)
+    return shared.select("key").distinct().join(tied.withColumnRenamed("node", "key"), "key", "left").select("key", F.coalesce("component", "key").alias("hub"))
+
+
+def _in_blocks(members: DataFrame, of: str) -> DataFrame:
+    """Deal the members of each ``of`` to blocks of about GROUP_SIZE: columns block and blocks, their number."""
+    sizes = members.groupBy(of).agg(F.ceil(F.count("*") / GROUP_SIZE).alias("blocks"))
+    return members.join(sizes, of).withColumn("block", F.pmod(F.xxhash64("key"), "blocks"))
+
+
+def _settled_groups(families: DataFrame, classes: DataFrame) -> DataFrame:
+    """Groups after each block was compared with itself: key, group and whether the group is still to be compared.
+
+    A family of one block is a group.  Of a larger one, the documents that
+    links already join with the hub go to the group of their class, and the rest
+    forms groups anew.
+    """
+    known = classes.select(F.col("node").alias("key"), "component")
+    hubs = classes.select(F.col("node").alias("hub"), F.col("component").alias("hub_component"))
+    placed = families.join(known, "key", "left").join(hubs, "hub", "left").withColumn("joined", F.coalesce(F.col("component") == F.col("hub_component"), F.lit(False)))
+    done = placed.where("blocks = 1 or joined").select("key", F.when(F.col("blocks") == 1, F.xxhash64("hub")).otherwise(F.xxhash64(F.lit("class"), "component")).alias("group"), F.lit(False).alias("open"))
+    rest = _in_blocks(placed.where("blocks > 1 and not joined").select("key", "hub"), "hub")
+    return done.unionByName(rest.select("key", F.xxhash64(F.lit("rest"), "hub", "block").alias("group"), F.lit(True).alias("open")))
 
 
 def _qualifying_pairs(shared: DataFrame, groups: DataFrame) -> DataFrame:
-    """Pairs of groups whose token unions overlap enough, and each group of two or more with itself."""
+    """Pairs of groups whose token unions overlap enough, and each group with itself that is still to be compared."""
     matrix = shared.join(groups, "key").groupBy("token", "group").agg(F.min("need").alias("need"))
     other = matrix.select("token", F.col("group").alias("other"), F.col("need").alias("other_need"))
     overlaps = matrix.join(other, "token").where("group < other").groupBy("group", "other").agg(F.sum(1 / F.greatest("need", "other_need")).alias("share"))
-    alone = groups.groupBy("group").count().where("count > 1").select("group", F.col("group").alias("other"))
+    alone = groups.where("open").groupBy("group").count().where("count > 1").select("group", F.col("group").alias("other"))
     return overlaps.where("share > 0.999").select("group", "other").unionByName(alone)
 
 
+def _pair_members(pairs: DataFrame, groups: DataFrame) -> DataFrame:
+    """Documents to compare for each pair of groups: a pair of large groups gives a pair for any two of their blocks."""
+    blocks = _in_blocks(groups, "group").select("key", "group", "block", "blocks")
+    counts = blocks.groupBy("group").agg(F.max("blocks").alias("n"))
+    sized = pairs.join(counts, "group").join(counts.select(F.col("group").alias("other"), F.col("n").alias("m")), "other")
+    sides = sized.select("group", "other", F.explode(F.array(
+        F.struct(F.col("group").alias("side"), F.lit(True).alias("left"), F.col("m").alias("across")),
+        F.struct(F.col("other").alias("side"), F.lit(False).alias("left"), F.col("n").alias("across")))).alias("s")).select("group", "other", "s.*")
+    met = sides.where("left or group <> other").join(blocks.withColumnRenamed("group", "side"), "side")
+    met = met.withColumn("facing", F.explode(F.sequence(F.lit(0).cast("long"), F.when(F.col("group") == F.col("other"), 0).otherwise(F.col("across") - 1).cast("long"))))
+    first, second = F.when(F.col("left"), F.col("block")).otherwise(F.col("facing")), F.when(F.col("left"), F.col("facing")).otherwise(F.col("block"))
+    return met.select(F.xxhash64("group", "other", F.when(F.col("group") != F.col("other"), F.struct(first, second))).alias("pair"), "key")
+
+
 def linked_members(sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
     """Links that join all similar sets of an opened pair of groups, as few as suffice."""
     sizes = np.array([len(s) for s in sets])
@@ -169,10 +201,8 @@ def linked_members(sets: list[np.ndarray], percent: int) -> list[tuple[int, int]
     return links
 
 
-def _opened(pairs: DataFrame, groups: DataFrame, docs: DataFrame, words: int, percent: int) -> DataFrame:
-    """Links found by comparing the documents of each qualifying pair of groups."""
-    numbered = pairs.withColumn("pair", F.xxhash64("group", "other"))
-    members = numbered.select("pair", F.explode(F.array_distinct(F.array("group", "other"))).alias("group")).join(groups, "group").select("pair", "key")
+def _opened(members: DataFrame, docs: DataFrame, words: int, percent: int) -> DataFrame:
+    """Links found by comparing the documents of each ``pair`` of groups."""
     texts = members.join(docs, "key").select("pair", "key", "text").repartition("pair").sortWithinPartitions("pair")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -217,10 +247,15 @@ def near_duplicate_classes(docs: DataFrame, words: int = 5, percent: int = 80, i
     # A document that shares fewer tokens with all others together than with a similar one has none.
     enough = F.count("*").over(Window.partitionBy("key", "need")) >= F.col("need")
     shared = stored(rows.where("size is null").withColumn("enough", enough).where("enough").select("token", "key", "need", "hub"), "shared-tokens")
-    groups = stored(_similar_groups(shared), "groups")
-    links = _opened(_qualifying_pairs(shared, groups), groups, slim, words, percent)
+    families = stored(_in_blocks(_families(shared), "hub"), "families")
+    # The hub joins every block of its family, so links between blocks lead over it.
+    block = F.xxhash64("hub", "block").alias("pair")
+    home = families.select(block, "key").unionByName(families.where("blocks > 1").select(block, F.col("hub").alias("key"))).distinct()
     copies = sizes.where("hub <> key").select(F.col("key").alias("a"), F.col("hub").alias("b"))
-    classes = connected_components(links.unionByName(copies))
+    near = stored(_opened(home, slim, words, percent).unionByName(copies), "near-links")
+    groups = stored(_settled_groups(families, connected_components(near)), "groups")
+    pairs = stored(_qualifying_pairs(shared, groups), "pairs")
+    classes = connected_components(near.unionByName(_opened(_pair_members(pairs, groups), slim, words, percent)))
     ids = F.when(F.col("node") >= -(1 << 62), F.col("node"))
     least = classes.groupBy("component").agg(F.min(ids).alias("component_id"))
     named = classes.join(least, "component").select(F.col("node").alias("key"), "component_id", F.lit(True).alias("linked"))
