@@ -111,7 +111,8 @@ def kept_age_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     return profiles.valid_age_quantiles(_raw(spark, tables_dir))
 
 
-def clean_member_file(spark: SparkSession, source: str, dest: str, strict_ids: bool = False) -> DataFrame:
+def clean_member_file(spark: SparkSession, source: str, dest: str, strict_ids: bool = False,
+                      multi_line: bool = True) -> DataFrame:
     """Clean a member CSV into a Parquet dataset at ``dest`` and return what was written.
 
     The file is read with every column as text and columns bound by header
@@ -119,10 +120,11 @@ def clean_member_file(spark: SparkSession, source: str, dest: str, strict_ids: b
     work folder; the fill value is then an aggregate over two staged columns,
     and the final rows are written from the staging copy, replacing ``dest``
     as a whole.  The CSV is scanned once, and ``dest`` is only touched once
-    the new rows exist in full.
+    the new rows exist in full.  With ``multi_line`` off, for files known to hold
+    no quoted line breaks, one large file is split across tasks.
     """
     staging = new_work_dir(spark, "members-staged")
-    m.stage_members(read_text_csv(spark, source, m.RAW_COLUMNS)).write.parquet(staging)
+    m.stage_members(read_text_csv(spark, source, m.RAW_COLUMNS, multi_line)).write.parquet(staging)
     cleaned = m.finish_members(spark.read.parquet(staging), strict_ids=strict_ids)
     cleaned.write.mode("overwrite").parquet(dest)
     remove_own(spark, staging)

@@ -2,8 +2,8 @@
 
 Exports are headered CSV in the package dialect, one folder per logical day
 named ``orders_<yyyyMMdd>``, so a rerun for a day replaces only that day.
-Snapshot stores are Parquet partitioned by ``snapshot_date`` and written with
-dynamic partition overwrite, so writing some days replaces only those days.
+Snapshot stores are Parquet partitioned by ``snapshot_date``; writing a range of
+days replaces exactly those days.
 """
 
 from __future__ import annotations
@@ -15,9 +15,9 @@ from pyspark.sql import functions as F
 
 from sluice.functions.dates import as_date, day_key
 from sluice.operators import orders as o
-from sluice.operators.layout import spread
 from sluice.session import apply_job_settings, new_work_dir
 from sluice.sinks.files import write_csv
+from sluice.sinks.storage import list_files
 from sluice.sources.files import read_csv, read_table
 from sluice.sources.jdbc import read_jdbc
 
@@ -58,11 +58,25 @@ def export_day(orders: DataFrame, root: str, day, cumulative: bool = True) -> st
     return dest
 
 
-def write_snapshot_store(snapshots: DataFrame, root: str) -> None:
-    """Write snapshots partitioned by ``snapshot_date``, replacing only the written days."""
-    apply_job_settings(snapshots.sparkSession)
-    (snapshots.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(o.SNAPSHOT_COL).parquet(root))
+def write_snapshot_store(snapshots: DataFrame, root: str, first, last) -> None:
+    """Make ``snapshots`` the whole content of the days ``first..last`` of the store.
+
+    A stored day of the range without new rows ends up empty, and days outside
+    it stay as they are.  Rows are rebalanced by day, so the number of files
+    follows the days and their size, not the tasks.
+    """
+    spark = snapshots.sparkSession
+    apply_job_settings(spark)
+    first, last = as_date(first), as_date(last)
+    snapshots = snapshots.where(F.col(o.SNAPSHOT_COL).between(F.lit(first), F.lit(last)))
+    days = {f"{o.SNAPSHOT_COL}={first + _dt.timedelta(n)}" for n in range((last - first).days + 1)}
+    stale = days & {entry.name for entry in list_files(spark, root)}
+    if stale:  # at most one entry per calendar day of the range
+        stale -= {f"{o.SNAPSHOT_COL}={r[0]}" for r in snapshots.select(o.SNAPSHOT_COL).distinct().collect()}
+    (snapshots.hint("rebalance", o.SNAPSHOT_COL).write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy(o.SNAPSHOT_COL).parquet(root))
+    for day in sorted(stale):
+        snapshots.drop(o.SNAPSHOT_COL).where("false").write.mode("overwrite").parquet(f"{root.rstrip('/')}/{day}")
 
 
 def read_snapshot_store(spark: SparkSession, root: str, columns: list[str]) -> DataFrame:
@@ -125,7 +139,7 @@ def backfill(spark: SparkSession, tables_dir: str, first=BACKFILL_FIRST, last=BA
     """Build and store the snapshots of every day in ``first..last``; return the stored days."""
     orders = _orders(spark, tables_dir)
     root = root or new_work_dir(spark, "snapshots")
-    write_snapshot_store(o.backfill_snapshots(spread(orders), first, last), root)
+    write_snapshot_store(o.backfill_snapshots(orders, first, last), root, first, last)
     stored = read_snapshot_store(spark, root, orders.columns)
     return stored.where(F.col(o.SNAPSHOT_COL).between(F.lit(as_date(first)), F.lit(as_date(last))))
 

@@ -23,8 +23,8 @@ import datetime as _dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sluice.operators.keyed import LEDGER_COLUMNS, LEDGER_KEY, split_batch
-from sluice.session import apply_job_settings, dynamic_partition_overwrite, shared_root
+from sluice.operators.keyed import LEDGER_COLUMNS, LEDGER_KEY, insert_rows, split_batch
+from sluice.session import apply_job_settings, dynamic_partition_overwrite, new_work_dir, shared_root
 from sluice.sinks.storage import exists, list_files, touch
 
 MARKER_PREFIX = "applied-batch-"
@@ -112,6 +112,24 @@ def merge_rows(spark: SparkSession, table: str, rows: DataFrame, on: list[str] =
     replace_days(spark, table, new_rows, None, day_col)
 
 
+def insert(spark: SparkSession, table: str, batch: DataFrame, on: list[str] = LEDGER_KEY,
+           columns: list[str] = LEDGER_COLUMNS, day_col: str = "dt") -> DataFrame:
+    """Append the batch rows whose key is free; no stored row is rewritten.
+
+    Returns the refused rows with ``reason`` (``null_key``, ``repeated_key`` or
+    ``key_exists``), written to the work folder before the table changes.
+    """
+    apply_job_settings(spark)
+    current = spark.table(table)
+    _, refused = insert_rows(current, batch, on, columns)
+    report = new_work_dir(spark, "refused-rows")
+    refused.write.parquet(report)
+    valid, _ = split_batch(batch, on)
+    free = valid.join(current.select(*on), on, "left_anti").select(*current.columns)
+    free.hint("rebalance", day_col).write.insertInto(table)
+    return spark.read.schema(refused.schema).parquet(report)
+
+
 def upsert(spark: SparkSession, table: str, batch: DataFrame, on: list[str] = LEDGER_KEY,
            columns: list[str] = LEDGER_COLUMNS, day_col: str = "dt") -> DataFrame:
     """Merge a batch into the table, rewriting only the days it touches.

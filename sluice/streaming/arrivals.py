@@ -72,22 +72,17 @@ def append_new_keys(batch: DataFrame, table: str) -> None:
     """Append the lines of file keys not yet in ``table``; one version per key.
 
     Within a micro-batch the earliest landed version of a key wins.  The
-    micro-batch is cached while it is used, so each file is read once; its
-    file keys (bounded by the files per trigger) are collected to look up only
-    those keys in the table.
+    micro-batch is cached while it is used, so each file is read once.  Its file
+    keys are joined with those of the table and never leave the cluster.
     """
     spark = batch.sparkSession
     batch = batch.persist()
     try:
         first = batch.groupBy("file_key").agg(F.min("landed_at").alias("landed_at"))
         lines = batch.join(first, ["file_key", "landed_at"], "left_semi")
-        keys = [r[0] for r in first.select("file_key").collect()]
-        if keys and exists(spark, table):
-            # Only this micro-batch's keys are looked up: the filter reaches the
-            # Parquet scan, whose row-group statistics skip the files of other
-            # keys (dated keys land in time order, so their ranges barely overlap).
-            seen = (spark.read.parquet(table).where(F.col("file_key").isin(keys))
-                    .select("file_key").distinct())
+        if exists(spark, table):
+            # The table's key column shrinks to this micro-batch's keys before any shuffle.
+            seen = spark.read.parquet(table).select("file_key").join(first, "file_key", "left_semi").distinct()
             lines = lines.join(seen, "file_key", "left_anti")
         lines.select("file_key", "line_no", *DELIVERY_COLUMNS).write.mode("append").parquet(table)
     finally:

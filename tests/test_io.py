@@ -117,19 +117,19 @@ def test_jdbc_load_modes_and_partitioned_read(spark):
     assert "PushedFilters: [*IsNotNull(date), *LessThanOrEqual(date,2024-01-02)]" in cut._jdf.queryExecution().toString()
 
 
-def test_dated_store_replaces_only_written_days(spark, tmp_path, data_root):
+def test_dated_store_replaces_the_whole_range(spark, tmp_path, data_root):
     orders = read_table(spark, os.path.join(data_root, "sf0.001"), "shop_orders")
     store = str(tmp_path / "store")
-    orders_plan.write_snapshot_store(o.backfill_snapshots(orders, "2025-06-20", "2025-06-24"), store)
+    orders_plan.write_snapshot_store(o.backfill_snapshots(orders, "2025-06-20", "2025-06-24"), store, "2025-06-20", "2025-06-24")
     before = {r.snapshot_date: r.n for r in spark.read.parquet(store).groupBy("snapshot_date")
               .agg(F.count(F.lit(1)).alias("n")).collect()}
-    orders_plan.write_snapshot_store(o.backfill_snapshots(orders.where("false"), "2025-06-23", "2025-06-24"), store)
-    orders_plan.write_snapshot_store(o.backfill_snapshots(orders, "2025-06-24", "2025-06-26"), store)
+    orders_plan.write_snapshot_store(o.backfill_snapshots(orders.where("false"), "2025-06-23", "2025-06-24"), store, "2025-06-23", "2025-06-24")
+    orders_plan.write_snapshot_store(o.backfill_snapshots(orders, "2025-06-24", "2025-06-26"), store, "2025-06-24", "2025-06-26")
     after = {r.snapshot_date: r.n for r in spark.read.parquet(store).groupBy("snapshot_date")
              .agg(F.count(F.lit(1)).alias("n")).collect()}
-    for day in (20, 21, 22, 23):
+    for day in (20, 21, 22):
         assert after[dt.date(2025, 6, day)] == before[dt.date(2025, 6, day)]
-    assert set(after) == {dt.date(2025, 6, d) for d in range(20, 27)}
+    assert set(after) == {dt.date(2025, 6, d) for d in (20, 21, 22, 24, 25, 26)}
 
 
 def test_snapshots_grow_and_equal_daily_exports(spark, data_root):

@@ -141,3 +141,17 @@ def test_parameters_are_bound_not_pasted(spark, data_root):
     hostile = "x' OR '1'='1"
     assert ledger_plan.ledger_rows_for(spark, tables, job=hostile).count() == 0
     assert ledger_plan.ledger_rows_for(spark, tables, job="'; DROP TABLE t; --").count() == 0
+
+
+def test_stored_insert_refuses_taken_null_and_repeated_keys(spark, tmp_path):
+    schema = keyed_table.LEDGER_DDL
+    day, other = dt.date(2025, 1, 1), dt.date(2025, 1, 2)
+    spark.createDataFrame([(day, "a", "old", None, None)], schema).write.partitionBy("dt").parquet(str(tmp_path / "t"))
+    keyed_table.create_if_absent(spark, "stored_insert_t", str(tmp_path / "t"))
+    batch = spark.createDataFrame([(day, "a", "new", None, None), (None, "b", "r", None, None), (other, "c", "r1", None, None),
+                                   (other, "c", "r2", None, None), (day, "d", "r", None, None), (other, "e", "r", None, None)], schema)
+    refused = keyed_table.insert(spark, "stored_insert_t", batch)
+    assert sorted((r.job_id, r.reason) for r in refused.collect()) == [
+        ("a", "key_exists"), ("b", "null_key"), ("c", "repeated_key"), ("c", "repeated_key")]
+    rows = keyed_table.read_table(spark, "stored_insert_t").collect()
+    assert sorted((r.dt, r.job_id, r.run_id) for r in rows) == [(day, "a", "old"), (day, "d", "r"), (other, "e", "r")]
