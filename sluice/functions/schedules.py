@@ -1,11 +1,11 @@
 """Schedule text as column expressions.
 
-A schedule, after trimming, is ``@daily`` (the same as ``0 0 * * *``) or five
+A schedule, taken as it is, is ``@daily`` (the same as ``0 0 * * *``) or five
 fields separated by single spaces: a minute 0-59 and an hour 0-23 as plain
 numbers, ``*``, ``*``, and the weekdays: ``*`` or a comma list of day names
 Mon..Sun (any case) or ranges such as ``Mon-Fri``.  A range whose start comes
 after its end wraps around the week, so ``Sun-Tue`` is Sunday to Tuesday.
-Everything else is invalid and yields no ticks.
+Everything else, white space around it included, is invalid and yields no ticks.
 
 Weekdays are numbered ISO-style, Monday 1 to Sunday 7, which is
 ``weekday(day) + 1`` in Spark SQL.
@@ -16,8 +16,6 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from sluice.functions.text import trim_blank
-
 # Three-letter day names in ISO order, Monday first.
 DAY_NAMES = ["mon", "tue", "wed", "thu", "fri", "sat", "sun"]
 
@@ -46,7 +44,7 @@ def parse_schedule(c: Column | str) -> Column:
     ``weekdays`` is the sorted array of allowed ISO weekdays; the other fields
     are null when the schedule is invalid.
     """
-    text = trim_blank(F.col(c) if isinstance(c, str) else c)
+    text = F.col(c) if isinstance(c, str) else c
     is_daily = text == F.lit(DAILY)
     is_cron = text.rlike(CRON_PATTERN)
     minute = F.regexp_extract(text, CRON_PATTERN, 1).cast("int")

@@ -51,6 +51,12 @@ def decoded_path(c: Column | str) -> Column:
     return F.url_decode(F.replace(_col(c), F.lit("+"), F.lit("%2B")))
 
 
+def known_state(c: Column | str, known: tuple[str, ...]) -> Column:
+    """The text in lower case without ASCII white space around it if that is in ``known``, else null."""
+    text = F.lower(F.btrim(_col(c), F.lit(" \t\n\x0b\f\r")))
+    return F.when(text.isin(*known), text)
+
+
 def trim_blank(c: Column | str) -> Column:
     """Trim spaces, tabs and line breaks from both ends."""
     return F.btrim(_col(c), F.lit(" \t\r\n"))

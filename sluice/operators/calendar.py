@@ -82,6 +82,31 @@ def backfill_runs(schedules: DataFrame, ledger: DataFrame, first: _dt.date | str
     return ticks.join(_ledger_days(ledger), ["job_id", "dt"], "left_anti").select("job_id", "logical_ts", "dt")
 
 
+def job_outages(schedules: DataFrame, ledger: DataFrame, first: _dt.date | str,
+                last: _dt.date | str) -> DataFrame:
+    """Unbroken stretches of a job's ticks in ``first..last`` that have no successful run.
+
+    Ticks between two successes share the number of successes before them,
+    which identifies their stretch.  The window holds one job's ticks, at most
+    one per day of the range.
+    """
+    first, last = as_date(first), as_date(last)
+    ticks = calendar_spine(schedules, last).withColumn("dt", F.to_date("logical_ts")).where(
+        F.col("dt").between(F.lit(first), F.lit(last)))
+    runs = ledger.groupBy("job_id", "dt").agg(F.max(F.coalesce(F.col("state") == "success", F.lit(False))).alias("_ok"))
+    in_order = Window.partitionBy("job_id").orderBy("logical_ts")
+    judged = ticks.join(runs, ["job_id", "dt"], "left").select(
+        "job_id", "logical_ts", "_ok",
+        F.count_if(F.coalesce("_ok", F.lit(False))).over(in_order).alias("_stretch"),
+        F.max("logical_ts").over(Window.partitionBy("job_id")).alias("_final"),
+    )
+    return judged.where(~F.coalesce("_ok", F.lit(False))).groupBy("job_id", "_stretch").agg(
+        F.min("logical_ts").alias("first_ts"), F.max("logical_ts").alias("last_ts"),
+        F.count_if(F.col("_ok").isNull()).alias("missing_runs"), F.count("_ok").alias("unsuccessful_runs"),
+        F.max(F.col("logical_ts") == F.col("_final")).alias("ongoing"),
+    ).drop("_stretch")
+
+
 def ledger_coverage(schedules: DataFrame, ledger: DataFrame, end_day: _dt.date | str) -> DataFrame:
     """Per job: ticks expected, present in the ledger, missing, and ledger rows off-schedule.
 

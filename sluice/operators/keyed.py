@@ -89,6 +89,22 @@ def insert_rows(target: DataFrame, batch: DataFrame, on: list[str] = LEDGER_KEY,
     return result, quarantined.unionByName(exists)
 
 
+def insert_batches(target: DataFrame, batches: DataFrame, on: list[str] = LEDGER_KEY,
+                   order: str = "batch_no") -> tuple[DataFrame, DataFrame]:
+    """What inserting all batches in ascending ``order`` adds and refuses.
+
+    An inserted row is never changed again, so a free key goes to the first
+    batch with a valid row of it, and one pass gives the same table as one
+    insert per batch.  Returns (added rows, refused rows with ``reason`` as in
+    :func:`insert_rows`).
+    """
+    valid, quarantined = split_batch(batches, on, group=[order])
+    free = valid.join(target.select(*on), on, "left_anti")
+    first = free.groupBy(*on).agg(F.min(order).alias(order))
+    taken = valid.join(first, [*on, order], "left_anti").withColumn("reason", F.lit("key_exists"))
+    return free.join(first, [*on, order], "left_semi"), quarantined.unionByName(taken)
+
+
 def insert_conflicts(target: DataFrame, batches: DataFrame, on: list[str] = LEDGER_KEY) -> DataFrame:
     """Batch rows whose key already exists in the target, with the target's run_id."""
     existing = target.select(*on, F.col("run_id").alias("ledger_run_id"))
@@ -142,6 +158,21 @@ def replay_batches(target: DataFrame, batches: DataFrame, on: list[str] = LEDGER
     return target.select(*columns).join(winners.select(*on), on, "left_anti").unionByName(winners)
 
 
+def state_history(target: DataFrame, batches: DataFrame, on: list[str] = LEDGER_KEY,
+                  order: str = "batch_no") -> DataFrame:
+    """Per key, the states it went through while the batches were applied, oldest first.
+
+    The target's own state comes first, then that of each valid batch row by
+    ascending ``order``.  A key has at most one state per batch, which bounds
+    the list.  Null states keep their place.
+    """
+    valid, _ = split_batch(batches, on, group=[order])
+    steps = target.select(*on, F.struct(F.lit(0).alias("applied"), F.lit(0).cast("bigint").alias("at"), "state").alias("step"))
+    steps = steps.unionByName(valid.select(
+        *on, F.struct(F.lit(1).alias("applied"), F.col(order).cast("bigint").alias("at"), "state").alias("step")))
+    return steps.groupBy(*on).agg(F.sort_array(F.collect_list("step")).getField("state").alias("states"))
+
+
 def purge_days(target: DataFrame, days: list, day_col: str = "dt") -> DataFrame:
     """Target rows whose day is not in ``days``."""
     return target.where(~F.col(day_col).isin(list(days))) if days else target

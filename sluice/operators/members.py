@@ -145,12 +145,13 @@ def impute_ceil_mean(df: DataFrame, col: str = AGE) -> DataFrame:
 STAGED_ID_TEXT, STAGED_AGE = "_id_text", "_valid_age"
 
 
-def stage_members(raw: DataFrame) -> DataFrame:
+def stage_members(raw: DataFrame, *extra: Column) -> DataFrame:
     """Every raw row parsed once: normalised ID text, valid age, email and join day.
 
     ``JoinDate`` is null exactly when the join date does not parse, so the
     keep rule becomes a plain null check on the staged rows.  An age beyond 32
-    bits stops the job only in a row that is kept.
+    bits stops the job only in a row that is kept.  ``extra`` columns of the raw
+    rows go along.
     """
     age = F.when(kept_condition(), F.col(AGE).cast("int")).otherwise(F.col(AGE).try_cast("int"))
     return raw.select(
@@ -158,11 +159,12 @@ def stage_members(raw: DataFrame) -> DataFrame:
         F.when(is_ascii_digits(AGE), age).alias(STAGED_AGE),
         F.col(EMAIL),
         instant_day(JOIN_DATE).alias(JOIN_DATE),
+        *extra,
     )
 
 
-def finish_members(staged: DataFrame, strict_ids: bool = False) -> DataFrame:
-    """Kept staged rows with imputed ages and 32-bit IDs."""
+def finish_members(staged: DataFrame, strict_ids: bool = False, extra: tuple[str, ...] = ()) -> DataFrame:
+    """Kept staged rows with imputed ages and 32-bit IDs, and the ``extra`` staged columns."""
     kept = staged.where(F.col(EMAIL).isNotNull() & F.col(JOIN_DATE).isNotNull())
     valid = F.col(STAGED_AGE)
     stats = kept.agg(F.sum(valid.cast("decimal(38,0)")).alias("s"), F.count(valid).alias("c"))
@@ -171,7 +173,7 @@ def finish_members(staged: DataFrame, strict_ids: bool = False) -> DataFrame:
            .otherwise(F.raise_error(F.lit(NO_VALID_AGE)).cast("int")))
     text = F.col(STAGED_ID_TEXT)
     member_id = to_int32_strict(text, "member ID") if strict_ids else to_int32(text)
-    return kept.select(member_id.alias(ID), age.alias(AGE), F.col(EMAIL), F.col(JOIN_DATE))
+    return kept.select(member_id.alias(ID), age.alias(AGE), F.col(EMAIL), F.col(JOIN_DATE), *extra)
 
 
 def clean_members(raw: DataFrame, strict_ids: bool = False) -> DataFrame:
@@ -186,6 +188,22 @@ def clean_members(raw: DataFrame, strict_ids: bool = False) -> DataFrame:
     return finish_members(stage_members(raw), strict_ids)
 
 
+def latest_registrations(raw: DataFrame) -> DataFrame:
+    """One clean row per member ID, the latest registration, ready for a keyed load.
+
+    The latest is judged by the instant of the raw join date, so two sign-ups
+    of one day keep their order.  Equal instants are settled by the greatest
+    email and then the greatest age, so a rerun keeps the same row.  Rows whose
+    ID does not convert are left out.  The aggregate combines before the
+    shuffle, so an ID that signed up many times costs one row per task.
+    """
+    joined_at = "_joined_at"
+    clean = finish_members(stage_members(raw, parse_instant(JOIN_DATE).alias(joined_at)), extra=(joined_at,))
+    latest = clean.where(F.col(ID).isNotNull()).groupBy(ID).agg(
+        F.max(F.struct(joined_at, EMAIL, AGE, JOIN_DATE)).alias("_latest"))
+    return latest.select(ID, *[F.col(f"_latest.{c}").alias(c) for c in (AGE, EMAIL, JOIN_DATE)])
+
+
 def drop_reason() -> Column:
     """Why cleaning drops a row, or null when it keeps it."""
     return (

@@ -15,8 +15,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sluice.functions.dates import as_date
+from sluice.functions.text import known_state
 
 DATE_COL = "date"
+STATUSES = ("placed", "paid", "shipped", "delivered", "cancelled", "refunded")
 SNAPSHOT_COL = "snapshot_date"
 
 
@@ -126,6 +128,53 @@ def heavy_hitters(orders: DataFrame, key: str = "member_id", min_share: float =
     )
 
 
+def normalise_status(orders: DataFrame, col: str = "status") -> DataFrame:
+    """Orders with ``status`` in one spelling, null when it is none of the known states.
+
+    ``raw_status`` keeps the text as given and ``status_unknown`` marks the
+    orders whose status is null afterwards.
+    """
+    status = known_state(col, STATUSES)
+    return orders.select(
+        *[status.alias(c) if c == col else F.col(c) for c in orders.columns],
+        F.col(col).alias("raw_status"), status.isNull().alias("status_unknown"),
+    )
+
+
+def monthly_sales(orders: DataFrame) -> DataFrame:
+    """Orders, buyers and turnover per month, currency and normalised status.
+
+    Double inserts count once.  Null months, currencies and states are groups
+    of their own, so no order is left out of the report.
+    """
+    once = orders.select(
+        "order_id", F.trunc(DATE_COL, "month").alias("month"), "currency",
+        known_state("status", STATUSES).alias("status"), "member_id", "amount",
+    ).distinct()
+    return once.groupBy("month", "currency", "status").agg(
+        F.count(F.lit(1)).alias("orders"), F.countDistinct("member_id").alias("buyers"),
+        F.sum("amount").cast("decimal(22,2)").alias("amount"),
+    )
+
+
+def order_facts(orders: DataFrame, members: DataFrame) -> DataFrame:
+    """Each order once, with a normalised status and the buyer's registration.
+
+    ``members`` has one row per ``ID``.  Orders without a known buyer stay, with
+    ``member_found`` false.  A member with very many orders makes a skewed
+    partition on the order side only, which adaptive execution splits.
+    """
+    buyers = members.select(
+        F.col("ID").cast("bigint").alias("_buyer"), F.lit(True).alias("_found"),
+        F.col("Email").alias("email"), F.col("Age").alias("age"), F.col("JoinDate").alias("join_date"),
+    )
+    once = dedupe(orders)
+    once = once.withColumn("status", known_state("status", STATUSES))
+    return once.join(buyers, F.col("member_id") == F.col("_buyer"), "left").select(
+        *orders.columns, F.coalesce("_found", F.lit(False)).alias("member_found"), "email", "age", "join_date",
+    )
+
+
 def member_totals(orders: DataFrame, members: DataFrame, key: str = "member_id",
                   member_key: str = "ID") -> DataFrame:
     """Order count and amount per member ID that cleaning kept.

@@ -58,6 +58,10 @@ def stale_parts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return objects.stale_published_parts(read_table(spark, tables_dir, LISTING))
 
 
+def dataset_sizes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return objects.published_dataset_sizes(read_table(spark, tables_dir, LISTING))
+
+
 def ingested_day_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per delivery day, over the lines of each key's first landed version (batch form)."""
     return deliveries.day_counts(deliveries.ingested_lines(read_table(spark, tables_dir, LANDINGS)))
@@ -93,8 +97,8 @@ SELECT w.bucket, w.object_key, o.modified_at IS NOT NULL AS present, o.size_byte
 FROM ({_AWAITED_SQL}) w LEFT JOIN bucket_objects o ON o.bucket = w.bucket AND o.object_key = w.object_key"""
 STALE_PARTS_SQL = r"""
 WITH f AS (SELECT bucket, object_key, modified_at,
-                  regexp_extract(object_key, '^published/([^/]+)/(.+)$', 1) AS dataset,
-                  regexp_extract(object_key, '^published/([^/]+)/(.+)$', 2) AS rest
+                  regexp_extract(object_key, '^published/([^/]+)/(.*)$', 1) AS dataset,
+                  regexp_extract(object_key, '^published/([^/]+)/(.*)$', 2) AS rest
            FROM bucket_objects),
 f2 AS (SELECT * FROM f WHERE dataset <> ''),
 cur AS (SELECT bucket, dataset, modified_at AS current_at FROM f2 WHERE rest = dataset || '_1.parquet')
@@ -104,6 +108,21 @@ SELECT bucket, object_key, dataset, kind FROM (
               WHEN f2.modified_at < cur.current_at THEN 'stale_part' END AS kind
   FROM f2 JOIN cur ON cur.bucket = f2.bucket AND cur.dataset = f2.dataset)
 WHERE kind IS NOT NULL"""
+DATASET_SIZES_SQL = f"""
+WITH leftover AS ({STALE_PARTS_SQL}),
+part_one AS (SELECT bucket, regexp_extract(object_key, '^published/([^/]+)/', 1) AS dataset
+             FROM bucket_objects
+             WHERE object_key = 'published/' || regexp_extract(object_key, '^published/([^/]+)/', 1) || '/'
+                                || regexp_extract(object_key, '^published/([^/]+)/', 1) || '_1.parquet')
+SELECT p.bucket, p.dataset,
+       count(*) FILTER (WHERE l.kind IS NULL) AS current_parts,
+       coalesce(sum(b.size_bytes) FILTER (WHERE l.kind IS NULL), 0) AS current_bytes,
+       count(l.kind) AS leftover_objects,
+       coalesce(sum(b.size_bytes) FILTER (WHERE l.kind IS NOT NULL), 0) AS leftover_bytes
+FROM part_one p
+JOIN bucket_objects b ON b.bucket = p.bucket AND prefix(b.object_key, 'published/' || p.dataset || '/')
+LEFT JOIN leftover l ON l.bucket = b.bucket AND l.object_key = b.object_key
+GROUP BY p.bucket, p.dataset"""
 DAY_COUNTS_SQL = f"""
 SELECT delivery_dt, count(*) AS lines, count(DISTINCT product_id) AS products
 FROM ({INGESTED_LINES_SQL}) WHERE delivery_dt IS NOT NULL GROUP BY delivery_dt"""

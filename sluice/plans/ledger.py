@@ -12,10 +12,13 @@ import datetime as _dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sluice.functions.dates import ds, ds_nodash
+from sluice.functions.dates import day_key, ds, ds_nodash
 from sluice.operators import keyed
+from sluice.operators.calendar import backfill_runs
+from sluice.operators.orders import up_to_date
 from sluice.sinks import keyed_table
-from sluice.sources.files import read_table
+from sluice.sinks.files import write_csv
+from sluice.sources.files import read_csv, read_table
 
 LEDGER, BATCHES = "run_ledger", "ledger_batches"
 
@@ -92,6 +95,11 @@ def replay_all_batches(spark: SparkSession, tables_dir: str) -> DataFrame:
     return keyed.replay_batches(_ledger(spark, tables_dir), read_table(spark, tables_dir, BATCHES))
 
 
+def state_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per ledger key, its states from the stored one through every applied batch."""
+    return keyed.state_history(_ledger(spark, tables_dir), read_table(spark, tables_dir, BATCHES))
+
+
 def ledger_rows_for(spark: SparkSession, tables_dir: str, day=QUERY_DAY, job: str = QUERY_JOB) -> DataFrame:
     """The ledger rows of one day and job, bound as typed query parameters.
 
@@ -126,6 +134,44 @@ def replay_into_ledger(spark: SparkSession, table: str, location: str, batches:
     return keyed_table.read_table(spark, table)
 
 
+def upsert_whole_batches(spark: SparkSession, table: str, location: str, batches: DataFrame,
+                         progress: str, refusals: str | None = None) -> DataFrame:
+    """Apply each batch entirely or not at all, in ascending order, persisting after each.
+
+    A batch with any null or repeated key changes nothing; its offending keys
+    are written to ``refusals`` with their reason.  Returns the ledger afterwards.
+    """
+    keyed_table.create_if_absent(spark, table, location)
+    offending = keyed.key_violations(batches, group=["batch_no"])
+    if refusals:
+        offending.write.mode("overwrite").parquet(refusals)
+    accepted = batches.join(offending.select("batch_no").distinct(), "batch_no", "left_anti")
+    keyed_table.replay(spark, table, accepted, progress)
+    return keyed_table.read_table(spark, table)
+
+
+def export_missing_days(spark: SparkSession, orders: DataFrame, schedules: DataFrame, table: str, job: str,
+                        first, last, root: str) -> DataFrame:
+    """Write the cumulative order export of each scheduled day that ``job`` lacks in the ledger.
+
+    A day is recorded as run only after its export is complete, so a stopped
+    run goes on with the days still open.  Returns ``dt``, ``object_key`` (below
+    ``root``) and ``row_count`` per exported day; the days are at most those of
+    the range, and only they are collected.
+    """
+    of_job = F.col("job_id") == F.lit(job)
+    owed = backfill_runs(schedules.where(of_job), keyed_table.read_table(spark, table).where(of_job), first, last)
+    done = []
+    for day, in sorted(owed.select("dt").distinct().collect()):
+        key = f"orders/orders_{day_key(day)}.txt"
+        write_csv(up_to_date(orders, day), f"{root.rstrip('/')}/{key}")
+        done.append((day, key, read_csv(spark, f"{root.rstrip('/')}/{key}", orders.schema).count()))
+        mark = spark.createDataFrame([(day, job, f"backfill-{day_key(day)}", "success")],
+                                     "dt date, job_id string, run_id string, state string")
+        keyed_table.insert(spark, table, mark.withColumn("updated_at", F.current_timestamp()))
+    return spark.createDataFrame(done, "dt date, object_key string, row_count bigint")
+
+
 # --------------------------------------------------------------------------
 # Reference SQL (DuckDB dialect) stating each job's result; tests compare them.
 def _batch_sql(batch_no: int) -> str:
@@ -179,6 +225,25 @@ WITH v AS {_valid_sql('ledger_batches', True)},
 SELECT * FROM run_ledger l WHERE NOT EXISTS (SELECT 1 FROM w WHERE w.dt = l.dt AND w.job_id = l.job_id)
 UNION ALL SELECT dt, job_id, run_id, state, updated_at FROM w"""
 
+STATE_HISTORY_SQL = f"""
+SELECT dt, job_id, list(state ORDER BY step) AS states
+FROM (SELECT dt, job_id, state, -1 AS step FROM run_ledger
+      UNION ALL SELECT dt, job_id, state, batch_no FROM {_valid_sql('ledger_batches', True)} v)
+GROUP BY dt, job_id"""
+INSERT_ALL_BATCHES_SQL = f"""
+WITH v AS {_valid_sql('ledger_batches', True)}
+SELECT * FROM run_ledger
+UNION ALL
+SELECT dt, job_id, run_id, state, updated_at FROM v
+WHERE batch_no = (SELECT min(batch_no) FROM v w WHERE w.dt = v.dt AND w.job_id = v.job_id)
+  AND NOT EXISTS (SELECT 1 FROM run_ledger l WHERE l.dt = v.dt AND l.job_id = v.job_id)"""
+UPSERT_WHOLE_BATCHES_SQL = """
+WITH bad AS (SELECT batch_no FROM ledger_batches GROUP BY batch_no, dt, job_id
+             HAVING dt IS NULL OR job_id IS NULL OR count(*) > 1),
+     v AS (SELECT * FROM ledger_batches WHERE batch_no NOT IN (SELECT batch_no FROM bad)),
+     w AS (SELECT * FROM v WHERE batch_no = (SELECT max(batch_no) FROM v x WHERE x.dt = v.dt AND x.job_id = v.job_id))
+SELECT * FROM run_ledger l WHERE NOT EXISTS (SELECT 1 FROM w WHERE w.dt = l.dt AND w.job_id = l.job_id)
+UNION ALL SELECT dt, job_id, run_id, state, updated_at FROM w"""
 INSERT_REFUSALS_SQL = f"""
 WITH b AS (SELECT * FROM ledger_batches WHERE batch_no = {INSERT_BATCH}),
      n AS (SELECT b.*, (SELECT count(*) FROM b c WHERE c.dt = b.dt AND c.job_id = b.job_id) AS k FROM b)

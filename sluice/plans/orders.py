@@ -15,8 +15,9 @@ from pyspark.sql import functions as F
 
 from sluice.functions.dates import as_date, day_key
 from sluice.operators import orders as o
+from sluice.operators.members import latest_registrations
 from sluice.session import apply_job_settings, new_work_dir
-from sluice.sinks.files import write_csv
+from sluice.sinks.files import write_csv, write_parquet
 from sluice.sinks.storage import list_files
 from sluice.sources.files import read_csv, read_table
 from sluice.sources.jdbc import read_jdbc
@@ -151,6 +152,22 @@ def csv_round_trip(spark: SparkSession, tables_dir: str, dest: str | None = None
     return read_csv(spark, dest, ORDER_SCHEMA)
 
 
+def normalised_statuses(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return o.normalise_status(_orders(spark, tables_dir))
+
+
+def monthly_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return o.monthly_sales(_orders(spark, tables_dir))
+
+
+def build_order_facts(spark: SparkSession, tables_dir: str, dest: str | None = None) -> DataFrame:
+    """Write the order table that reports and loads read, replacing ``dest``; return what was written."""
+    dest = dest or new_work_dir(spark, "order-facts")
+    members = latest_registrations(read_table(spark, tables_dir, "member_rows"))
+    write_parquet(o.order_facts(_orders(spark, tables_dir), members), dest)
+    return spark.read.parquet(dest)
+
+
 # --------------------------------------------------------------------------
 # Reference SQL (DuckDB dialect) stating each job's result; tests compare them.
 def _days_sql(first: _dt.date, last: _dt.date) -> str:
@@ -180,6 +197,25 @@ BACKFILL_SQL = (f"SELECT s AS snapshot_date, o.* FROM shop_orders o "
 CSV_ROUND_TRIP_SQL = "SELECT * FROM shop_orders"
 
 
+_STATUS_TEXT = "lower(trim(status, ' ' || chr(9) || chr(10) || chr(11) || chr(12) || chr(13)))"
+_STATUS = f"(CASE WHEN {_STATUS_TEXT} IN {o.STATUSES} THEN {_STATUS_TEXT} END)"
+NORMALISED_STATUSES_SQL = (f"SELECT * REPLACE ({_STATUS} AS status), status AS raw_status, "
+                           f"{_STATUS} IS NULL AS status_unknown FROM shop_orders")
+MONTHLY_SALES_SQL = f"""
+SELECT CAST(date_trunc('month', date) AS DATE) AS month, currency, {_STATUS} AS status,
+       count(*) AS orders, count(DISTINCT member_id) AS buyers, sum(amount) AS amount
+FROM (SELECT DISTINCT ON (order_id) * FROM shop_orders) GROUP BY ALL"""
+
+
+def order_facts_sql(latest_registrations_sql: str) -> str:
+    """Each order once with its buyer, given SQL for the latest registrations."""
+    return f"""
+SELECT s.* REPLACE ({_STATUS} AS status), m.ID IS NOT NULL AS member_found,
+       m.Email AS email, m.Age AS age, m.JoinDate AS join_date
+FROM (SELECT DISTINCT ON (order_id) * FROM shop_orders) s
+LEFT JOIN ({latest_registrations_sql}) m ON m.ID = s.member_id"""
+
+
 def member_order_totals_sql(clean_members_sql: str) -> str:
     """Orders and amount per clean member ID, given SQL for the clean members."""
     return f"""

@@ -14,6 +14,7 @@ SCHEDULES, LEDGER = "job_schedules", "run_ledger"
 # Default end day for open-ended schedules, and the default backfill range.
 END_DAY = _dt.date(2025, 6, 30)
 BACKFILL_FIRST, BACKFILL_LAST = _dt.date(2025, 3, 1), _dt.date(2025, 3, 31)
+OUTAGES_FIRST, OUTAGES_LAST = _dt.date(2025, 1, 1), _dt.date(2025, 6, 30)
 
 
 def expected_ticks(spark: SparkSession, tables_dir: str, end_day=END_DAY) -> DataFrame:
@@ -32,6 +33,12 @@ def backfill_plan(spark: SparkSession, tables_dir: str, first=BACKFILL_FIRST, la
     )
 
 
+def outages(spark: SparkSession, tables_dir: str, first=OUTAGES_FIRST, last=OUTAGES_LAST) -> DataFrame:
+    return calendar.job_outages(
+        read_table(spark, tables_dir, SCHEDULES), read_table(spark, tables_dir, LEDGER), first, last
+    )
+
+
 def unusable_schedules(spark: SparkSession, tables_dir: str) -> DataFrame:
     return calendar.invalid_schedules(read_table(spark, tables_dir, SCHEDULES))
 
@@ -58,7 +65,7 @@ def _ticks_sql(end_day: _dt.date) -> str:
             f"(CASE WHEN {a} <= {b} THEN range({a}, {b} + 1) ELSE list_concat(range({a}, 8), range(1, {b} + 1)) END) "
             f"ELSE [{one}] END)))")
     return f"""
-WITH s AS (SELECT job_id, catchup, start_ts, end_ts, trim(schedule, ' ' || chr(9) || chr(13) || chr(10)) AS t
+WITH s AS (SELECT job_id, catchup, start_ts, end_ts, schedule AS t
            FROM job_schedules),
 p AS (SELECT *, t = '@daily' AS daily, coalesce(regexp_full_match(t, '{_CRON_RE}'), false) AS cron,
              regexp_extract(t, '{_CRON_RE}', 1) AS f1, regexp_extract(t, '{_CRON_RE}', 2) AS f2,
@@ -88,6 +95,17 @@ BACKFILL_PLAN_SQL = f"""
 WITH e AS (SELECT job_id, logical_ts, CAST(logical_ts AS DATE) AS dt FROM ({_ticks_sql(BACKFILL_LAST)}))
 SELECT * FROM e WHERE dt BETWEEN DATE '{BACKFILL_FIRST}' AND DATE '{BACKFILL_LAST}'
   AND NOT EXISTS (SELECT 1 FROM run_ledger l WHERE l.job_id = e.job_id AND l.dt = e.dt)"""
+OUTAGES_SQL = f"""
+WITH t AS (SELECT job_id, logical_ts, CAST(logical_ts AS DATE) AS dt FROM ({_ticks_sql(OUTAGES_LAST)})),
+r AS (SELECT *, EXISTS (SELECT 1 FROM run_ledger l WHERE l.job_id = t.job_id AND l.dt = t.dt) AS ran,
+             EXISTS (SELECT 1 FROM run_ledger l WHERE l.job_id = t.job_id AND l.dt = t.dt AND l.state = 'success') AS ok
+      FROM t WHERE dt BETWEEN DATE '{OUTAGES_FIRST}' AND DATE '{OUTAGES_LAST}'),
+b AS (SELECT *, (SELECT max(logical_ts) FROM r p WHERE p.job_id = r.job_id AND p.ok AND p.logical_ts < r.logical_ts) AS last_ok
+      FROM r WHERE NOT ok)
+SELECT job_id, min(logical_ts) AS first_ts, max(logical_ts) AS last_ts,
+       count(*) FILTER (WHERE NOT ran) AS missing_runs, count(*) FILTER (WHERE ran) AS unsuccessful_runs,
+       max(logical_ts) = (SELECT max(logical_ts) FROM r WHERE r.job_id = b.job_id) AS ongoing
+FROM b GROUP BY job_id, last_ok"""
 UNUSABLE_SCHEDULES_SQL = f"""
 SELECT job_id, schedule, problem FROM (
   SELECT job_id, schedule,
@@ -96,7 +114,7 @@ SELECT job_id, schedule, problem FROM (
                         AND TRY_CAST(regexp_extract(t, '{_CRON_RE}', 2) AS INTEGER) <= 23), false) THEN 'bad_schedule'
               WHEN start_ts IS NULL THEN 'no_start'
               WHEN CAST(end_ts AS DATE) < CAST(start_ts AS DATE) THEN 'end_before_start' END AS problem
-  FROM (SELECT *, trim(schedule, ' ' || chr(9) || chr(13) || chr(10)) AS t FROM job_schedules))
+  FROM (SELECT *, schedule AS t FROM job_schedules))
 WHERE problem IS NOT NULL"""
 COVERAGE_SQL = f"""
 WITH t AS (SELECT job_id, CAST(logical_ts AS DATE) AS dt FROM ({_ticks_sql(END_DAY)}))

@@ -23,7 +23,7 @@ import datetime as _dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sluice.operators.keyed import LEDGER_COLUMNS, LEDGER_KEY, insert_rows, split_batch
+from sluice.operators.keyed import LEDGER_COLUMNS, LEDGER_KEY, insert_batches, insert_rows, split_batch
 from sluice.session import apply_job_settings, dynamic_partition_overwrite, new_work_dir, shared_root
 from sluice.sinks.storage import exists, list_files, touch
 
@@ -130,6 +130,22 @@ def insert(spark: SparkSession, table: str, batch: DataFrame, on: list[str] = LE
     return spark.read.schema(refused.schema).parquet(report)
 
 
+def insert_all(spark: SparkSession, table: str, batches: DataFrame, on: list[str] = LEDGER_KEY,
+               order: str = "batch_no", day_col: str = "dt") -> DataFrame:
+    """Append the rows that inserting the batches one after another would add, in one write.
+
+    Returns the refused rows with ``reason``, written to the work folder before
+    the table changes.  Running it again adds nothing.
+    """
+    apply_job_settings(spark)
+    current = spark.table(table)
+    added, refused = insert_batches(current, batches, on, order)
+    report = new_work_dir(spark, "refused-rows")
+    refused.write.parquet(report)
+    added.select(*current.columns).hint("rebalance", day_col).write.insertInto(table)
+    return spark.read.schema(refused.schema).parquet(report)
+
+
 def upsert(spark: SparkSession, table: str, batch: DataFrame, on: list[str] = LEDGER_KEY,
            columns: list[str] = LEDGER_COLUMNS, day_col: str = "dt") -> DataFrame:
     """Merge a batch into the table, rewriting only the days it touches.

@@ -45,7 +45,7 @@ def test_open_end_uses_end_day_and_ranges_wrap(spark):
 
 
 @pytest.mark.parametrize("schedule,valid", [
-    ("@daily", True), ("  @daily ", True), ("5 4 * * mon-FRI", True), ("0 0 * * *", True),
+    ("@daily", True), ("  @daily ", False), ("5 4 * * mon-FRI", True), ("0 0 * * *", True),
     ("None", False), ("", False), (None, False), ("61 25 * * *", False), ("every day", False),
     ("*/15 * * * *", False), ("0 0 * * Funday", False), ("0  0 * * *", False), ("0 0 1 * *", False),
 ])

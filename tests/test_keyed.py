@@ -155,3 +155,45 @@ def test_stored_insert_refuses_taken_null_and_repeated_keys(spark, tmp_path):
         ("a", "key_exists"), ("b", "null_key"), ("c", "repeated_key"), ("c", "repeated_key")]
     rows = keyed_table.read_table(spark, "stored_insert_t").collect()
     assert sorted((r.dt, r.job_id, r.run_id) for r in rows) == [(day, "a", "old"), (day, "d", "r"), (other, "e", "r")]
+
+
+def test_inserting_all_batches_keeps_the_first_row_of_a_key(spark):
+    batches = spark.createDataFrame([
+        (1, 1, D1, "a", "late", "success", T), (2, 1, D3, "c", "first", "success", T), (3, 2, D3, "c", "second", "failed", T),
+        (4, 1, D2, "d", "x", "s", T), (5, 1, D2, "d", "y", "s", T), (6, 2, D2, "d", "z", "s", T), (7, 2, None, "d", "n", "s", T),
+    ], BATCH)
+    name, _ = _table(spark, _ledger(spark))
+    refused = keyed_table.insert_all(spark, name, batches)
+    assert sorted((r.mark_id, r.reason) for r in refused.collect()) == [
+        (1, "key_exists"), (3, "key_exists"), (4, "repeated_key"), (5, "repeated_key"), (7, "null_key")]
+    want = {(D1, "a", "r1"), (D1, "b", "r2"), (D2, "a", "r3"), (D3, "c", "first"), (D2, "d", "z")}
+    assert {(r.dt, r.job_id, r.run_id) for r in keyed_table.read_table(spark, name).collect()} == want
+    keyed_table.insert_all(spark, name, batches)
+    assert keyed_table.read_table(spark, name).count() == len(want)
+
+
+def test_a_batch_with_one_bad_key_changes_nothing(spark):
+    batches = spark.createDataFrame([
+        (1, 1, D1, "a", "new", "failed", T), (2, 2, D1, "a", "refused", "failed", T), (3, 2, None, "b", "n", "s", T),
+        (4, 3, D1, "b", "last", "success", T),
+    ], BATCH)
+    _, location = _table(spark, _ledger(spark))
+    refusals = new_work_dir(spark, "refusals")
+    after = ledger_plan.upsert_whole_batches(spark, f"whole_{uuid.uuid4().hex[:8]}", location, batches,
+                                             new_work_dir(spark, "progress"), refusals)
+    assert {(r.dt, r.job_id, r.run_id) for r in after.collect()} == {(D1, "a", "new"), (D1, "b", "last"), (D2, "a", "r3")}
+    assert [(r.batch_no, r.reason) for r in spark.read.parquet(refusals).collect()] == [(2, "null_key")]
+
+
+def test_missing_exports_are_written_once_and_recorded(spark):
+    orders = spark.createDataFrame([(1, D1), (2, D2), (2, D2)], "order_id bigint, date date")
+    schedules = spark.createDataFrame([("b", "@daily", dt.datetime(2024, 12, 31, tzinfo=UTC), None, False)],
+                                      "job_id string, schedule string, start_ts timestamp, end_ts timestamp, catchup boolean")
+    name, _ = _table(spark, _ledger(spark))
+    root = new_work_dir(spark, "exports")
+    args = (spark, orders, schedules, name, "b", dt.date(2024, 12, 31), D3, root)
+    assert [tuple(r) for r in ledger_plan.export_missing_days(*args).orderBy("dt").collect()] == [
+        (dt.date(2024, 12, 31), "orders/orders_20241231.txt", 0), (D2, "orders/orders_20250102.txt", 3),
+        (D3, "orders/orders_20250103.txt", 3)]
+    assert ledger_plan.export_missing_days(*args).count() == 0
+    assert keyed_table.read_table(spark, name).where("job_id = 'b'").count() == 4

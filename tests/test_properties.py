@@ -113,10 +113,9 @@ DAY_NAMES = ["Mon", "Tue", "Wed", "Thu", "Fri", "Sat", "Sun"]
 def schedule_reference(text):
     if text is None:
         return None
-    t = text.strip(" \t\r\n")
-    if t == "@daily":
+    if text == "@daily":
         return (0, 0, list(range(1, 8)))
-    m = re.fullmatch(r"([0-9]{1,2}) ([0-9]{1,2}) \* \* (\S+)", t)
+    m = re.fullmatch(r"([0-9]{1,2}) ([0-9]{1,2}) \* \* (\S+)", text)
     if not m or int(m.group(1)) > 59 or int(m.group(2)) > 23:
         return None
     field = m.group(3)
