@@ -4,6 +4,9 @@ The text speaks through a model of byte trigrams.  The markup's declared languag
 as much as declarations prove right for the texts at hand.  What remains is the prior: how
 often a host's other pages are in each language, drawn towards its address suffix and
 from there to all pages, the more so the fewer pages there are.
+
+The weight of the text grows with its length, that of host and declaration is bounded.  So
+the one foreign page of a host is recognised, however many other pages the host has.
 """
 
 from __future__ import annotations
@@ -22,10 +25,11 @@ from sluice.llm.hashing import utf8_buffer
 from sluice.llm.shared import stored
 
 BUCKETS = 1 << 12
-#: Neighbouring trigrams tell much the same, so a text weighs as this share of them, up to a bound.
+#: Neighbouring trigrams tell much the same, so a text weighs as this share of them.
 TRIGRAM_WEIGHT = 0.1
-MOST_TEXT_EVIDENCE = 12.0
 SMOOTHING = 5.0
+#: Share of pages that may be in any language, whatever all others of their group are in.
+UNLIKE = 0.02
 
 _HIDDEN = re.compile(r"<(script|style)\b.*?</\1\s*>|<!--.*?-->|<[^<>]*>", re.S | re.I)
 _DECLARED = re.compile(r"""<html\b[^<>]*?\blang\s*=\s*["']?([A-Za-z]{2,3})""", re.I)
@@ -74,7 +78,7 @@ def _page_evidence(pages: DataFrame, languages: list[str], model: np.ndarray) ->
                 text = html.unescape(_HIDDEN.sub(" ", page)).encode("utf-8", "replace")
                 logs = model @ _trigram_counts(np.frombuffer(text, np.uint8)) * TRIGRAM_WEIGHT
                 host = _host(url)
-                rows.append((host, host.rpartition(".")[2], declared[1].lower() if declared else "", np.maximum(logs - logs.max(), -MOST_TEXT_EVIDENCE).tolist()))
+                rows.append((host, host.rpartition(".")[2], declared[1].lower() if declared else "", (logs - logs.max()).tolist()))
             if rows:
                 yield pa.RecordBatch.from_pydict({"page": batch.column(0)} | dict(zip(("host", "suffix", "declared", "logs"), map(list, zip(*rows, strict=True)), strict=True)))
 
@@ -125,9 +129,13 @@ def page_languages(pages: DataFrame, docs: DataFrame, id_col: str = "page_id", u
         .withColumn("overall", drawn("by_all", False, every))
     )
     joined = joined.withColumn("at_suffix", drawn("by_suffix", True, F.col("overall"))).withColumn("prior", drawn("by_host", True, F.col("at_suffix")))
+
+    def bounded(share: Column) -> Column:
+        return (1 - UNLIKE) * share + UNLIKE / count
+
     # What a declaration says: how much more often a language has it than pages at large.
-    said = F.zip_with(drawn("by_declared", True, F.col("overall")), "overall", lambda p, q: F.log(p / q))
-    logs = F.zip_with(F.zip_with("logs", F.transform("prior", lambda p: F.log(p)), lambda a, b: a + b), F.when(F.col("declared") != "", said).otherwise(F.transform("logs", lambda _: F.lit(0.0))), lambda a, b: a + b)
+    said = F.zip_with(drawn("by_declared", True, F.col("overall")), "overall", lambda p, q: F.log(bounded(p) / bounded(q)))
+    logs = F.zip_with(F.zip_with("logs", F.transform("prior", lambda p: F.log(bounded(p))), lambda a, b: a + b), F.when(F.col("declared") != "", said).otherwise(F.transform("logs", lambda _: F.lit(0.0))), lambda a, b: a + b)
     judged = joined.withColumn("chances", _shares(logs)).withColumn("probability", F.array_max("chances"))
     names = F.array(*map(F.lit, languages))
     return judged.select(F.col("page").alias("page_id"), names[F.array_position("chances", F.col("probability")).cast("int") - 1].alias("language"), "probability", "declared", "host")

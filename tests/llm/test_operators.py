@@ -204,6 +204,19 @@ def test_page_languages(spark):
     assert page_languages(pages, docs.where("lang is null")).where("language is not null").count() == 0
 
 
+def test_a_foreign_page_stands_out_on_a_host_of_any_size(spark):
+    english, german = "the house and the garden with this thing ", "das haus und der garten mit dieser sache "
+    docs = spark.createDataFrame([("en", english * 20), ("de", german * 20)], "lang string, text string")
+    page = '<html lang="en"><body>{}</body></html>'
+    for n in (100, 100_000):
+        many = spark.range(n).selectExpr("id page_id", "'http://big.example.com/x' url", f"'{page.format(english * 5)}' html")
+        # Elsewhere, one in a thousand declarations is wrong and other languages are common.
+        other = spark.range(n).selectExpr("-2 - id page_id", "concat('http://h', id % 500, '.example.org') url", f"if(id % 1000 = 0, '{page.format(german * 5)}', if(id % 2 = 0, '{page.format(english * 5)}', '{german * 5}')) html")
+        one = spark.createDataFrame([(-1, "http://big.example.com/y", page.format(german * 5))], "page_id long, url string, html string")
+        got = page_languages(many.union(other).union(one), docs).where("page_id = -1").first()
+        assert got.language == "de" and got.probability > 0.9
+
+
 @pytest.mark.parametrize("operator", [
     near_duplicate_classes, drop_repeated_bytes, drop_repeated_lines, pack_documents, personal_data, vocabulary_quality, find_secrets,
     lambda d: benchmark_matches(d, d, item_id_col="doc_id"), lambda d: score_quality(d, None), lambda d: page_languages(d.selectExpr("doc_id page_id", "text url", "text html"), d),
