@@ -28,7 +28,7 @@ def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 def tokeniser_fertility(spark: SparkSession, folder: str) -> DataFrame:
     """Which documents pass the word rules and the vocabulary bands of their language."""
-    return vocabulary_quality(_table(spark, folder, "documents"))
+    return vocabulary_quality(_table(spark, folder, "documents"), labels=_table(spark, folder, "labels"))
 
 
 def contaminated_documents(spark: SparkSession, folder: str) -> DataFrame:

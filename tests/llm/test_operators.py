@@ -184,6 +184,19 @@ def test_vocabulary_quality_base_counts(docs, texts):
     assert not rows[41].kept and rows[41].n_words == 0
 
 
+def test_vocabulary_quality_compares_texts_of_similar_length(spark):
+    dice = random.Random(4)
+    many = _words(1, 600).split()
+    # Poor texts have few different words, but are so long that short good texts have no higher entropy.
+    good = [(i, " ".join(dice.choices(many, k=60 * 2 ** (i % 6)))) for i in range(300)]
+    poor = [(1000 + i, " ".join(dice.choices(many[20 * i:20 * i + 60], k=1500))) for i in range(25)]
+    docs = spark.createDataFrame([(i, t, "en") for i, t in good + poor], "doc_id long, text string, lang string")
+    labels = spark.createDataFrame([(i, int(i < 1000)) for i, _ in good + poor] + [(None, 0), (1, None)], "doc_id long, quality int")
+    for known in (labels, None):
+        kept = {r.doc_id for r in vocabulary_quality(docs, labels=known).where("kept").collect()}
+        assert not any(i >= 1000 for i in kept) and len(kept) >= 290
+
+
 def test_secrets(spark, docs):
     key = "9f86d081884c7d659a2feaa0c55ad015a3bf4f1b"
     rows = [(i, f'set token = "{key[i:]}{key[:i]}" here') for i in range(20)] + [(100 + i, f"number {4000000000000000 + i} paid") for i in range(20)]
