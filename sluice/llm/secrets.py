@@ -24,7 +24,7 @@ FEATURES = (
 TRAINING_FINDINGS = 50_000
 
 _CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{16,}={0,2}")
-_ISSUED = re.compile(r"AKIA[0-9A-Z]{16}$|gh[pousr]_[A-Za-z0-9]{36}$|xox[abprs]-[A-Za-z0-9-]{10,}$|sk_live_[A-Za-z0-9]{16,}$")
+_ISSUED = re.compile(r"(?<![A-Za-z0-9])(?:AKIA[0-9A-Z]{16}|gh[pousr]_[A-Za-z0-9]{36}|xox[abprs]-[A-Za-z0-9-]{10,}|sk_live_[A-Za-z0-9]{16,})(?![A-Za-z0-9])")
 _CREDENTIAL = re.compile(r"(?:token|secret|passw(?:or)?d|api_?key|access_?key|private_?key|auth|credential)s?\W*$", re.I)
 _HARMLESS = re.compile(r"\b(?:example|sample|dummy|test|checksum|sha(?:1|256)|md5|commit|uuid|digest|etag)\W*$", re.I)
 _HARMLESS_PATH = re.compile(r"(?:^|[/_.-])(?:tests?|examples?|docs?|fixtures?|samples?)(?:$|[/_.-])", re.I)
@@ -68,9 +68,10 @@ def describe(text: str, start: int, end: int, path: str, words: frozenset[str])
 
 
 def secret_candidates(docs: DataFrame, tokenizer_dir: str | None = None, id_col: str = "doc_id", text_col: str = "text", path_col: str | None = "source") -> DataFrame:
-    """Strings of 16 and more key characters that hold a digit or follow a credential word, with FEATURES.
+    """Strings of 16 and more key characters that hold a digit or a known key or follow a credential word, with FEATURES.
 
-    ``issued`` marks formats that only real keys of known services have.
+    ``issued`` marks strings with a key in a format that only known services issue,
+    also where an address or path runs into the key.
     """
     ranks = tokenizer_file("byte_bpe_50k.tiktoken", tokenizer_dir)
     path = F.coalesce(F.col(path_col).cast("string"), F.lit("")) if path_col else F.lit("")
@@ -84,8 +85,9 @@ def secret_candidates(docs: DataFrame, tokenizer_dir: str | None = None, id_col:
             for doc, text, where in zip(batch.column(0).to_pylist(), batch.column(1), batch.column(2).to_pylist(), strict=True):
                 text = text.as_py() or ""
                 for m in _CANDIDATE.finditer(text):
-                    if any(map(str.isdigit, m[0])) or _CREDENTIAL.search(text, max(0, m.start() - _BEFORE), m.start()):
-                        rows.append({"doc_id": doc, "start": m.start(), "end": m.end(), "value": m[0], "issued": bool(_ISSUED.match(m[0]))} | describe(text, *m.span(), where, words))
+                    issued = bool(_ISSUED.search(m[0]))
+                    if issued or any(map(str.isdigit, m[0])) or _CREDENTIAL.search(text, max(0, m.start() - _BEFORE), m.start()):
+                        rows.append({"doc_id": doc, "start": m.start(), "end": m.end(), "value": m[0], "issued": issued} | describe(text, *m.span(), where, words))
             if rows:
                 yield pa.RecordBatch.from_pylist(rows, schema=pa.schema(kinds))
 
@@ -119,14 +121,15 @@ def train_filter(labelled: DataFrame, trees: int = 30, depth: int = 6, seed: int
 def find_secrets(docs: DataFrame, labelled: DataFrame | None = None, tokenizer_dir: str | None = None, least: float = 0.5, id_col: str = "doc_id", text_col: str = "text", path_col: str | None = "source") -> DataFrame:
     """Secrets in each text: doc_id, start, end, value and probability, positions in code points.
 
-    The forest learns from ``labelled`` findings (columns of secret_candidates and
-    ``label``), or else from presumed labels.  If these hold one label only,
-    nothing can be learned and every candidate stays, with probability 1.  Null
-    and empty texts have no findings; repeated rows repeat theirs.
+    Keys in the format of a known service always stay, with probability 1.  On the
+    others a forest decides.  It learns from ``labelled`` findings (columns of
+    secret_candidates and ``label``), or else from presumed labels.  If these hold
+    one label only, nothing can be learned and every candidate stays, with
+    probability 1.  Null and empty texts have no findings; repeated rows repeat theirs.
     """
     found = stored(secret_candidates(docs, tokenizer_dir, id_col, text_col, path_col), "secret-candidates")
     model = train_filter(presumed_labels(found) if labelled is None else labelled)
     if model is None:
         return found.select("doc_id", "start", "end", "value", F.lit(1.0).alias("probability"))
-    judged = model.transform(found).withColumn("probability", vector_to_array("chances")[1])
+    judged = model.transform(found).withColumn("probability", F.when(F.col("issued"), 1.0).otherwise(vector_to_array("chances")[1]))
     return judged.where(F.col("probability") >= least).select("doc_id", "start", "end", "value", "probability")

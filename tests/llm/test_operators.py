@@ -22,7 +22,7 @@ from sluice.llm.personal_data import find_spans, personal_data, span_digest
 from sluice.llm.quality import fit_quality, held_out, labelled_documents, score_quality
 from sluice.llm.repeated_bytes import drop_repeated_bytes
 from sluice.llm.repeated_lines import drop_repeated_lines
-from sluice.llm.secrets import find_secrets
+from sluice.llm.secrets import find_secrets, secret_candidates
 from sluice.llm.shared import tokenizer_file
 from sluice.llm.vocabularies import byte_encoder
 
@@ -205,6 +205,17 @@ def test_secrets(spark, docs):
     assert find_secrets(docs).count() == 0
 
 
+def test_keys_of_known_services_are_kept_in_prose(spark):
+    # All keys are made up.  The reviewed findings hold assigned secrets, and batch codes in prose that look like keys.
+    dice, capitals = random.Random(6), "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567"
+    reviewed = [(i, f'set token = "{dice.getrandbits(160):040x}" here') for i in range(60)] + [(100 + i, f"we left {''.join(dice.choices(capitals, k=20))} in the notes") for i in range(60)]
+    labelled = secret_candidates(spark.createDataFrame(reviewed, "doc_id long, text string"), path_col=None).selectExpr("*", "if(doc_id < 100, 1.0, 0.0) label")
+    keys = ["AKIA" + "QZ7XK2MB4TRW6LPC", "AKIA" + "QZHXKGMBFTRWALPC", "ghp_" + "a1B2c3D4e5F6" * 3]
+    rows = [*((i, f"we left {key} in the notes") for i, key in enumerate(keys)), (3, f"clone https://{keys[2]}@git.example.com/x"), (4, "we left QZ7XK2MB4TRW6LPCAKIA in the notes")]
+    found = {r.doc_id: r.value for r in find_secrets(spark.createDataFrame(rows, "doc_id long, text string"), labelled, path_col=None).collect()}
+    assert found == {**dict(enumerate(keys)), 3: f"//{keys[2]}"}
+
+
 def test_page_languages(spark):
     english, german = "the house and the garden with this thing ", "das haus und der garten mit dieser sache "
     docs = spark.createDataFrame([("en", english * 20), ("de", german * 20), (None, "x")], "lang string, text string")
