@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from functools import cache
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -20,12 +21,25 @@ _IP = re.compile(r"(?<![0-9])[0-9]+\.[0-9]+\.[0-9]+\.[0-9]+")
 _CARD = re.compile(r"(?<![0-9])[0-9](?:[ -]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 _DOMAIN = re.compile(r"[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
-_IBAN = re.compile(r"\b[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]){11,30}\b")
+_IBAN_START = re.compile(r"\b([A-Z]{2})[0-9]{2}(?= ?[A-Z0-9])")
 _LOCAL_PHONE = re.compile(r"(?<![0-9+.-])0[0-9](?:[ ()./-]?[0-9]){6,10}(?![0-9])")
 _NATIONAL_ID = re.compile(r"(?<![0-9-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9-])")
 _LOCAL_PART = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
 _DIGIT = re.compile("[0-9]")
 
+# Characters of a bank account number by country code.
+IBAN_LENGTHS = {
+    country: length
+    for length, countries in {
+        15: "NO", 16: "BE", 18: "DK FI FK FO GL NL SD", 19: "MK SI", 20: "AT BA EE KZ LT LU MN XK", 21: "CH HR LI LV",
+        22: "BG BH CR DE GB GE IE ME RS VA", 23: "AE GI IL IQ OM SO TL", 24: "AD CZ ES MD PK RO SA SE SK TN VG",
+        25: "AO CV GW LY MZ PT ST", 26: "DZ IR IS TR", 27: "BI CF CG CM DJ FR GA GR IT KM MC MG MR SM TD",
+        28: "AL AZ BF BJ BY CI CY DO GT HN HU LB MA ML NE NI PL SN SV TG", 29: "BR EG PS QA UA", 30: "JO KW MU YE",
+        31: "MT SC", 32: "LC", 33: "RU",
+    }.items()
+    for country in countries.split()
+}
+
 CONTEXT = {
     "email": re.compile(r"\b(?:e-?mail|mail|contact|correo|courriel)\b", re.I),
     "ip": re.compile(r"\b(?:ip|host|server|address|adresse)\b", re.I),
@@ -73,6 +87,23 @@ def _emails(text: str) -> Iterator[tuple[int, int]]:
         at = text.find("@", max(free, at + 1))
 
 
+@cache
+def _iban_rest(country: str) -> re.Pattern[str]:
+    """What follows the check digits; for a country without a known length, all that could belong to it."""
+    size = IBAN_LENGTHS[country] - 4 if country in IBAN_LENGTHS else "11,30"
+    return re.compile(rf"(?: ?[A-Z0-9]){{{size}}}\b")
+
+
+def _ibans(text: str) -> Iterator[tuple[int, int]]:
+    """Each cut to the length of its country, as capitals or digits may follow."""
+    free = 0
+    for m in _IBAN_START.finditer(text):
+        rest = _iban_rest(m[1]).match(text, m.end()) if m.start() >= free else None
+        if rest and passes_mod_97(text[m.start():rest.end()].replace(" ", "")):
+            free = rest.end()
+            yield m.start(), free
+
+
 def find_spans(text: str, least_score: float = 0.6) -> list[Span]:
     """All personal data in a text by start and kind; ends are exclusive.
 
@@ -102,9 +133,8 @@ def find_spans(text: str, least_score: float = 0.6) -> list[Span]:
         for m in _PHONE.finditer(text):
             if 9 <= len(_digits(m[0])) <= 15:
                 add("phone", *m.span(), 0.7, True)
-        for m in _IBAN.finditer(text):
-            if passes_mod_97(m[0].replace(" ", "")):
-                add("iban", *m.span(), 0.9, False)
+        for start, end in _ibans(text):
+            add("iban", start, end, 0.9, False)
         taken = [(s.start, s.end) for s in found]
         for kind, pattern in (("phone", _LOCAL_PHONE), ("national_id", _NATIONAL_ID)):
             for m in pattern.finditer(text):

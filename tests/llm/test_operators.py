@@ -161,6 +161,14 @@ def test_personal_data_spans():
     assert not find_spans("@" * 1000 + "1" * 100_000)
 
 
+@pytest.mark.parametrize("iban", ["GB82 WEST 1234 5698 7654 32", "GB82WEST12345698765432", "DE89 3704 0044 0532 0130 00", "NO93 8601 1117 947"])
+@pytest.mark.parametrize("text", ["{}", "{} BIC ABCDGB2L", "{} 2024", "REF AB12 {} EUR 5", "{0} {0}"])
+def test_bank_accounts_end_where_their_country_says(iban, text):
+    # Published sample numbers in made-up sentences.
+    text = text.format(iban)
+    assert [text[s.start:s.end] for s in find_spans(text) if s.kind == "iban"] == [iban] * text.count(iban)
+
+
 def test_personal_data_digest(docs, texts):
     rows = span_digest(personal_data(docs)).collect()
     assert len(rows) == len(texts) and all(r.spans == "" for r in rows)
