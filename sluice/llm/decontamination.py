@@ -87,21 +87,27 @@ class BenchmarkIndex:
                 yield int(i), int(items[k])
 
     def matches(self, shingles: np.ndarray, seeds: np.ndarray, percent: int) -> list[tuple[int, float, int]]:
-        """Best window of each item that some window matches: item, similarity, first word."""
+        """Best window of each item that some window matches: item, similarity, first word.
+
+        A text shorter than an item is one window.
+        """
         best: dict[int, tuple[float, int]] = {}
         lows = np.searchsorted(self.all, shingles[seeds], "left")
         highs = np.searchsorted(self.all, shingles[seeds], "right")
         sizes = [np.unique(self.sizes[self.owners[a:b]]) for a, b in zip(lows, highs, strict=True)]
         for size in np.unique(np.concatenate(sizes)).tolist():
+            span = min(size, len(shingles))
+            if 100 * span < percent * size:
+                continue  # too short for that similarity
             at = seeds[[size in s for s in sizes]]
-            starts = np.unique((at[:, None] - np.arange(size)[None, :]).ravel())
-            starts = starts[(starts >= 0) & (starts + size <= len(shingles))]
+            starts = np.unique((at[:, None] - np.arange(span)[None, :]).ravel())
+            starts = starts[(starts >= 0) & (starts + span <= len(shingles))]
             if not len(starts):
                 continue
-            prints = window_fingerprints(shingles[starts[0]:starts[-1] + size], starts - starts[0], size)
+            prints = window_fingerprints(shingles[starts[0]:starts[-1] + span], starts - starts[0], span)
             for i, item in self.near_items(prints, size):
                 start = int(starts[i])
-                value = weighted_similarity(shingles[start:start + size], self.shingles[item])
+                value = weighted_similarity(shingles[start:start + span], self.shingles[item])
                 if 100 * value >= percent and value > best.get(item, (0.0, 0))[0]:
                     best[item] = (value, start)
         return [(item, value, start) for item, (value, start) in best.items()]
@@ -124,8 +130,8 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, words: int = 5, per
 
     An item matches where a window of as many words as it has reaches a weighted
     Jaccard similarity of ``percent`` / 100 on ``words``-word shingles, A to Z in
-    lower case.  The row gives its best window, the first of equals.  An item or
-    text of fewer words is one shingle; null and empty ones match nothing.
+    lower case.  A text shorter than the item is compared as a whole.  The row gives
+    the best window, the first of equals.  An item or text of fewer words is one shingle; null and empty ones match nothing.
     Repeated documents give repeated rows.  A benchmark too large for one index
     is searched in parts, each over all documents.
     """
@@ -149,7 +155,7 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, words: int = 5, per
                         at = index.seeds(own)
                         if len(at):
                             doc = batch.column(0)[first + i].as_py()
-                            rows += [(doc, index.ids[k], value, start, int(index.sizes[k]) + words - 1) for k, value, start in index.matches(own, at, percent)]
+                            rows += [(doc, index.ids[k], value, start, min(int(index.sizes[k]), len(own)) + words - 1) for k, value, start in index.matches(own, at, percent)]
                 if rows:
                     yield pa.RecordBatch.from_pylist([dict(zip(("doc_id", "item_id", "similarity", "first_word", "n_words"), r, strict=True)) for r in rows], schema=_SCHEMA)
 

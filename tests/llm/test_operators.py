@@ -161,6 +161,15 @@ def test_personal_data_spans():
     assert not find_spans("@" * 1000 + "1" * 100_000)
 
 
+def test_texts_shorter_than_a_benchmark_item_match_it(spark):
+    item = _words(1, 60).split()
+    texts = {1: item[:-1], 2: item[5:], 3: item[:30], 4: item}
+    docs = spark.createDataFrame([(i, " ".join(t)) for i, t in texts.items()], "doc_id long, text string")
+    items = spark.createDataFrame([(1, " ".join(item))], "item_id long, text string")
+    found = {r.doc_id: (r.similarity, r.first_word, r.n_words) for r in benchmark_matches(docs, items).collect()}
+    assert found == {1: (55 / 56, 0, 59), 2: (51 / 56, 0, 55), 4: (1.0, 0, 60)}
+
+
 @pytest.mark.parametrize("iban", ["GB82 WEST 1234 5698 7654 32", "GB82WEST12345698765432", "DE89 3704 0044 0532 0130 00", "NO93 8601 1117 947"])
 @pytest.mark.parametrize("text", ["{}", "{} BIC ABCDGB2L", "{} 2024", "REF AB12 {} EUR 5", "{0} {0}"])
 def test_bank_accounts_end_where_their_country_says(iban, text):
