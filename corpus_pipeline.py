@@ -17,6 +17,8 @@ from sluice.llm.queries import KEEP_FROM
 from sluice.llm.repeated_lines import drop_repeated_lines
 from sluice.llm.shared import stored
 
+ROW = "row_key"
+
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that the quality classifier rejects."""
@@ -30,16 +32,28 @@ def drop_shared_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
     return left.where("n_removed_lines = 0 or text rlike '\\\\S'").withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(*docs.columns)
 
 
+def _keyed(docs: DataFrame) -> DataFrame:
+    """Add a key of id and text, as ids can be missing or repeated."""
+    return docs.withColumn(ROW, F.xxhash64("doc_id", F.col("doc_id").isNull(), "text", F.col("text").isNull()))
+
+
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the lowest id of each near-duplicate class; those without an id all stay."""
-    classes = near_duplicate_classes(docs)
-    later = classes.where("doc_id > component_id").select("doc_id").distinct()
-    return docs.join(later, "doc_id", "left_anti").select(*docs.columns)
+    """Keep the document with the lowest id of each near-duplicate class, one without an id only if none has any.
+
+    Of rows with the same id and text one stays.
+    """
+    keyed = _keyed(docs)
+    classes = near_duplicate_classes(keyed, id_col=ROW).select(F.col("doc_id").alias(ROW), "component_id").distinct()
+    rank = F.struct(F.col("doc_id").isNull(), "doc_id", ROW)
+    first = keyed.select(ROW, "doc_id").join(classes, ROW).groupBy("component_id").agg(F.min(rank)[ROW].alias(ROW))
+    return keyed.join(first.select(ROW), ROW, "left_semi").dropDuplicates([ROW]).select(*docs.columns)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that hold a benchmark item."""
-    return without_matches(docs, benchmark_matches(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet")))
+    keyed = _keyed(docs)
+    matches = benchmark_matches(keyed, spark.read.parquet(f"{sf_dir}/benchmark.parquet"), id_col=ROW)
+    return without_matches(keyed, matches, id_col=ROW).select(*docs.columns)
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -1,5 +1,7 @@
 from __future__ import annotations
 
+from collections import Counter
+
 import corpus_pipeline
 from sluice.llm.shared import stored
 
@@ -14,3 +16,14 @@ def test_stages_keep_the_columns_and_drop_near_copies(spark, data_root):
     assert docs.count() == docs.select("doc_id").distinct().count()
     packed = corpus_pipeline.STAGES[-1][1](spark, docs, folder)
     assert packed.select("doc_id").distinct().count() == docs.count()
+
+
+def test_rows_without_an_id_or_with_a_repeated_one_are_judged_by_their_text(spark, data_root):
+    folder = f"{data_root}/sf0.001"
+    item = spark.read.parquet(f"{folder}/benchmark.parquet").first().text
+    a, b, c, d = (" ".join(f"{x}{i}" for i in range(80)) for x in "abcd")
+    docs = spark.createDataFrame([(1, a), (None, a), (2, a), (2, b), (3, c), (3, c), (None, d), (None, d), (4, None), (None, item), (5, item + " end"), (5, b + " b")], "doc_id long, text string")
+    left = stored(corpus_pipeline.keep_one_of_near_duplicates(spark, docs, folder), "left")
+    assert Counter(map(tuple, left.collect())) == Counter([(1, a), (2, b), (3, c), (None, d), (4, None), (5, item + " end")])
+    mixed = spark.createDataFrame([(None, item), (5, item), (5, b), (None, d)], "doc_id long, text string")
+    assert set(map(tuple, corpus_pipeline.drop_contaminated(spark, mixed, folder).collect())) == {(5, b), (None, d)}
