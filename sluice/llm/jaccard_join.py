@@ -74,7 +74,7 @@ def set_tokens(shingles: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarr
     return np.concatenate(tokens), np.concatenate(needs)
 
 
-_TOKEN_ROWS = "slot long, key long, need int, token long, hub long, size long"
+_TOKEN_ROWS = "slot long, key long, need int, token long, hub long, size long, has_id boolean"
 
 
 def _token_rows(docs: DataFrame, words: int, percent: int) -> DataFrame:
@@ -97,7 +97,7 @@ def _token_rows(docs: DataFrame, words: int, percent: int) -> DataFrame:
                 twins.append(first.setdefault(hashlib.blake2b(own, digest_size=16).digest(), key) if len(own) else None)
                 if twins[-1] == key:
                     found.append((key, *set_tokens(own, percent)))
-            markers = {"slot": mixed(keys.astype(np.uint64)).view(np.int64), "key": keys, "need": pa.nulls(len(keys), pa.int32()), "token": pa.nulls(len(keys), pa.int64()), "hub": pa.array(twins, pa.int64()), "size": pa.array(sizes, pa.int64())}
+            markers = {"slot": mixed(keys.astype(np.uint64)).view(np.int64), "key": keys, "need": pa.nulls(len(keys), pa.int32()), "token": pa.nulls(len(keys), pa.int64()), "hub": pa.array(twins, pa.int64()), "size": pa.array(sizes, pa.int64()), "has_id": batch.column(2)}
             yield pa.RecordBatch.from_pydict(markers)
             if not found:
                 continue
@@ -115,7 +115,7 @@ def _token_rows(docs: DataFrame, words: int, percent: int) -> DataFrame:
             slots = np.where(follows, mixed(tokens ^ mixed(owners.view(np.uint64))), tokens)
             yield pa.RecordBatch.from_pydict({
                 "slot": slots.view(np.int64), "key": owners, "need": needs, "token": pa.array(tokens.view(np.int64), mask=~follows),
-                "hub": pa.array(hubs, mask=lone), "size": pa.nulls(len(order), pa.int64()),
+                "hub": pa.array(hubs, mask=lone), "size": pa.nulls(len(order), pa.int64()), "has_id": pa.nulls(len(order), pa.bool_()),
             })
 
     return docs.mapInArrow(run, _TOKEN_ROWS)
@@ -235,12 +235,12 @@ def near_duplicate_classes(docs: DataFrame, words: int = 5, percent: int = 80, i
     document whose texts may all link; rows without an id link like others, and
     their component is null if it holds no id at all.
     """
-    slim = docs.select(row_key(id_col, text_col).alias("key"), F.col(text_col).alias("text"))
+    slim = docs.select(row_key(id_col, text_col).alias("key"), F.col(text_col).alias("text"), F.col(id_col).isNotNull().alias("has_id"))
     met = Window.partitionBy("slot")
     rows = stored(
         _token_rows(slim, words, percent).withColumn("first", F.min("key").over(met)).withColumn("met", F.count("*").over(met))
         .where("met > 1 or hub is not null or size is not null")
-        .select(F.coalesce("token", "slot").alias("token"), "key", "need", F.when(F.col("token").isNotNull() | F.col("size").isNotNull(), F.col("hub")).otherwise(F.col("first")).alias("hub"), "size"),
+        .select(F.coalesce("token", "slot").alias("token"), "key", "need", F.when(F.col("token").isNotNull() | F.col("size").isNotNull(), F.col("hub")).otherwise(F.col("first")).alias("hub"), "size", "has_id"),
         "set-tokens",
     )
     sizes = rows.where("size is not null")
@@ -256,9 +256,10 @@ def near_duplicate_classes(docs: DataFrame, words: int = 5, percent: int = 80, i
     groups = stored(_settled_groups(families, connected_components(near)), "groups")
     pairs = stored(_qualifying_pairs(shared, groups), "pairs")
     classes = connected_components(near.unionByName(_opened(_pair_members(pairs, groups), slim, words, percent)))
-    ids = F.when(F.col("node") >= -(1 << 62), F.col("node"))
-    least = classes.groupBy("component").agg(F.min(ids).alias("component_id"))
+    nameless = sizes.where("not has_id").select(F.col("key").alias("node"), F.lit(True).alias("nameless")).distinct()
+    ids = F.when(F.col("nameless").isNull(), F.col("node"))
+    least = classes.join(nameless, "node", "left").groupBy("component").agg(F.min(ids).alias("component_id"))
     named = classes.join(least, "component").select(F.col("node").alias("key"), "component_id", F.lit(True).alias("linked"))
-    own = F.when(F.col("key") >= -(1 << 62), F.col("key"))
+    own = F.when(F.col("has_id"), F.col("key"))
     return sizes.join(named, "key", "left").select(
         own.alias("doc_id"), F.col("size").alias("n_shingles"), F.when(F.col("linked"), F.col("component_id")).otherwise(own).alias("component_id"))

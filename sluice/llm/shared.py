@@ -31,9 +31,8 @@ def map_batches(df: DataFrame, work: Callable[[pa.RecordBatch], dict], schema: s
 
 
 def row_key(id_col: str, text_col: str):
-    """A long that names a document: its id, or for a null id a number below any usual id, made from the text."""
-    made = F.xxhash64(F.lit("no id"), F.col(text_col)).bitwiseAND(F.lit((1 << 61) - 1)) + F.lit(-(1 << 63))
-    return F.coalesce(F.col(id_col).cast("long"), made)
+    """A long that names a document: its id, whatever its value, or a hash of the text for a null id."""
+    return F.coalesce(F.col(id_col).cast("long"), F.xxhash64(F.lit("no id"), F.col(text_col)))
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:

@@ -75,6 +75,13 @@ def test_near_duplicates_equal_all_pairs(docs, texts, n, percent):
     assert Counter(map(tuple, got)) == Counter((i, len(s), component[i]) for i, s in rows)
 
 
+def test_near_duplicates_take_any_id(spark):
+    text, least = _words(7, 50), -(1 << 63)
+    rows = [(least, text), (5, text), (least + 9, "other " + _words(8, 50)), (None, _words(9, 50)), (None, text)]
+    got = near_duplicate_classes(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert Counter((r.doc_id, r.component_id) for r in got) == Counter([(least, least), (5, least), (least + 9, least + 9), (None, None), (None, least)])
+
+
 @pytest.mark.parametrize("keep_first", [True, False])
 def test_repeated_bytes_equal_brute_force(docs, texts, keep_first):
     window = 80

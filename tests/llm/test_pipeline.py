@@ -27,3 +27,9 @@ def test_rows_without_an_id_or_with_a_repeated_one_are_judged_by_their_text(spar
     assert Counter(map(tuple, left.collect())) == Counter([(1, a), (2, b), (3, c), (None, d), (4, None), (5, item + " end")])
     mixed = spark.createDataFrame([(None, item), (5, item), (5, b), (None, d)], "doc_id long, text string")
     assert set(map(tuple, corpus_pipeline.drop_contaminated(spark, mixed, folder).collect())) == {(5, b), (None, d)}
+
+
+def test_different_documents_all_stay(spark, data_root):
+    docs = spark.range(400).selectExpr("id doc_id", "array_join(transform(sequence(1, 40), i -> concat('w', id, 'x', i)), ' ') text")
+    left = corpus_pipeline.keep_one_of_near_duplicates(spark, docs, f"{data_root}/sf0.001")
+    assert sorted(r.doc_id for r in left.collect()) == list(range(400))
