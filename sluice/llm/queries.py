@@ -12,6 +12,7 @@ from sluice.llm.decontamination import benchmark_matches
 from sluice.llm.fertility import vocabulary_quality
 from sluice.llm.jaccard_join import near_duplicate_classes
 from sluice.llm.language_id import page_languages
+from sluice.llm.merkle import folded, leaf_digest, merkle_proofs, siblings
 from sluice.llm.packing import pack_documents
 from sluice.llm.personal_data import personal_data, span_digest
 from sluice.llm.quality import fit_quality, held_out, labelled_documents, score_quality
@@ -78,3 +79,16 @@ def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
 def documents_without_repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Documents without the three-line runs that an earlier place has."""
     return drop_repeated_lines(_table(spark, folder, "documents"), removed_col="n_removed_lines").select("doc_id", "n_removed_lines", "text")
+
+
+def document_proofs(spark: SparkSession, folder: str) -> DataFrame:
+    """Prove each document against the root of all, and show that half of them, stripped of their line ends, would be noticed."""
+    docs = _table(spark, folder, "documents")
+    leaf = leaf_digest("doc_id", "source", "lang", "n_chars", "text")
+    stripped = leaf_digest("doc_id", "source", "lang", "n_chars", F.translate("text", "\n", ""))
+    changed = F.when((F.crc32(F.col("doc_id").cast("string")) % 2 == 0) & F.contains("text", F.lit("\n")), stripped)
+    proven = merkle_proofs(docs.withColumn("changed", changed), leaf, "source", "doc_id", ["doc_id", "changed"])
+    return proven.select(
+        "row.doc_id", "leaf", "subroot", "root", F.sha2(siblings(F.col("proof")), 256).alias("proof_sha256"),
+        folded(F.coalesce("row.changed", "leaf"), F.col("proof")).alias("folded_root"),
+    ).withColumn("verified", F.col("folded_root") == F.col("root"))
