@@ -5,6 +5,8 @@ Each function takes the session and the folder of the tables.
 
 from __future__ import annotations
 
+from hashlib import sha256
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,6 +21,7 @@ from sluice.llm.quality import fit_quality, held_out, labelled_documents, score_
 from sluice.llm.repeated_bytes import drop_repeated_bytes
 from sluice.llm.repeated_lines import drop_repeated_lines
 from sluice.llm.secrets import find_secrets
+from sluice.llm.vector_codes import compress_vectors
 
 KEEP_FROM = 0.3
 
@@ -92,3 +95,12 @@ def document_proofs(spark: SparkSession, folder: str) -> DataFrame:
         "row.doc_id", "leaf", "subroot", "root", F.sha2(siblings(F.col("proof")), 256).alias("proof_sha256"),
         folded(F.coalesce("row.changed", "leaf"), F.col("proof")).alias("folded_root"),
     ).withColumn("verified", F.col("folded_root") == F.col("root"))
+
+
+def compressed_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Eight-byte code of each vector, with its error and that of all vectors with the same label."""
+    coded, codebooks = compress_vectors(_table(spark, folder, "embeddings"), "vec_id", "embedding", ["vec_id", "label"])
+    coded = coded.select("row.vec_id", F.array_join(F.transform("codes", lambda c: F.lpad(F.lower(F.hex(c)), 2, "0")), "").alias("code"), "error", F.col("row.label").alias("label"))
+    labels = coded.groupBy("label").agg(F.sum("error").alias("label_error")).withColumnRenamed("label", "same")
+    digest = sha256(",".join(map(str, codebooks.ravel().tolist())).encode()).hexdigest()
+    return coded.join(labels, F.col("label").eqNullSafe(F.col("same"))).select("vec_id", "code", "error", "label_error", F.lit(digest).alias("codebooks_sha256"))
