@@ -22,6 +22,7 @@ from sluice.llm.repeated_bytes import drop_repeated_bytes
 from sluice.llm.repeated_lines import drop_repeated_lines
 from sluice.llm.secrets import find_secrets
 from sluice.llm.vector_codes import compress_vectors
+from sluice.llm.vector_search import build_index, search
 
 KEEP_FROM = 0.3
 
@@ -104,3 +105,10 @@ def compressed_vectors(spark: SparkSession, folder: str) -> DataFrame:
     labels = coded.groupBy("label").agg(F.sum("error").alias("label_error")).withColumnRenamed("label", "same")
     digest = sha256(",".join(map(str, codebooks.ravel().tolist())).encode()).hexdigest()
     return coded.join(labels, F.col("label").eqNullSafe(F.col("same"))).select("vec_id", "code", "error", "label_error", F.lit(digest).alias("codebooks_sha256"))
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The five vectors nearest to each fiftieth one."""
+    vectors = _table(spark, folder, "embeddings")
+    found = search(build_index(vectors), vectors.where("vec_id % 50 = 0"))
+    return found.select("query_id", "rank", F.col("id").alias("vec_id"), "score")
