@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sluice.functions.dates import as_date
-from sluice.functions.schedules import parse_schedule, tick_at
+from sluice.functions.schedules import DAY_NAMES, parse_schedule, tick_at
 
 
 def _bounds(schedules: DataFrame, end_day: _dt.date | str) -> DataFrame:
@@ -128,3 +128,38 @@ def ledger_coverage(schedules: DataFrame, ledger: DataFrame, end_day: _dt.date |
         (F.coalesce("expected", F.lit(0)) - F.coalesce("present", F.lit(0))).cast("bigint").alias("missing"),
         F.coalesce("extra", F.lit(0)).cast("bigint").alias("extra"),
     )
+
+
+def job_rhythms(ledger: DataFrame, share: float = 0.5, least_days: int = 4) -> DataFrame:
+    """The weekdays on which each job regularly runs, found from its runs alone.
+
+    A weekday is regular if the job ran on it more than once, and on more than ``share`` of
+    the times it came round.  Skipped runs and runs out of turn are so tolerated; the first
+    and last tenth of a job's run days are left out, as a single early or late run would stretch
+    the time looked at.  ``confidence`` is the harmonic mean of two shares: the runs that
+    fall on regular weekdays, and the regular days that have a run.  Both columns are
+    null for a job without a regular weekday or with fewer than ``least_days`` run days.
+    """
+    # A job has one entry per calendar day at most.
+    jobs = ledger.groupBy("job_id").agg(F.sort_array(F.collect_set(F.unix_date("dt"))).alias("_all"))
+    ends = F.floor(F.size("_all") / 10).cast("int")
+    jobs = jobs.withColumn("_days", F.slice("_all", ends + 1, F.size("_all") - 2 * ends)).withColumn("_first", F.get("_days", F.lit(0))).withColumn("_last", F.element_at("_days", F.when(F.size("_days") > 0, -1)))
+
+    def counted(weekday):
+        """The times a weekday (Monday 1) came round, and those with a run; day 0 was a Thursday."""
+        offset = F.pmod(weekday - 4 - F.col("_first"), F.lit(7))
+        times = F.floor((F.col("_last") - F.col("_first") + 7 - offset) / 7)
+        return F.struct(weekday.alias("weekday"), times.alias("times"), F.size(F.filter("_days", lambda d: F.pmod(d + 4 - weekday, F.lit(7)) == 0)).alias("runs"))
+
+    week = F.transform(F.sequence(F.lit(1), F.lit(7)), counted)
+    regular = F.filter(week, lambda d: (d["runs"] > 1) & (d["runs"] > share * d["times"]))
+    found = jobs.withColumn("_regular", F.when(F.size("_all") >= least_days, regular))
+    has = F.size("_regular") > 0
+
+    def total(field: str):
+        return F.aggregate(F.col(f"_regular.{field}"), F.lit(0).cast("bigint"), lambda a, b: a + b)
+
+    names = F.array(*[F.lit(d.capitalize()) for d in DAY_NAMES])
+    return found.select(
+        "job_id", F.when(has, F.transform("_regular", lambda d: F.get(names, d["weekday"] - 1))).alias("weekdays"),
+        F.when(has, 2 * total("runs") / (F.size("_days") + total("times"))).alias("confidence"))

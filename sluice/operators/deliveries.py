@@ -73,3 +73,33 @@ def day_counts(lines: DataFrame) -> DataFrame:
         .groupBy("delivery_dt")
         .agg(F.count(F.lit(1)).alias("lines"), F.count_distinct("product_id").alias("products"))
     )
+
+
+def read_dates(lines: DataFrame, text_col: str = "delivery_dt") -> DataFrame:
+    """Read dates written as two numbers and a year, learning from each file whether the day or the month comes first.
+
+    ``date_order`` is ``day_first`` or ``month_first`` if some text of the file is a date
+    only that way round and none only the other; ``conflicting`` if both occur, and ``open``
+    if neither does.  In such files only texts that can mean one day are read; the
+    others become null, as does text that is no date.  Files never influence each other.  The
+    evidence is combined before the shuffle, so a very long file costs one row per task.
+    """
+    by_day, by_month = (F.to_date(F.try_to_timestamp(F.col(text_col), F.lit(f))) for f in ("dd/MM/yyyy", "MM/dd/yyyy"))
+    read = lines.withColumn("_day_first", by_day).withColumn("_month_first", by_month)
+    evidence = read.groupBy(KEY, LANDED).agg(
+        F.max(F.col("_day_first").isNotNull() & F.col("_month_first").isNull()).alias("_d"),
+        F.max(F.col("_month_first").isNotNull() & F.col("_day_first").isNull()).alias("_m"))
+    order = (F.when(F.col("_d") & F.col("_m"), "conflicting").when(F.col("_d"), "day_first")
+             .when(F.col("_m"), "month_first").otherwise("open"))
+    known = evidence.select(F.col(KEY).alias("_key"), F.col(LANDED).alias("_landed"), order.alias("date_order"))
+    either = F.coalesce("_day_first", "_month_first")
+    sure = F.when(either == F.coalesce("_month_first", "_day_first"), either)
+    day = F.when(F.col("date_order") == "day_first", F.col("_day_first")).when(F.col("date_order") == "month_first", F.col("_month_first")).otherwise(sure)
+    joined = read.join(known, F.col(KEY).eqNullSafe(F.col("_key")) & F.col(LANDED).eqNullSafe(F.col("_landed")))
+    return joined.select(*[day.alias(c) if c == text_col else F.col(c) for c in lines.columns], "date_order")
+
+
+def unsettled_files(lines: DataFrame) -> DataFrame:
+    """Files whose date order stayed open or conflicting, with the lines and the dates that could not be read."""
+    return lines.where(F.col("date_order").isin("open", "conflicting")).groupBy(KEY, LANDED, "date_order").agg(
+        F.count(F.lit(1)).alias("lines"), F.count_if(F.col("delivery_dt").isNull()).alias("unread_dates"))

@@ -188,6 +188,12 @@ def clean_members(raw: DataFrame, strict_ids: bool = False) -> DataFrame:
     return finish_members(stage_members(raw), strict_ids)
 
 
+def registrations(raw: DataFrame, *extra: str) -> DataFrame:
+    """Every clean row with an ID, the instant of its join date as ``joined_at``, and ``extra`` raw columns."""
+    staged = stage_members(raw, parse_instant(JOIN_DATE).alias("joined_at"), *[F.col(c) for c in extra])
+    return finish_members(staged, extra=("joined_at", *extra)).where(F.col(ID).isNotNull())
+
+
 def latest_registrations(raw: DataFrame) -> DataFrame:
     """One clean row per member ID, the latest registration, ready for a keyed load.
 

@@ -190,3 +190,53 @@ def member_totals(orders: DataFrame, members: DataFrame, key: str = "member_id",
     return ids.join(per_member, key, "left").select(
         key, F.coalesce("orders", F.lit(0)).cast("bigint").alias("orders"), "amount_total"
     )
+
+
+def order_facts_as_ordered(orders: DataFrame, registrations: DataFrame) -> DataFrame:
+    """Each order once, with the buyer's registration that was valid on the day of the order.
+
+    ``registrations`` has ``ID``, ``Age``, ``Email``, ``JoinDate`` and the instant ``joined_at``.
+    Of one day's registrations the latest counts, then the greatest email and age.
+    It is valid until the day of the member's next one, so an order meets one row at
+    most, and a member has at most one row per calendar day.  A buyer with very many
+    orders skews the order side only, which adaptive execution splits.
+    """
+    best = F.max(F.struct("joined_at", "Email", "Age"))
+    daily = registrations.where(F.col("ID").isNotNull()).groupBy(F.col("ID").cast("bigint").alias("_buyer"), F.col("JoinDate").alias("join_date")).agg(best.alias("_best"))
+    until = F.lead("join_date").over(Window.partitionBy("_buyer").orderBy("join_date"))
+    valid = daily.select("_buyer", F.lit(True).alias("_found"), F.col("_best.Email").alias("email"), F.col("_best.Age").alias("age"), "join_date", until.alias("_until"))
+    once = orders.select("order_id", "member_id", DATE_COL, "amount", "currency").distinct()
+    on = (F.col("member_id") == F.col("_buyer")) & (F.col(DATE_COL) >= F.col("join_date")) & (F.col("_until").isNull() | (F.col(DATE_COL) < F.col("_until")))
+    return once.join(valid, on, "left").select(
+        *once.columns, F.coalesce("_found", F.lit(False)).alias("registered"), "email", "age", "join_date")
+
+
+def _fingerprint(columns: list[str]):
+    """Hash of a row's values; the null flags keep a value from standing for its neighbour's."""
+    return F.xxhash64(*columns, *[F.col(c).isNull() for c in columns])
+
+
+def row_changes(older: DataFrame, newer: DataFrame, key: str = "order_id") -> DataFrame:
+    """What turns ``older`` into ``newer``: the key, ``change``, ``copies`` and the newer values.
+
+    A key is listed if its rows or their number differ.  ``change`` is inserted, changed or
+    deleted.  Taking every listed key out of the older table and adding each listed row
+    ``copies`` times gives the newer one, also where rows repeat or differ under one
+    key; a deleted key has one row with 0 copies and null values.
+
+    Both tables are compared by a hash of each row.  Only hashes are shuffled for all
+    rows, whole rows for the changed keys.
+    """
+    columns = newer.columns
+    values = [c for c in columns if c != key]
+    sides = [df.select(key, _fingerprint(columns).alias("_print"), F.lit(sign).alias("_sign")) for df, sign in ((older.select(columns), -1), (newer, 1))]
+    rows = sides[0].unionByName(sides[1]).groupBy(key, "_print").agg(
+        F.count_if(F.col("_sign") < 0).alias("_old"), F.count_if(F.col("_sign") > 0).alias("_new"))
+    keys = rows.groupBy(key).agg(F.sum("_old").alias("_old"), F.sum("_new").alias("_new"), F.max(F.col("_old") != F.col("_new")).alias("_differs")).where("_differs")
+    change = F.when(F.col("_old") == 0, "inserted").when(F.col("_new") == 0, "deleted").otherwise("changed")
+    keys = keys.select(F.col(key).alias("_key"), change.alias("change"))
+    same = F.col(key).eqNullSafe(F.col("_key"))
+    current = newer.join(keys.where("change <> 'deleted'"), same).groupBy("change", *columns).agg(F.count(F.lit(1)).alias("copies"))
+    gone = keys.where("change = 'deleted'").select(
+        F.col("_key").alias(key), "change", F.lit(0).cast("bigint").alias("copies"), *[F.lit(None).cast(newer.schema[c].dataType).alias(c) for c in values])
+    return current.select(key, "change", "copies", *values).unionByName(gone)

@@ -236,14 +236,16 @@ SELECT count(*) AS input_rows,
 FROM r"""
 CONFLICTING_IDS_SQL = (f"SELECT ID, count(*) AS n_rows FROM ({CLEAN_MEMBERS_SQL}) c "
                        f"GROUP BY ID HAVING ID IS NULL OR count(*) > 1")
+REGISTRATIONS_SQL = f"""
+SELECT {_CLEAN_ID} AS ID, CASE WHEN {_VALID} THEN CAST(Age AS INTEGER)
+       ELSE {_FILL_OVER.format(where=_VALID + ' AND ' + _KEPT)} END AS Age,
+       Email, {_instant_sql('JoinDate')} AS joined_at, Name
+FROM member_rows WHERE {_KEPT}"""
 LATEST_REGISTRATIONS_SQL = f"""
 SELECT ID, Age, Email, JoinDate FROM (
   SELECT ID, Age, Email, CAST(joined_at AS DATE) AS JoinDate,
          row_number() OVER (PARTITION BY ID ORDER BY joined_at DESC, Email DESC, Age DESC) AS place
-  FROM (SELECT {_CLEAN_ID} AS ID, CASE WHEN {_VALID} THEN CAST(Age AS INTEGER)
-               ELSE {_FILL_OVER.format(where=_VALID + ' AND ' + _KEPT)} END AS Age,
-               Email, {_instant_sql('JoinDate')} AS joined_at
-        FROM member_rows WHERE {_KEPT}))
+  FROM ({REGISTRATIONS_SQL}))
 WHERE ID IS NOT NULL AND place = 1"""
 UNCONVERTIBLE_IDS_SQL = (f"SELECT ID, Email, JoinDate FROM member_rows "
                          f"WHERE {_KEPT} AND ID IS NOT NULL AND {_CLEAN_ID} IS NULL")

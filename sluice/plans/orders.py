@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 
 from sluice.functions.dates import as_date, day_key
 from sluice.operators import orders as o
-from sluice.operators.members import latest_registrations
+from sluice.operators import summaries
+from sluice.operators.members import latest_registrations, registrations
 from sluice.session import apply_job_settings, new_work_dir
 from sluice.sinks.files import write_csv, write_parquet
 from sluice.sinks.storage import list_files
@@ -168,6 +169,29 @@ def build_order_facts(spark: SparkSession, tables_dir: str, dest: str | None = N
     return spark.read.parquet(dest)
 
 
+def order_facts_as_ordered(spark: SparkSession, tables_dir: str, dest: str | None = None) -> DataFrame:
+    """Write each order with the registration valid on its day, replacing ``dest``; return what was written."""
+    dest = dest or new_work_dir(spark, "order-facts")
+    members = registrations(read_table(spark, tables_dir, "member_rows"))
+    write_parquet(o.order_facts_as_ordered(_orders(spark, tables_dir), members), dest)
+    return spark.read.parquet(dest)
+
+
+def rolling_order_statistics(spark: SparkSession, tables_dir: str, store: str | None = None, days: int = 30) -> DataFrame:
+    """Add the load days that ``store`` lacks to it, and report the last ``days`` days for every day from what it holds."""
+    store = store or new_work_dir(spark, "order-summaries")
+    summaries.add_load_days(_orders(spark, tables_dir), store)
+    return summaries.rolling_statistics(spark.read.parquet(store), days)
+
+
+def export_snapshot_changes(spark: SparkSession, store: str, older, newer, dest: str) -> DataFrame:
+    """Write what changed between two days of a snapshot store as a dataset of its own; return what was written."""
+    snapshots = spark.read.parquet(store)
+    days = [snapshots.where(F.col(o.SNAPSHOT_COL) == F.lit(as_date(day))).drop(o.SNAPSHOT_COL) for day in (older, newer)]
+    write_parquet(o.row_changes(*days), dest)
+    return spark.read.parquet(dest)
+
+
 # --------------------------------------------------------------------------
 # Reference SQL (DuckDB dialect) stating each job's result; tests compare them.
 def _days_sql(first: _dt.date, last: _dt.date) -> str:
@@ -216,6 +240,16 @@ FROM (SELECT DISTINCT ON (order_id) * FROM shop_orders) s
 LEFT JOIN ({latest_registrations_sql}) m ON m.ID = s.member_id"""
 
 
+def order_facts_as_ordered_sql(registrations_sql: str) -> str:
+    """Each order once with the registration of its day, given SQL for all registrations."""
+    return f"""
+SELECT s.order_id, s.member_id, s.date, s.amount, s.currency, m.ID IS NOT NULL AS registered,
+       m.Email AS email, m.Age AS age, CAST(m.joined_at AS DATE) AS join_date
+FROM (SELECT DISTINCT ON (order_id) * FROM shop_orders) s
+LEFT JOIN ({registrations_sql}) m ON m.ID = s.member_id AND CAST(m.joined_at AS DATE) <= s.date
+QUALIFY row_number() OVER (PARTITION BY s.order_id ORDER BY m.joined_at DESC NULLS LAST, m.Email DESC, m.Age DESC) = 1"""
+
+
 def member_order_totals_sql(clean_members_sql: str) -> str:
     """Orders and amount per clean member ID, given SQL for the clean members."""
     return f"""

@@ -49,6 +49,11 @@ def coverage(spark: SparkSession, tables_dir: str, end_day=END_DAY) -> DataFrame
     )
 
 
+def rhythms(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Weekdays on which each job really runs, to propose a schedule where its own is unusable."""
+    return calendar.job_rhythms(read_table(spark, tables_dir, LEDGER))
+
+
 # --------------------------------------------------------------------------
 # Reference SQL (DuckDB dialect) stating each job's result; tests compare them.
 _DAY_RE = "(?i:mon|tue|wed|thu|fri|sat|sun)"

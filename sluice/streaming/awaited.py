@@ -23,7 +23,7 @@ def await_files(requests: DataFrame, arrivals: DataFrame, wait_seconds: int = 30
     ``requests`` has bucket, object_key and awaited_from; ``arrivals`` bucket, object_key and
     modified_at, each object once.  A request is met by an object with exactly its bucket
     and key that arrives up to ``wait_seconds`` after ``awaited_from``, or was there before.
-    Equal requests are one.  Rows that come more than ``late_seconds`` behind the
+    Equal requests are one.  Arrivals without a bucket or key are left out, for the streams' time too.  Rows that come more than ``late_seconds`` behind the
     newest of their stream may be ignored.
     """
     late = f"{late_seconds} seconds"
