@@ -15,7 +15,7 @@ from sluice.llm.packing import pack_documents
 from sluice.llm.quality import fit_quality, labelled_documents, score_quality
 from sluice.llm.queries import KEEP_FROM
 from sluice.llm.repeated_lines import drop_repeated_lines
-from sluice.llm.shared import stored
+from sluice.sinks.work import stored
 
 ROW = "row_key"
 
