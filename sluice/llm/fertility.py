@@ -8,8 +8,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sluice.llm.hashing import shingle_hashes, word_blocks
-from sluice.llm.shared import map_batches, stored, tokenizer_file
+from sluice.llm.shared import map_batches, tokenizer_file
 from sluice.llm.vocabularies import byte_encoder, known_characters
+from sluice.sinks.work import stored
 
 MEASURES = ("chars_per_token", "fallback_share", "token_entropy")
 #: What is held against a band, and its limits: so far below the lower or above the upper quartile.

@@ -29,9 +29,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from sluice.llm.components import connected_components
 from sluice.llm.hashing import mixed, text_shingles
-from sluice.llm.shared import row_key, stored
+from sluice.llm.shared import row_key
+from sluice.operators.components import connected_components
+from sluice.sinks.work import discard, stored
 
 SMALL_SET = 64
 GROUP_SIZE = 1024
@@ -159,17 +160,27 @@ def _qualifying_pairs(shared: DataFrame, groups: DataFrame) -> DataFrame:
 
 
 def _pair_members(pairs: DataFrame, groups: DataFrame) -> DataFrame:
-    """Documents to compare for each pair of groups: a pair of large groups gives a pair for any two of their blocks."""
-    blocks = _in_blocks(groups, "group").select("key", "group", "block", "blocks")
-    counts = blocks.groupBy("group").agg(F.max("blocks").alias("n"))
-    sized = pairs.join(counts, "group").join(counts.select(F.col("group").alias("other"), F.col("n").alias("m")), "other")
-    sides = sized.select("group", "other", F.explode(F.array(
-        F.struct(F.col("group").alias("side"), F.lit(True).alias("left"), F.col("m").alias("across")),
-        F.struct(F.col("other").alias("side"), F.lit(False).alias("left"), F.col("n").alias("across")))).alias("s")).select("group", "other", "s.*")
-    met = sides.where("left or group <> other").join(blocks.withColumnRenamed("group", "side"), "side")
-    met = met.withColumn("facing", F.explode(F.sequence(F.lit(0).cast("long"), F.when(F.col("group") == F.col("other"), 0).otherwise(F.col("across") - 1).cast("long"))))
-    first, second = F.when(F.col("left"), F.col("block")).otherwise(F.col("facing")), F.when(F.col("left"), F.col("facing")).otherwise(F.col("block"))
-    return met.select(F.xxhash64("group", "other", F.when(F.col("group") != F.col("other"), F.struct(first, second))).alias("pair"), "key")
+    """Documents to compare: columns pair and key.
+
+    The smaller group of a pair visits the larger one.  All documents that visit a
+    group are dealt to blocks, as are its own, and each block meets each of the other
+    side.  So a large group is opened once for many small ones.
+    """
+    sizes = groups.groupBy("group").agg(F.count("*").alias("n"))
+    sized = pairs.where("group <> other").join(sizes, "group").join(sizes.select(F.col("group").alias("other"), F.col("n").alias("m")), "other")
+    larger = F.struct("n", "group") > F.struct(F.col("m").alias("n"), F.col("other").alias("group"))
+    visits = sized.select(F.when(larger, F.col("group")).otherwise(F.col("other")).alias("host"), F.when(larger, F.col("other")).otherwise(F.col("group")).alias("group"), F.greatest("n", "m").alias("hosts"))
+    guests = visits.join(groups, "group").select("host", "hosts", "key")
+    hosts = guests.groupBy("host").agg(F.ceil(F.count("*") / GROUP_SIZE).alias("guest_blocks"), F.ceil(F.max("hosts") / GROUP_SIZE).alias("host_blocks"))
+
+    def dealt(rows: DataFrame, own: str, other: str) -> DataFrame:
+        """Each row with its own block of ``own`` and every block of ``other``."""
+        sides = {own: F.pmod(F.xxhash64("key"), own), other: F.explode(F.sequence(F.lit(0).cast("long"), F.col(other) - 1))}
+        return rows.select("host", "key", *[c.alias(f"{n}_at") for n, c in sides.items()]).select(F.xxhash64("host", "host_blocks_at", "guest_blocks_at").alias("pair"), "key")
+
+    at_home = hosts.join(groups, F.col("host") == F.col("group"))
+    alone = pairs.where("group = other").join(groups, "group").select(F.xxhash64(F.lit("alone"), "group").alias("pair"), "key")
+    return dealt(guests.join(hosts, "host"), "guest_blocks", "host_blocks").unionByName(dealt(at_home, "host_blocks", "guest_blocks")).unionByName(alone)
 
 
 def linked_members(sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
@@ -243,10 +254,11 @@ def near_duplicate_classes(docs: DataFrame, words: int = 5, percent: int = 80, i
         .select(F.coalesce("token", "slot").alias("token"), "key", "need", F.when(F.col("token").isNotNull() | F.col("size").isNotNull(), F.col("hub")).otherwise(F.col("first")).alias("hub"), "size", "has_id"),
         "set-tokens",
     )
-    sizes = rows.where("size is not null")
+    sizes = stored(rows.where("size is not null").select("key", "hub", "size", "has_id"), "set-sizes")
     # A document that shares fewer tokens with all others together than with a similar one has none.
     enough = F.count("*").over(Window.partitionBy("key", "need")) >= F.col("need")
     shared = stored(rows.where("size is null").withColumn("enough", enough).where("enough").select("token", "key", "need", "hub"), "shared-tokens")
+    discard(rows)
     families = stored(_in_blocks(_families(shared), "hub"), "families")
     # The hub joins every block of its family, so links between blocks lead over it.
     block = F.xxhash64("hub", "block").alias("pair")
@@ -255,7 +267,9 @@ def near_duplicate_classes(docs: DataFrame, words: int = 5, percent: int = 80, i
     near = stored(_opened(home, slim, words, percent).unionByName(copies), "near-links")
     groups = stored(_settled_groups(families, connected_components(near)), "groups")
     pairs = stored(_qualifying_pairs(shared, groups), "pairs")
+    discard(shared, families)
     classes = connected_components(near.unionByName(_opened(_pair_members(pairs, groups), slim, words, percent)))
+    discard(near, groups, pairs)
     nameless = sizes.where("not has_id").select(F.col("key").alias("node"), F.lit(True).alias("nameless")).distinct()
     ids = F.when(F.col("nameless").isNull(), F.col("node"))
     least = classes.join(nameless, "node", "left").groupBy("component").agg(F.min(ids).alias("component_id"))

@@ -9,15 +9,6 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sluice.session import new_work_dir
-
-
-def stored(df: DataFrame, label: str) -> DataFrame:
-    """Write ``df`` once to the shared work folder and read it back, which cuts its lineage."""
-    path = new_work_dir(df.sparkSession, label)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
 
 def map_batches(df: DataFrame, work: Callable[[pa.RecordBatch], dict], schema: str) -> DataFrame:
     """Apply ``work`` to each Arrow batch; it returns the columns of ``schema`` by name."""

@@ -62,8 +62,9 @@ def _shingles(text: str | None, n: int) -> frozenset:
     return frozenset(tuple(words[i:i + n]) for i in range(max(1, len(words) - n + 1))) if words else frozenset()
 
 
-@pytest.mark.parametrize(("n", "percent"), [(4, 85), (5, 80)])
-def test_near_duplicates_equal_all_pairs(docs, texts, n, percent):
+@pytest.mark.parametrize(("n", "percent", "group_size"), [(4, 85, 1024), (5, 80, 2)])
+def test_near_duplicates_equal_all_pairs(monkeypatch, docs, texts, n, percent, group_size):
+    monkeypatch.setattr("sluice.llm.jaccard_join.GROUP_SIZE", group_size)
     rows = [(i, _shingles(t, n)) for i, t in texts if i is not None]
     component = {i: i for i, _ in rows}
     for _ in rows:
@@ -75,6 +76,25 @@ def test_near_duplicates_equal_all_pairs(docs, texts, n, percent):
     assert Counter(map(tuple, got)) == Counter((i, len(s), component[i]) for i, s in rows)
 
 
+def test_near_duplicates_in_large_families(monkeypatch, spark):
+    monkeypatch.setattr("sluice.llm.jaccard_join.GROUP_SIZE", 4)
+    dice, base = random.Random(11), _words(12, 70).split()
+    rows = []
+    for i in range(60):
+        words = list(base)
+        for _ in range(dice.choice([0, 1, 2, 3, 4])):
+            words[dice.randrange(70)] = f"new{dice.randrange(9)}"
+        rows.append((i, " ".join(words)))
+    sets, component = [_shingles(t, 5) for _, t in rows], list(range(60))
+    links = [(i, j) for i in range(60) for j in range(i) if 100 * len(sets[i] & sets[j]) >= 80 * len(sets[i] | sets[j])]
+    for _ in rows:
+        for i, j in links:
+            component[i] = component[j] = min(component[i], component[j])
+    got = near_duplicate_classes(spark.createDataFrame(rows, "doc_id long, text string").repartition(12))
+    assert sorted((r.doc_id, r.component_id) for r in got.collect()) == list(enumerate(component))
+    assert 2 < len(set(component)) < 58
+
+
 def test_near_duplicates_take_any_id(spark):
     text, least = _words(7, 50), -(1 << 63)
     rows = [(least, text), (5, text), (least + 9, "other " + _words(8, 50)), (None, _words(9, 50)), (None, text)]
