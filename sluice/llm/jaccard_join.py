@@ -214,7 +214,8 @@ def linked_members(sets: list[np.ndarray], percent: int) -> list[tuple[int, int]
 
 def _opened(members: DataFrame, docs: DataFrame, words: int, percent: int) -> DataFrame:
     """Links found by comparing the documents of each ``pair`` of groups."""
-    texts = members.join(docs, "key").select("pair", "key", "text").repartition("pair").sortWithinPartitions("pair")
+    # Members grow with the documents, so they are never broadcast and the plan is the same at every size.
+    texts = members.hint("merge").join(docs, "key").select("pair", "key", "text").repartition("pair").sortWithinPartitions("pair")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pair, keys, sets = None, [], []
