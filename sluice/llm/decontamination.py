@@ -26,6 +26,7 @@ from sluice.llm.hashing import mixed, shingle_hashes, text_shingles, word_blocks
 BLOCKS = 8
 RADIUS = 23
 INDEX_CHARACTERS = 4 << 20
+WINDOWS_AT_ONCE = 1 << 16
 _MATCHES = "doc_id long, item_id long, similarity double, first_word long, n_words long"
 _VALUES = np.arange(256, dtype=np.uint8)
 #: For each block value, the values that differ in at most RADIUS // BLOCKS bits.
@@ -86,6 +87,17 @@ class BenchmarkIndex:
             if np.bitwise_count(prints[i] ^ self.prints[items[k]]) <= RADIUS:
                 yield int(i), int(items[k])
 
+    def _compare(self, shingles: np.ndarray, starts: np.ndarray, size: int, span: int, percent: int, best: dict[int, tuple[float, int]]) -> None:
+        """Note in ``best`` the windows from ``starts`` that are more similar to an item than any before."""
+        if not len(starts):
+            return
+        prints = window_fingerprints(shingles[starts[0]:starts[-1] + span], starts - starts[0], span)
+        for i, item in self.near_items(prints, size):
+            start = int(starts[i])
+            value = weighted_similarity(shingles[start:start + span], self.shingles[item])
+            if 100 * value >= percent and value > best.get(item, (0.0, 0))[0]:
+                best[item] = (value, start)
+
     def matches(self, shingles: np.ndarray, seeds: np.ndarray, percent: int) -> list[tuple[int, float, int]]:
         """Best window of each item that some window matches: item, similarity, first word.
 
@@ -100,16 +112,13 @@ class BenchmarkIndex:
             if 100 * span < percent * size:
                 continue  # too short for that similarity
             at = seeds[[size in s for s in sizes]]
-            starts = np.unique((at[:, None] - np.arange(span)[None, :]).ravel())
-            starts = starts[(starts >= 0) & (starts + span <= len(shingles))]
-            if not len(starts):
-                continue
-            prints = window_fingerprints(shingles[starts[0]:starts[-1] + span], starts - starts[0], span)
-            for i, item in self.near_items(prints, size):
-                start = int(starts[i])
-                value = weighted_similarity(shingles[start:start + span], self.shingles[item])
-                if 100 * value >= percent and value > best.get(item, (0.0, 0))[0]:
-                    best[item] = (value, start)
+            # Windows around some seeds at a time, which bounds the memory for texts of any length.
+            step = max(1, WINDOWS_AT_ONCE // span)
+            for seed in range(0, len(at), step):
+                starts = np.unique((at[seed:seed + step, None] - np.arange(span)[None, :]).ravel())
+                starts = starts[(starts >= 0) & (starts + span <= len(shingles))]
+                for near in np.split(starts, np.flatnonzero(np.diff(starts) > span) + 1):
+                    self._compare(shingles, near, size, span, percent, best)
         return [(item, value, start) for item, (value, start) in best.items()]
 
 

@@ -31,10 +31,33 @@ SMOOTHING = 5.0
 #: Share of pages that may be in any language, whatever all others of their group are in.
 UNLIKE = 0.02
 
-_HIDDEN = re.compile(r"<(script|style)\b.*?</\1\s*>|<!--.*?-->|<[^<>]*>", re.S | re.I)
+_MARKUP = re.compile(r"<(?:(script|style)\b|(!--)|[^<>]*>)", re.I)
+_TAG = re.compile("<[^<>]*>")
+_ENDS = {"script": re.compile(r"</script\s*>", re.I), "style": re.compile(r"</style\s*>", re.I), "!--": re.compile("-->")}
 _DECLARED = re.compile(r"""<html\b[^<>]*?\blang\s*=\s*["']?([A-Za-z]{2,3})""", re.I)
 
 
+def visible_text(page: str) -> str:
+    """A page without tags, comments, scripts and styles, each of which leaves a blank.
+
+    An element that is never closed hides nothing but its tag.  Once no end of a kind
+    is left, none is looked for again, so the time is in proportion to the page.
+    """
+    kept, at, found = [], 0, _MARKUP.search(page)
+    ended = set()
+    while found:
+        kind = (found[1] or found[2] or "").lower()
+        end = _ENDS[kind].search(page, found.end()) if kind and kind not in ended else None
+        if kind and not end:
+            ended.add(kind)
+            end = _TAG.match(page, found.start())
+        kept.append(page[at:found.start()])
+        kept.append(" " if end or not kind else page[found.start()])
+        at = end.end() if end else found.end() if not kind else found.start() + 1
+        found = _MARKUP.search(page, at)
+    return "".join([*kept, page[at:]])
+
+
 def _buckets(text: np.ndarray) -> np.ndarray:
     """Trigram numbers of a text; ASCII letters in lower case."""
     low = np.where((text >= 65) & (text <= 90), text + 32, text).astype(np.uint32)
@@ -75,7 +98,7 @@ def _page_evidence(pages: DataFrame, languages: list[str], model: np.ndarray) ->
             for url, page in zip(batch.column(1).to_pylist(), batch.column(2), strict=True):
                 page = page.as_py() or ""
                 declared = _DECLARED.search(page)
-                text = html.unescape(_HIDDEN.sub(" ", page)).encode("utf-8", "replace")
+                text = html.unescape(visible_text(page)).encode("utf-8", "replace")
                 logs = model @ _trigram_counts(np.frombuffer(text, np.uint8)) * TRIGRAM_WEIGHT
                 host = _host(url)
                 rows.append((host, host.rpartition(".")[2], declared[1].lower() if declared else "", (logs - logs.max()).tolist()))

@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
 from collections.abc import Iterator
 from functools import cache
+from itertools import accumulate
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -124,7 +126,8 @@ def find_spans(text: str, least_score: float = 0.6) -> list[Span]:
         add("email", start, end, 0.7, True)
     if _DIGIT.search(text):
         for m in _IP.finditer(text):
-            if all(len(part.lstrip("0")) <= 3 and int(part) <= 255 for part in m[0].split(".")):
+            parts = [part.lstrip("0") for part in m[0].split(".")]
+            if all(len(part) <= 3 and int(part or 0) <= 255 for part in parts):
                 add("ip", *m.span(), 0.6, True)
         for m in _CARD.finditer(text):
             digits = _digits(m[0])
@@ -135,10 +138,11 @@ def find_spans(text: str, least_score: float = 0.6) -> list[Span]:
                 add("phone", *m.span(), 0.7, True)
         for start, end in _ibans(text):
             add("iban", start, end, 0.9, False)
-        taken = [(s.start, s.end) for s in found]
+        taken = sorted((s.start, s.end) for s in found)
+        starts, ends = [a for a, _ in taken], [0, *accumulate((b for _, b in taken), max)]
         for kind, pattern in (("phone", _LOCAL_PHONE), ("national_id", _NATIONAL_ID)):
             for m in pattern.finditer(text):
-                if all(m.end() <= a or b <= m.start() for a, b in taken):
+                if ends[bisect_left(starts, m.end())] <= m.start():  # no span that starts before its end reaches into it
                     add(kind, *m.span(), 0.4, False)
     return sorted(found, key=lambda s: (s.start, KINDS.index(s.kind), s.end))
 

@@ -30,32 +30,32 @@ def _windows(lines: Column, width: int) -> Column:
 def drop_repeated_lines(docs: DataFrame, width: int = 3, id_col: str = "doc_id", text_col: str = "text", removed_col: str | None = None) -> DataFrame:
     """Remove every run of ``width`` lines that an earlier place already has.
 
-    The earliest place is that of the lowest id (null before all), then the
-    lowest line; it keeps its lines.  Overlapping windows merge, so a long
-    repeated passage goes as a whole.  Lines are parted by a line feed and
-    compared exactly; windows without any word do not count, and texts with
-    fewer lines than a window stay as they are, null texts too.  Rows equal in
+    The earliest place is that of the lowest id (null before all), then the lowest
+    line.  It keeps its lines, also from a copy that overlaps it.  Overlapping windows
+    merge, so a long repeated passage goes as a whole.  Lines are parted by a line feed and
+    compared exactly; windows without any word do not count, and texts with fewer lines than
+    a window stay as they are, null, empty and very long texts too.  Rows equal in
     id and text are one document and get the same result.  All other columns
-    pass through; ``removed_col`` adds the number of removed lines.
+    pass through, whatever their names; ``removed_col`` adds the number of removed lines.
     """
     lines = F.split(text_col, "\n", -1)
-    row = F.xxhash64(id_col, text_col)
-    places = docs.select(F.col(id_col).alias("id"), row.alias("row"), F.explode(_windows(lines, width)).alias("w")).select("id", "row", "w.at", "w.h1", "w.h2")
+    rows = docs.select(F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("doc"), F.col(id_col).alias("id"), F.xxhash64(id_col, text_col).alias("row"), F.col(text_col).alias("text"))
+    places = docs.select(F.col(id_col).alias("id"), F.xxhash64(id_col, text_col).alias("row"), F.explode(_windows(lines, width)).alias("w")).select("id", "row", "w.at", "w.h1", "w.h2")
     first = places.groupBy("h1", "h2").agg(F.min(F.struct("id", "row", "at")).alias("first"), F.count("*").alias("n")).where("n > 1").drop("n")
+    same_text = (F.col("row") == F.col("first.row")) & F.col("id").eqNullSafe(F.col("first.id"))
+    begin = F.when(same_text, F.greatest("at", F.col("first.at") + width)).otherwise(F.col("at"))
     later = (
         places.join(first, ["h1", "h2"]).where(~F.struct("id", "row", "at").eqNullSafe(F.col("first")))
-        .groupBy("id", "row").agg(F.collect_set("at").alias("starts"))
+        .groupBy(F.col("id").alias("of"), F.col("row").alias("of_row")).agg(F.collect_set(F.struct(begin.alias("begin"), (F.col("at") + width - 1).alias("last"))).alias("repeats"))
     )
 
     def without(lines: Column) -> Column:
-        covered = F.flatten(F.transform(F.col("_repeats.starts"), lambda at: F.sequence(at, at + width - 1)))
+        covered = F.flatten(F.transform("repeats", lambda r: F.sequence(r["begin"], r["last"])))
         left = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), covered)
         return F.struct(F.array_join(F.transform(left, lambda i: lines[i]), "\n").alias("text"), (F.size(lines) - F.size(left)).alias("removed"))
 
-    joined = docs.withColumn("_row", row).join(
-        later.select(F.struct("id", "row", "starts").alias("_repeats")),
-        F.col(id_col).eqNullSafe(F.col("_repeats.id")) & (F.col("_row") == F.col("_repeats.row")), "left",
-    ).withColumn("_left", F.when(F.col("_repeats").isNotNull(), _with_value(lines, without)))
-    text = F.coalesce("_left.text", text_col)
-    removed = [F.coalesce("_left.removed", F.lit(0)).cast("long").alias(removed_col)] if removed_col else []
-    return joined.select(*(text.alias(c) if c == text_col else F.col(f"`{c}`") for c in docs.columns), *removed)
+    joined = rows.join(later, F.col("id").eqNullSafe(F.col("of")) & (F.col("row") == F.col("of_row")), "left")
+    joined = joined.select("doc", "text", F.when(F.col("repeats").isNotNull(), _with_value(F.split("text", "\n", -1), without)).alias("left"))
+    text = F.coalesce("left.text", "text")
+    removed = [F.coalesce("left.removed", F.lit(0)).cast("long").alias(removed_col)] if removed_col else []
+    return joined.select(*(text.alias(c) if c == text_col else F.col("doc")[c].alias(c) for c in docs.columns), *removed)
