@@ -33,3 +33,14 @@ def test_different_documents_all_stay(spark, data_root):
     docs = spark.range(400).selectExpr("id doc_id", "array_join(transform(sequence(1, 40), i -> concat('w', id, 'x', i)), ' ') text")
     left = corpus_pipeline.keep_one_of_near_duplicates(spark, docs, f"{data_root}/sf0.001")
     assert sorted(r.doc_id for r in left.collect()) == list(range(400))
+
+
+def test_stages_keep_columns_of_any_name_and_take_empty_tables(spark, data_root):
+    folder = f"{data_root}/sf0.001"
+    docs = spark.read.parquet(f"{folder}/documents.parquet").drop("n_chars").selectExpr("*", "doc_id row_key", "'s' score", "2L removed", "'q' quality_score", "3 class", "4 component_id")
+    for name, stage in corpus_pipeline.STAGES[:-1]:
+        assert stage(spark, docs.limit(0), folder).count() == 0
+        docs = stored(stage(spark, docs, folder), name)
+        odd = docs.selectExpr("row_key = doc_id and score = 's' and removed = 2 and quality_score = 'q' and class = 3 and component_id = 4 same").groupBy("same").count().collect()
+        assert [r.same for r in odd] == [True]
+    assert corpus_pipeline.pack(spark, docs.limit(0), folder).count() == 0
