@@ -39,7 +39,7 @@ def drop_repeated_lines(docs: DataFrame, width: int = 3, id_col: str = "doc_id",
     pass through, whatever their names; ``removed_col`` adds the number of removed lines.
     """
     lines = F.split(text_col, "\n", -1)
-    rows = docs.select(F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("doc"), F.col(id_col).alias("id"), F.xxhash64(id_col, text_col).alias("row"), F.col(text_col).alias("text"))
+    rows = docs.select(F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("doc"), F.col(id_col).alias("id"), F.xxhash64(id_col, text_col).alias("row"))
     places = docs.select(F.col(id_col).alias("id"), F.xxhash64(id_col, text_col).alias("row"), F.explode(_windows(lines, width)).alias("w")).select("id", "row", "w.at", "w.h1", "w.h2")
     first = places.groupBy("h1", "h2").agg(F.min(F.struct("id", "row", "at")).alias("first"), F.count("*").alias("n")).where("n > 1").drop("n")
     same_text = (F.col("row") == F.col("first.row")) & F.col("id").eqNullSafe(F.col("first.id"))
@@ -55,7 +55,7 @@ def drop_repeated_lines(docs: DataFrame, width: int = 3, id_col: str = "doc_id",
         return F.struct(F.array_join(F.transform(left, lambda i: lines[i]), "\n").alias("text"), (F.size(lines) - F.size(left)).alias("removed"))
 
     joined = rows.join(later, F.col("id").eqNullSafe(F.col("of")) & (F.col("row") == F.col("of_row")), "left")
-    joined = joined.select("doc", "text", F.when(F.col("repeats").isNotNull(), _with_value(F.split("text", "\n", -1), without)).alias("left"))
+    joined = joined.select("doc", F.col("doc")[text_col].alias("text"), F.col("repeats")).select("doc", "text", F.when(F.col("repeats").isNotNull(), _with_value(F.split("text", "\n", -1), without)).alias("left"))
     text = F.coalesce("left.text", "text")
     removed = [F.coalesce("left.removed", F.lit(0)).cast("long").alias(removed_col)] if removed_col else []
     return joined.select(*(text.alias(c) if c == text_col else F.col("doc")[c].alias(c) for c in docs.columns), *removed)
