@@ -24,8 +24,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sluice.operators.keyed import LEDGER_COLUMNS, LEDGER_KEY, insert_batches, insert_rows, split_batch
-from sluice.session import apply_job_settings, dynamic_partition_overwrite, new_work_dir, shared_root
-from sluice.sinks.storage import exists, list_files, touch
+from sluice.session import apply_job_settings, dynamic_partition_overwrite, new_work_dir
+from sluice.sinks.storage import exists, list_files, remove_own, touch
 
 MARKER_PREFIX = "applied-batch-"
 LEDGER_DDL = "dt date, job_id string, run_id string, state string, updated_at timestamp"
@@ -94,6 +94,11 @@ def replace_days(spark: SparkSession, table: str, rows: DataFrame, touched_days:
     drop_days(spark, table, emptied, day_col)
 
 
+def _days_of(rows: DataFrame, day_col: str) -> list:
+    """The calendar days of the rows, bounded by the calendar, not by the data."""
+    return [r[0] for r in rows.select(day_col).where(F.col(day_col).isNotNull()).distinct().collect()]
+
+
 def merge_rows(spark: SparkSession, table: str, rows: DataFrame, on: list[str] = LEDGER_KEY,
                columns: list[str] = LEDGER_COLUMNS, day_col: str = "dt", days: list | None = None) -> None:
     """Replace or add rows whose keys are known to be valid, rewriting only their days.
@@ -104,7 +109,7 @@ def merge_rows(spark: SparkSession, table: str, rows: DataFrame, on: list[str] =
     """
     rows = rows.select(*columns)
     if days is None:
-        days = [r[0] for r in rows.select(day_col).distinct().collect()]
+        days = _days_of(rows, day_col)
     if not days:
         return
     current = spark.table(table).where(F.col(day_col).isin(days)).select(*columns)
@@ -116,11 +121,12 @@ def insert(spark: SparkSession, table: str, batch: DataFrame, on: list[str] = LE
            columns: list[str] = LEDGER_COLUMNS, day_col: str = "dt") -> DataFrame:
     """Append the batch rows whose key is free; no stored row is rewritten.
 
+    The key holds the day, so only the batch's days of the table are read.
     Returns the refused rows with ``reason`` (``null_key``, ``repeated_key`` or
     ``key_exists``), written to the work folder before the table changes.
     """
     apply_job_settings(spark)
-    current = spark.table(table)
+    current = spark.table(table).where(F.col(day_col).isin(_days_of(batch, day_col)))
     _, refused = insert_rows(current, batch, on, columns)
     report = new_work_dir(spark, "refused-rows")
     refused.write.parquet(report)
@@ -138,7 +144,7 @@ def insert_all(spark: SparkSession, table: str, batches: DataFrame, on: list[str
     the table changes.  Running it again adds nothing.
     """
     apply_job_settings(spark)
-    current = spark.table(table)
+    current = spark.table(table).where(F.col(day_col).isin(_days_of(batches, day_col)))
     added, refused = insert_batches(current, batches, on, order)
     report = new_work_dir(spark, "refused-rows")
     refused.write.parquet(report)
@@ -167,7 +173,7 @@ def delete_keys(spark: SparkSession, table: str, keys: DataFrame, on: list[str]
     (collected as a list of calendar days and applied when the plan is made).
     """
     keys = keys.select(*on).distinct()
-    days = [r[0] for r in keys.select(day_col).where(F.col(day_col).isNotNull()).distinct().collect()]
+    days = _days_of(keys, day_col)
     if not days:
         return
     current = spark.table(table).where(F.col(day_col).isin(days)).select(*columns)
@@ -196,19 +202,19 @@ def replay(spark: SparkSession, table: str, batches: DataFrame, progress: str,
            order: str = "batch_no", quarantine: str | None = None) -> None:
     """Apply batches one after another in ascending ``order``, persisting after each.
 
-    Invalid rows of every batch are found in one distributed pass and the
-    valid rows are checkpointed once; each step then only merges its batch's
-    valid rows.  After a batch's days are rewritten a marker is written to
+    Invalid rows of every batch are found in one distributed pass, and the valid
+    rows are stored once, a folder for each batch; each step reads its own folder.  After a batch's days are rewritten a marker is written to
     ``progress``; a stopped replay started again skips the recorded batches
     and resumes at the next one.  Only batch numbers and the days each batch
     touches are collected.
     """
-    shared_root(spark)
     done = applied_batches(spark, progress)
     pending = batches.where(F.col(order).isNotNull() & ~F.col(order).isin(sorted(done))) if done else \
         batches.where(F.col(order).isNotNull())
     valid, rejected = split_batch(pending, LEDGER_KEY, group=[order])
-    valid = valid.checkpoint(eager=True)
+    store = new_work_dir(spark, "valid-marks")
+    valid.hint("rebalance", order).write.partitionBy(order).parquet(store)
+    valid = spark.read.schema(valid.schema).parquet(store)
     if quarantine:
         # Partitioned by batch and overwritten per batch, so a rerun does not repeat rows.
         (rejected.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
@@ -218,5 +224,8 @@ def replay(spark: SparkSession, table: str, batches: DataFrame, progress: str,
     for number, day in valid.select(order, "dt").distinct().collect():
         days_of.setdefault(number, []).append(day)
     for number in numbers:
-        merge_rows(spark, table, valid.where(F.col(order) == number), days=days_of.get(number, []))
+        if number in days_of:
+            rows = spark.read.schema(valid.drop(order).schema).parquet(f"{store}/{order}={number}")
+            merge_rows(spark, table, rows, days=days_of[number])
         record_batch(spark, progress, number)
+    remove_own(spark, store)
