@@ -260,6 +260,19 @@ def test_keys_of_known_services_are_kept_in_prose(spark):
     assert found == {**dict(enumerate(keys)), 3: f"//{keys[2]}"}
 
 
+def test_placeholders_are_no_secrets_and_short_passwords_are(spark):
+    # Made-up secrets among placeholders and a published sample key.
+    dice = random.Random(8)
+    rows = [(i, f'set token = "{dice.getrandbits(160):040x}" here') for i in range(60)] + [(100 + i, f"the order {dice.randrange(10**15, 10**16)} was paid") for i in range(60)]
+    odd = ['token = "00000000-0000-0000-0000-000000000000"', "api_key: your_access_token_goes_here_1", "key AKIAIOSFODNN7" + "EXAMPLE in the manual", 'secret = "3f2b8c1d-9a4e-4b6f-8d7c-5e1a2b3c4d5e"', f"checksum {dice.getrandbits(160):040x}", "password: required"]
+    short = 'password = "hunter2-Xk9"'
+    rows += [(200 + i, t) for i, t in enumerate([*odd, short])]
+    found = {r.doc_id: r.value for r in find_secrets(spark.createDataFrame(rows, "doc_id long, text string"), path_col=None, least=0.0).collect()}
+    assert found[206] == "hunter2-Xk9" and not set(found) & set(range(200, 206))
+    kept = {r.doc_id for r in find_secrets(spark.createDataFrame(rows, "doc_id long, text string"), path_col=None).collect()}
+    assert kept - {206} == set(range(60))
+
+
 def test_page_languages(spark):
     english, german = "the house and the garden with this thing ", "das haus und der garten mit dieser sache "
     docs = spark.createDataFrame([("en", english * 20), ("de", german * 20), (None, "x")], "lang string, text string")
