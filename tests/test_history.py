@@ -16,7 +16,7 @@ from sluice.operators.deliveries import read_dates, unsettled_files
 from sluice.operators.identities import link_identities
 from sluice.operators.orders import row_changes
 from sluice.operators.summaries import add_load_days, rolling_statistics
-from sluice.plans import members, orders
+from sluice.plans import erasure, members, orders
 from tests.conftest import duck_for
 from tests.helpers import bag
 
@@ -121,3 +121,19 @@ def test_date_order_is_learned_per_file(spark):
         got.setdefault(f"{r.file_key} {r.date_order}", []).append(r.delivery_dt and r.delivery_dt.strftime("%m%d"))
     assert got == {"day day_first": ["0325", "0504", None, None], "month month_first": ["0325", "0405"], "both conflicting": ["0325", "0325", None, "0505"], "open open": [None, "0505", None, None]}
     assert {(r.file_key, r.lines, r.unread_dates) for r in unsettled_files(read).collect()} == {("both", 4, 1), ("open", 4, 3)}
+
+
+def test_erased_members_are_gone_from_all_files(spark, tmp_path):
+    store, clean = str(tmp_path / "snapshots"), str(tmp_path / "members")
+    rows = [(dt.date(2025, 1, d), i, m, "a note", 5) for d in (1, 2, 3) for i, m in enumerate([7, 7, 8, None]) if d > 1 or m != 7]
+    spark.createDataFrame(rows, "snapshot_date date, order_id long, member_id long, note string, amount int").write.partitionBy("snapshot_date").parquet(store)
+    spark.createDataFrame([(7, "a"), (8, "b"), (None, "c"), (7, "d")], "ID int, Email string").write.parquet(clean)
+    requests = spark.createDataFrame([(7,), (7,), (99,), (None,)], "ID int")
+    untouched = sorted(os.listdir(f"{store}/snapshot_date=2025-01-01"))
+    for _ in range(2):
+        erasure.erase_from_snapshots(requests, store)
+        erasure.erase_from_members(requests, clean)
+        want = [(d, i, None if m == 7 else m, None if m == 7 else n, a) for d, i, m, n, a in rows]
+        assert bag(spark.read.parquet(store).select("snapshot_date", "order_id", "member_id", "note", "amount").collect()) == bag(want)
+        assert {r.Email for r in spark.read.parquet(clean).collect()} == {"b", "c"}
+        assert sorted(os.listdir(f"{store}/snapshot_date=2025-01-01")) == untouched
