@@ -20,7 +20,7 @@ from sluice.llm.language_id import page_languages
 from sluice.llm.packing import best_two_fit, pack_documents
 from sluice.llm.personal_data import find_spans, personal_data, span_digest
 from sluice.llm.quality import fit_quality, held_out, labelled_documents, score_quality
-from sluice.llm.repeated_bytes import drop_repeated_bytes
+from sluice.llm.repeated_bytes import drop_repeated_bytes, previous_factors
 from sluice.llm.repeated_lines import drop_repeated_lines
 from sluice.llm.secrets import find_secrets, secret_candidates
 from sluice.llm.shared import tokenizer_file
@@ -102,8 +102,23 @@ def test_near_duplicates_take_any_id(spark):
     assert Counter((r.doc_id, r.component_id) for r in got) == Counter([(least, least), (5, least), (least + 9, least + 9), (None, None), (None, least)])
 
 
+def test_previous_factors_equal_a_plain_search():
+    dice = random.Random(5)
+    for letters, size in [("ab", 300), ("a", 200), ("abcdefgh", 400), ("a\0", 250)]:
+        block = "".join(dice.choices(letters, k=40))
+        data = ("".join(dice.choices(letters, k=size)) + block + "x" + block * 3).encode()
+        starts = np.array([i for i in range(len(data) - 70) if i % 7])
+        lengths, places = previous_factors(np.frombuffer(data, np.uint8), starts, 70)
+        for at, start in enumerate(starts):
+            common = [next((n for n in range(70) if data[s + n] != data[start + n]), 70) for s in starts[:at]]
+            assert lengths[at] == max(common, default=0)
+            assert not lengths[at] or common[places[at]] == lengths[at]
+
+
+@pytest.mark.parametrize("most_runs", [1 << 14, 1])
 @pytest.mark.parametrize("keep_first", [True, False])
-def test_repeated_bytes_equal_brute_force(docs, texts, keep_first):
+def test_repeated_bytes_equal_brute_force(monkeypatch, docs, texts, keep_first, most_runs):
+    monkeypatch.setattr("sluice.llm.repeated_bytes.SORTED_RUNS", most_runs)
     window = 80
     known = [(i, (t or "").encode()) for i, t in texts]
     if keep_first:
