@@ -60,6 +60,17 @@ def split_batch(batch: DataFrame, keys: list[str] = LEDGER_KEY,
     return valid, quarantined
 
 
+def with_refusals(batch: DataFrame, keys: list[str] = LEDGER_KEY) -> DataFrame:
+    """The batch with ``reason``: why :func:`split_batch` would quarantine a row, null for a valid one.
+
+    To be stored by jobs that need both parts, so that the batch is judged once.
+    """
+    repeated = key_violations(batch, keys).where(F.col("reason") == "repeated_key").select(*keys, "reason")
+    judged = batch.join(repeated, keys, "left")
+    reason = F.when(_any_null(keys), F.lit("null_key")).otherwise(F.col("reason"))
+    return judged.select(*batch.columns, reason.alias("reason"))
+
+
 def filter_by_key(target: DataFrame, keys: DataFrame, on: list[str] = LEDGER_KEY) -> DataFrame:
     """Target rows whose key appears in ``keys`` (each once, however often listed).
 

@@ -23,9 +23,10 @@ import datetime as _dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sluice.operators.keyed import LEDGER_COLUMNS, LEDGER_KEY, insert_batches, insert_rows, split_batch
+from sluice.operators.keyed import LEDGER_COLUMNS, LEDGER_KEY, insert_batches, insert_rows, split_batch, with_refusals
 from sluice.session import apply_job_settings, dynamic_partition_overwrite, new_work_dir
 from sluice.sinks.storage import exists, list_files, remove_own, touch
+from sluice.sinks.work import discard, stored
 
 MARKER_PREFIX = "applied-batch-"
 LEDGER_DDL = "dt date, job_id string, run_id string, state string, updated_at timestamp"
@@ -69,29 +70,14 @@ def drop_days(spark: SparkSession, table: str, days: list, day_col: str = "dt")
         )
 
 
-def replace_days(spark: SparkSession, table: str, rows: DataFrame, touched_days: DataFrame | None,
-                 day_col: str = "dt") -> None:
-    """Make ``rows`` the complete content of the days they hold.
-
-    Days of ``touched_days`` without any row in ``rows`` are dropped; pass
-    None when no day can end up empty (a merge only replaces or adds rows).
-    The emptied days are a list of calendar days, the only data collected,
-    and are computed before the table changes.
-    """
+def replace_days(spark: SparkSession, table: str, rows: DataFrame, day_col: str = "dt") -> None:
+    """Make ``rows`` the complete content of the days they hold; other days stay."""
     apply_job_settings(spark)
-    ordered = rows.select(*spark.table(table).columns)
-    emptied = []
-    if touched_days is not None:
-        emptied = [
-            r[0] for r in touched_days.select(day_col).distinct()
-            .join(ordered.select(day_col).distinct(), day_col, "left_anti").collect()
-        ]
     # Rebalanced by day: adaptive execution writes about one file per day and
     # splits a day that holds very many rows, instead of every task writing a
     # small file for each day it happens to hold.
     with dynamic_partition_overwrite(spark):
-        ordered.hint("rebalance", day_col).write.insertInto(table, overwrite=True)
-    drop_days(spark, table, emptied, day_col)
+        rows.select(*spark.table(table).columns).hint("rebalance", day_col).write.insertInto(table, overwrite=True)
 
 
 def _days_of(rows: DataFrame, day_col: str) -> list:
@@ -114,7 +100,7 @@ def merge_rows(spark: SparkSession, table: str, rows: DataFrame, on: list[str] =
         return
     current = spark.table(table).where(F.col(day_col).isin(days)).select(*columns)
     new_rows = current.join(rows.select(*on), on, "left_anti").unionByName(rows)
-    replace_days(spark, table, new_rows, None, day_col)
+    replace_days(spark, table, new_rows, day_col)
 
 
 def insert(spark: SparkSession, table: str, batch: DataFrame, on: list[str] = LEDGER_KEY,
@@ -158,28 +144,32 @@ def upsert(spark: SparkSession, table: str, batch: DataFrame, on: list[str] = LE
 
     Batch rows with a null key part and all rows of a key repeated in the
     batch are quarantined and returned (with ``reason``); every other row
-    replaces the row of its key or adds one.
+    replaces the row of its key or adds one.  The batch is judged once and kept
+    in the work folder, so the returned rows do not change with the table.
     """
-    valid, quarantined = split_batch(batch, on)
-    merge_rows(spark, table, valid, on, columns, day_col)
-    return quarantined
+    judged = stored(with_refusals(batch, on), "judged-batch")
+    merge_rows(spark, table, judged.where("reason is null"), on, columns, day_col)
+    return judged.where("reason is not null")
 
 
 def delete_keys(spark: SparkSession, table: str, keys: DataFrame, on: list[str] = LEDGER_KEY,
                 columns: list[str] = LEDGER_COLUMNS, day_col: str = "dt") -> None:
     """Delete the rows whose key is in ``keys``, rewriting only days that lost rows.
 
-    The keys carry their day, so the table is read only for the keys' days
-    (collected as a list of calendar days and applied when the plan is made).
+    The keys carry their day, so the table is read only for the keys' days.  One
+    aggregate counts what each of them loses; days are collected, as the
+    calendar bounds them.  Days left without a row are dropped.
     """
-    keys = keys.select(*on).distinct()
-    days = _days_of(keys, day_col)
-    if not days:
-        return
-    current = spark.table(table).where(F.col(day_col).isin(days)).select(*columns)
-    touched = current.join(keys, on, "left_semi").select(day_col).distinct()
-    remaining = current.join(touched, day_col, "left_semi").join(keys, on, "left_anti")
-    replace_days(spark, table, remaining, touched, day_col)
+    keys = stored(keys.select(*on).distinct(), "deleted-keys")
+    current = spark.table(table).where(F.col(day_col).isin(_days_of(keys, day_col))).select(*columns)
+    losses = (current.select(*on).join(keys.withColumn("lost", F.lit(True)), on, "left")
+              .groupBy(day_col).agg(F.count("lost").alias("lost"), F.count(F.lit(1)).alias("rows"))
+              .where("lost > 0").collect())
+    shrunk = [r[day_col] for r in losses if r.lost < r.rows]
+    if shrunk:
+        replace_days(spark, table, current.where(F.col(day_col).isin(shrunk)).join(keys, on, "left_anti"), day_col)
+    drop_days(spark, table, [r[day_col] for r in losses if r.lost == r.rows], day_col)
+    discard(keys)
 
 
 def purge_days(spark: SparkSession, table: str, days: list, day_col: str = "dt") -> None:

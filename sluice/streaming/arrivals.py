@@ -81,10 +81,14 @@ def append_new_keys(batch: DataFrame, table: str) -> None:
         first = batch.groupBy("file_key").agg(F.min("landed_at").alias("landed_at"))
         lines = batch.join(first, ["file_key", "landed_at"], "left_semi")
         if exists(spark, table):
-            # The table's key column shrinks to this micro-batch's keys before any shuffle.
-            seen = spark.read.parquet(table).select("file_key").join(first, "file_key", "left_semi").distinct()
+            # Keys hold their day and rows are stored in key order, so the range of this
+            # micro-batch's keys leaves most row groups of earlier days unread.
+            low, high = first.agg(F.min("file_key"), F.max("file_key")).first()
+            near = spark.read.parquet(table).where(F.col("file_key").between(low, high))
+            seen = near.select("file_key").join(first, "file_key", "left_semi").distinct()
             lines = lines.join(seen, "file_key", "left_anti")
-        lines.select("file_key", "line_no", *DELIVERY_COLUMNS).write.mode("append").parquet(table)
+        ordered = lines.select("file_key", "line_no", *DELIVERY_COLUMNS).sortWithinPartitions("file_key", "line_no")
+        ordered.write.mode("append").parquet(table)
     finally:
         batch.unpersist()
 

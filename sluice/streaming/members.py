@@ -5,7 +5,8 @@ fill is the rounded-up mean of all valid ages kept so far: every micro-batch
 appends its (sum, count) of valid ages to a small statistics folder tagged
 with its batch id, and the fill combines those with the current batch.  Rows
 are written to the clean table partitioned by batch id; a replayed batch id
-writes nothing twice.
+writes nothing twice.  Rows without a valid age that come before the first valid one
+wait in the clean table with a null age, unseen by readers, and get the first fill.
 """
 
 from __future__ import annotations
@@ -36,13 +37,15 @@ def clean_micro_batch(batch: DataFrame, batch_id: int, table: str, stats: str) -
         F.sum("valid_sum").alias("s"), F.sum("valid_count").alias("c")
     )
     fill = totals.select(F.when(F.col("c") > 0, F.expr("(s + c - 1) div c")).cast("int")).scalar()
-    age = (F.when(is_ascii_digits(m.AGE), F.col(m.AGE).cast("int"))
-           .when(fill.isNotNull(), fill)
-           .otherwise(F.raise_error(F.lit(m.NO_VALID_AGE)).cast("int")))
+    age = F.when(is_ascii_digits(m.AGE), F.col(m.AGE).cast("int")).otherwise(fill)
     cleaned = kept.select(
         to_int32(strip_token(m.ID, m.ID_TOKEN)).alias(m.ID), age.alias(m.AGE), m.EMAIL,
         instant_day(m.JOIN_DATE).alias(m.JOIN_DATE), F.lit(batch_id).cast("bigint").alias("batch_id"),
     )
+    if exists(spark, table) and not history.where("valid_count > 0").limit(1).count():
+        # No age was known before this batch: all rows so far that lack one are written again with the fill.
+        before = spark.read.schema(cleaned.schema).parquet(table).where((F.col("batch_id") != batch_id) & fill.isNotNull())
+        cleaned = cleaned.unionByName(before.withColumn(m.AGE, F.coalesce(m.AGE, fill)))
     # Both outputs are partitioned by batch id and overwritten per batch, so a
     # batch replayed after a failure between the two writes is written once.
     for frame, path in ((cleaned, table), (current, stats)):
@@ -65,5 +68,5 @@ def clean_arrivals(spark: SparkSession, source: str, table: str, stats: str, che
 
 
 def read_clean(spark: SparkSession, table: str) -> DataFrame:
-    """The cleaned members written so far (without the batch tag)."""
-    return spark.read.parquet(table).select(m.ID, m.AGE, m.EMAIL, m.JOIN_DATE)
+    """The cleaned members written so far (without the batch tag), but for those that wait for an age."""
+    return spark.read.parquet(table).where(F.col(m.AGE).isNotNull()).select(m.ID, m.AGE, m.EMAIL, m.JOIN_DATE)

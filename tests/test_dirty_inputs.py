@@ -18,7 +18,7 @@ def test_long_ages_count_and_stop_only_kept_rows(spark):
     rows = [("1", "a", "9" * 39, None, "2024-01-01"), ("2", "b", "30", "b@example.com", "2024-01-01")]
     raw = spark.createDataFrame(rows, MEMBER_SCHEMA)
     assert len(members.stage_members(raw).collect()) == 2
-    assert members.age_stats(raw.where("ID = '2'")).first().valid_count == 1
+    assert members.age_stats(raw).select("valid_count").first()[0] == 2  # the sum would not fit a long
 
 
 def test_wrong_header_fails(spark):

@@ -98,3 +98,17 @@ def test_member_stream_cleans_arrivals(spark, tmp_path):
     got = sorted((r.ID, r.Age, str(r.JoinDate)) for r in members.read_clean(spark, table).collect())
     # First batch fill: ceil(30 / 1) = 30; second: ceil((30 + 51) / 2) = 41.
     assert got == [(1, 30, "2023-01-01"), (2, 30, "2023-01-02"), (5, 41, "2024-01-01"), (6, 51, "2024-05-01")]
+
+
+def test_members_without_an_age_wait_for_the_first_valid_one(spark, tmp_path):
+    source = tmp_path / "landing"
+    source.mkdir()
+    table, stats, ckpt = (str(tmp_path / n) for n in ("clean", "stats", "ckpt"))
+    seen = []
+    for name, ages in [("a", ["x", ""]), ("b", ["?"]), ("c", ["30", "41", "-"]), ("d", ["n/a"])]:
+        rows = [f"{ord(name)}{i},N,{age},{name}{i}@example.com,2024-01-01" for i, age in enumerate(ages)]
+        (source / f"{name}.csv").write_text("\n".join(["ID,Name,Age,Email,JoinDate", *rows]) + "\n")
+        _run(members.clean_arrivals(spark, str(source), table, stats, ckpt))
+        seen.append(sorted((r.ID, r.Age) for r in members.read_clean(spark, table).collect()))
+    known = [(970, 36), (971, 36), (980, 36), (990, 30), (991, 41), (992, 36)]
+    assert seen == [[], [], known, sorted([*known, (1000, 36)])]
