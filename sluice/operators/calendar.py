@@ -28,9 +28,17 @@ def _bounds(schedules: DataFrame, end_day: _dt.date | str) -> DataFrame:
     )
 
 
-def calendar_spine(schedules: DataFrame, end_day: _dt.date | str, keep: list[str] | None = None) -> DataFrame:
-    """One row per job and expected tick: ``job_id``, ``logical_ts`` (plus ``keep`` columns)."""
-    b = _bounds(schedules, end_day).where(
+def calendar_spine(schedules: DataFrame, end_day: _dt.date | str, keep: list[str] | None = None,
+                   first_day: _dt.date | str | None = None) -> DataFrame:
+    """One row per job and expected tick: ``job_id``, ``logical_ts`` (plus ``keep`` columns).
+
+    With ``first_day``, only the ticks from that day to ``end_day`` are made, whenever
+    a job began or ends.
+    """
+    b = _bounds(schedules, end_day)
+    if first_day is not None:
+        b = b.withColumns({"_first": F.greatest("_first", F.lit(as_date(first_day))), "_last": F.least("_last", F.lit(as_date(end_day)))})
+    b = b.where(
         F.col("_s.valid") & F.col("start_ts").isNotNull() & (F.col("_last") >= F.col("_first"))
     )
     days = b.select(*(keep or []), "job_id", "start_ts", "_s",
@@ -57,6 +65,11 @@ def _ledger_days(ledger: DataFrame) -> DataFrame:
     return ledger.select("job_id", "dt").distinct()
 
 
+def _within(ledger: DataFrame, first: _dt.date | str, last: _dt.date | str) -> DataFrame:
+    """The ledger rows of these days; of a ledger stored by day, only their folders are read."""
+    return ledger.where(F.col("dt").between(F.lit(as_date(first)), F.lit(as_date(last))))
+
+
 def missing_periods(schedules: DataFrame, ledger: DataFrame, end_day: _dt.date | str) -> DataFrame:
     """Expected ticks whose UTC day has no ledger row for the job.
 
@@ -75,11 +88,9 @@ def missing_periods(schedules: DataFrame, ledger: DataFrame, end_day: _dt.date |
 def backfill_runs(schedules: DataFrame, ledger: DataFrame, first: _dt.date | str,
                   last: _dt.date | str) -> DataFrame:
     """Every tick with its day in ``first..last`` that the ledger lacks, ignoring catch-up."""
-    first, last = as_date(first), as_date(last)
-    ticks = calendar_spine(schedules, last).select(
-        "job_id", "logical_ts", F.to_date("logical_ts").alias("dt")
-    ).where(F.col("dt").between(F.lit(first), F.lit(last)))
-    return ticks.join(_ledger_days(ledger), ["job_id", "dt"], "left_anti").select("job_id", "logical_ts", "dt")
+    ticks = calendar_spine(schedules, last, first_day=first).select(
+        "job_id", "logical_ts", F.to_date("logical_ts").alias("dt"))
+    return ticks.join(_ledger_days(_within(ledger, first, last)), ["job_id", "dt"], "left_anti").select("job_id", "logical_ts", "dt")
 
 
 def job_outages(schedules: DataFrame, ledger: DataFrame, first: _dt.date | str,
@@ -90,10 +101,8 @@ def job_outages(schedules: DataFrame, ledger: DataFrame, first: _dt.date | str,
     which identifies their stretch.  The window holds one job's ticks, at most
     one per day of the range.
     """
-    first, last = as_date(first), as_date(last)
-    ticks = calendar_spine(schedules, last).withColumn("dt", F.to_date("logical_ts")).where(
-        F.col("dt").between(F.lit(first), F.lit(last)))
-    runs = ledger.groupBy("job_id", "dt").agg(F.max(F.coalesce(F.col("state") == "success", F.lit(False))).alias("_ok"))
+    ticks = calendar_spine(schedules, last, first_day=first).withColumn("dt", F.to_date("logical_ts"))
+    runs = _within(ledger, first, last).groupBy("job_id", "dt").agg(F.max(F.coalesce(F.col("state") == "success", F.lit(False))).alias("_ok"))
     in_order = Window.partitionBy("job_id").orderBy("logical_ts")
     judged = ticks.join(runs, ["job_id", "dt"], "left").select(
         "job_id", "logical_ts", "_ok",

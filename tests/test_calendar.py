@@ -78,3 +78,14 @@ def test_missing_periods_respect_catchup(spark):
     cov = {r.job_id: (r.expected, r.present, r.missing, r.extra)
            for r in calendar.ledger_coverage(jobs, ledger, dt.date(2025, 1, 31)).collect()}
     assert cov == {"catch": (5, 1, 4, 0), "latest": (5, 0, 5, 0)}
+
+
+@pytest.mark.parametrize("first,last", [((2025, 5, 10), (2025, 5, 20)), ((2025, 4, 1), (2025, 5, 3)), ((2025, 7, 1), (2025, 7, 2)), ((2025, 5, 9), (2025, 5, 9))])
+def test_ticks_of_a_range_are_those_of_the_whole_calendar(spark, first, last):
+    first, last = dt.date(*first), dt.date(*last)
+    jobs = spark.createDataFrame([
+        ("open", "0 6 * * Mon-Fri", _ts(2025, 5, 2, 7), None, True), ("closed", "@daily", _ts(2025, 5, 1), _ts(2025, 5, 12), True),
+        ("inside", "@daily", _ts(2025, 5, 9, 1), _ts(2025, 5, 11), True), ("never", "@daily", None, None, True)], SCHEMA)
+    every = {tuple(r) for r in calendar.calendar_spine(jobs, last).collect()}
+    within = {r for r in every if first <= r[1].astimezone(UTC).date() <= last}
+    assert {tuple(r) for r in calendar.calendar_spine(jobs, last, first_day=first).collect()} == within
