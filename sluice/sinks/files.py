@@ -36,10 +36,12 @@ def replace_parquet(df: DataFrame, path: str) -> None:
     remove_own(spark, staging)
 
 
-def write_csv(df: DataFrame, path: str, mode: str = "overwrite") -> None:
+def write_csv(df: DataFrame, path: str, mode: str = "overwrite", rows_per_file: int = 1_000_000) -> None:
     """Write headered CSV parts in the package dialect.
 
     Every part starts with a header line; an empty table still yields one file
     holding only the header.  Padding, quotes and line breaks are preserved.
+    A file with quoted line breaks is read by one task, so none gets more than
+    ``rows_per_file`` rows.
     """
-    df.write.mode(mode).options(**WRITE_OPTIONS).csv(path)
+    df.write.mode(mode).options(**WRITE_OPTIONS).option("maxRecordsPerFile", rows_per_file).csv(path)

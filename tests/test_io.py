@@ -42,6 +42,13 @@ def test_csv_dialect_round_trip_keeps_text_exactly(spark, tmp_path):
     assert b"\r\n" in raw and b'""hi""' in raw and b"  padded  " in raw
 
 
+def test_csv_files_stay_small_enough_for_one_reader(spark, tmp_path):
+    df = _orders(spark).coalesce(1)
+    write_csv(df, str(tmp_path / "csv"), rows_per_file=4)
+    assert [read_csv(spark, str(p), SCHEMA).count() for p in sorted((tmp_path / "csv").glob("*.csv"))] == [4, 4, 1]
+    assert bag(read_csv(spark, str(tmp_path / "csv"), SCHEMA).collect()) == bag(df.collect())
+
+
 def test_csv_of_empty_table_still_has_header(spark, tmp_path):
     write_csv(_orders(spark).where("false"), str(tmp_path / "empty"))
     files = list((tmp_path / "empty").glob("*.csv"))
