@@ -50,7 +50,6 @@ def apply_job_settings(spark: SparkSession) -> None:
     spark.conf.set("spark.sql.session.timeZone", "UTC")
 
 
-@contextmanager
 def dynamic_partition_overwrite(spark: SparkSession):
     """Run the enclosed writes with dynamic partition overwrite, then restore the setting.
 
@@ -58,9 +57,14 @@ def dynamic_partition_overwrite(spark: SparkSession):
     dynamic mode, and that check follows the session setting rather than the
     writer's options.
     """
-    key = "spark.sql.sources.partitionOverwriteMode"
+    return session_setting(spark, "spark.sql.sources.partitionOverwriteMode", "dynamic")
+
+
+@contextmanager
+def session_setting(spark: SparkSession, key: str, value: str):
+    """Run the enclosed jobs with one session setting changed, then restore it."""
     previous = spark.conf.get(key, None)
-    spark.conf.set(key, "dynamic")
+    spark.conf.set(key, value)
     try:
         yield
     finally:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from sluice.session import new_work_dir
+from sluice.session import new_work_dir, session_setting
 from sluice.sinks.storage import remove_own
 from sluice.sources.files import DIALECT
 
@@ -21,6 +21,24 @@ def write_parquet(df: DataFrame, path: str, mode: str = "overwrite",
     writer.parquet(path)
 
 
+# Partitions that one task writes side by side, and the rows it buffers for each, in bytes.
+OPEN_PARTITIONS = 16
+ROW_GROUP_BYTES = 32 << 20
+
+
+def replace_partitions(df: DataFrame, path: str, partition_col: str) -> None:
+    """Replace the partitions of a Parquet dataset that ``df`` has rows of; the others stay.
+
+    Rows go straight from the task that has them into its own file of each partition, so
+    they are neither shuffled nor sorted.  Beyond ``OPEN_PARTITIONS`` partitions a task
+    sorts its remaining rows.  Old files are removed once all new ones are written, so
+    ``df`` may read from ``path``.
+    """
+    with session_setting(df.sparkSession, "spark.sql.maxConcurrentOutputFileWriters", str(OPEN_PARTITIONS)):
+        (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").option("parquet.block.size", str(ROW_GROUP_BYTES))
+         .partitionBy(partition_col).parquet(path))
+
+
 def replace_parquet(df: DataFrame, path: str) -> None:
     """Replace an unpartitioned Parquet dataset, staging the new data first.
 

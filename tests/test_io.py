@@ -139,6 +139,20 @@ def test_dated_store_replaces_the_whole_range(spark, tmp_path, data_root):
     assert set(after) == {dt.date(2025, 6, d) for d in (20, 21, 22, 24, 25, 26)}
 
 
+def test_snapshots_are_stored_without_a_shuffle(spark, tmp_path):
+    orders, store, group = _orders(spark).repartition(3).localCheckpoint(), str(tmp_path / "store"), uuid.uuid4().hex
+    snapshots = o.backfill_snapshots(orders, "2024-01-01", "2024-01-20")
+    spark.sparkContext.setJobGroup(group, "store snapshots")
+    try:
+        orders_plan.write_snapshot_store(snapshots, store, "2024-01-01", "2024-01-20")
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    tracker = spark.sparkContext.statusTracker()
+    jobs = [tracker.getJobInfo(j) for j in tracker.getJobIdsForGroup(group)]
+    assert jobs and all(len(job.stageIds) == 1 for job in jobs)
+    assert bag(orders_plan.read_snapshot_store(spark, store, orders.columns).collect()) == bag(snapshots.collect())
+
+
 def test_snapshots_grow_and_equal_daily_exports(spark, data_root):
     orders = read_table(spark, os.path.join(data_root, "odd"), "shop_orders")
     snaps = o.backfill_snapshots(orders, "2025-06-01", "2025-06-30")
