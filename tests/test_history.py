@@ -17,6 +17,7 @@ from sluice.operators.identities import link_identities
 from sluice.operators.orders import row_changes
 from sluice.operators.summaries import add_load_days, rolling_statistics
 from sluice.plans import erasure, members, orders
+from sluice.session import session_setting
 from tests.conftest import duck_for
 from tests.helpers import bag
 
@@ -137,3 +138,13 @@ def test_erased_members_are_gone_from_all_files(spark, tmp_path):
         assert bag(spark.read.parquet(store).select("snapshot_date", "order_id", "member_id", "note", "amount").collect()) == bag(want)
         assert {r.Email for r in spark.read.parquet(clean).collect()} == {"b", "c"}
         assert sorted(os.listdir(f"{store}/snapshot_date=2025-01-01")) == untouched
+
+
+def test_one_day_of_snapshots_is_erased_by_several_tasks(spark, tmp_path):
+    store = str(tmp_path / "snapshots")
+    rows = spark.range(2000).selectExpr("date'2025-01-01' as snapshot_date", "id as order_id", "id % 100 as member_id", "'a note' as note")
+    rows.coalesce(1).write.partitionBy("snapshot_date").parquet(store)
+    with session_setting(spark, "spark.sql.adaptive.coalescePartitions.enabled", "false"), session_setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"):
+        erasure.erase_from_snapshots(spark.createDataFrame([(7,)], "ID int"), store)
+    got = spark.read.parquet(store)
+    assert len(got.inputFiles()) > 1 and got.count() == 2000 and got.where("member_id is null and note is null").count() == 20
