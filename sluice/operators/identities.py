@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from sluice.functions.text import trim_blank
 from sluice.operators.components import connected_components
+from sluice.sinks.work import stored
 
 
 def _without(text: str, place: Column) -> Column:
@@ -39,18 +40,23 @@ def link_identities(members: DataFrame) -> DataFrame:
     replaced character apart.  Both compare in lower case, without white space around them;
     null and empty ones link nothing.  Rows without an ID are left out.
     """
-    rows = members.where(F.col("ID").isNotNull()).select(
-        F.col("ID").cast("long").alias("id"), F.lower(trim_blank("Email")).alias("email"), F.lower(trim_blank("Name")).alias("name"), F.col("JoinDate").alias("day"))
+    # Stored, as each kind of tie reads them again and cleaning sign-ups is slow.
+    rows = stored(members.where(F.col("ID").isNotNull()).select(
+        F.col("ID").cast("long").alias("id"), F.lower(trim_blank("Email")).alias("email"), F.lower(trim_blank("Name")).alias("name"), F.col("JoinDate").alias("day")), "sign-ups")
     emails = rows.where(F.contains("email", F.lit("@"))).select("id", "email").distinct()
     named = rows.where("name <> '' and day is not null").select("id", "day", "name").distinct()
     # From here on, the smallest ID stands for all with one name and day.
     names = named.groupBy("day", "name").agg(F.min("id").alias("id"))
-    shorter = names.select("id", "day", "name", F.explode(F.sequence(F.lit(1), F.length("name"))).alias("place")).select("id", "day", "place", _without("name", F.col("place")).alias("rest"))
+    # Each name stands whole at place 0, and once without the character at each other place.
+    whole = F.xxhash64("name")
+    texts = names.select("id", "day", "name", F.explode(F.sequence(F.lit(0), F.length("name"))).alias("place")).select(
+        "id", "day", "place", F.when(F.col("place") == 0, whole).otherwise(_without("name", F.col("place"))).alias("rest"))
     # Names under one key differ in a single character, so there are few of them.
-    replaced = shorter.withColumn("other", F.min("id").over(Window.partitionBy("day", "place", "rest"))).where("id <> other").select("id", "other")
-    whole = names.select(F.col("id").alias("other"), "day", F.xxhash64("name").alias("rest"))
-    inserted = shorter.join(whole, ["day", "rest"]).select("id", "other")
-    people = connected_components(_ties(emails, ["email"]).unionByName(_ties(named, ["day", "name"])).unionByName(replaced).unionByName(inserted))
+    alike = Window.partitionBy("day", "rest").orderBy("place")
+    tied = texts.select("id", F.min("id").over(alike.rangeBetween(0, 0)).alias("replaced"), F.first("id").over(alike).alias("first"), F.first("place").over(alike).alias("first_place"))
+    inserted = F.when(F.col("first_place") == 0, F.col("first"))
+    near = tied.select("id", F.explode(F.array("replaced", inserted)).alias("other")).where("id <> other")
+    people = connected_components(_ties(emails, ["email"]).unionByName(_ties(named, ["day", "name"])).unionByName(near))
     ids = rows.select("id").distinct().join(people, F.col("id") == F.col("node"), "left")
     kind = members.schema["ID"].dataType
     return ids.select(F.col("id").cast(kind).alias("ID"), F.coalesce("component", "id").cast(kind).alias("person_id"))

@@ -148,3 +148,15 @@ def test_one_day_of_snapshots_is_erased_by_several_tasks(spark, tmp_path):
         erasure.erase_from_snapshots(spark.createDataFrame([(7,)], "ID int"), store)
     got = spark.read.parquet(store)
     assert len(got.inputFiles()) > 1 and got.count() == 2000 and got.where("member_id is null and note is null").count() == 20
+
+
+def test_sign_ups_are_cleaned_once_for_all_ties(spark):
+    cleaned = spark.sparkContext.accumulator(0)
+
+    def clean(name):
+        cleaned.add(1)
+        return name.strip()
+
+    rows = spark.createDataFrame([(i, f" name {i} ", f"p{i % 20}@example.com", dt.date(2024, 1, 1)) for i in range(40)], "ID int, Name string, Email string, JoinDate date")
+    people = link_identities(rows.withColumn("Name", F.udf(clean)("Name"))).collect()
+    assert len(people) == 40 and cleaned.value == 40
