@@ -87,18 +87,18 @@ class QuadraticDiscriminant:
         return 1 / (1 + np.exp(np.clip(logs[0] - logs[1], -500, 500)))
 
 
-def fit_quality(labelled: DataFrame, shrinkage: float = 0.3, text_col: str = "text", label_col: str = "label") -> QuadraticDiscriminant | None:
-    """Fit on all rows with label 0 or 1; only one small sum per class and value leaves the cluster.
+def fit_quality(labelled: DataFrame, shrinkage: float = 0.3, statistics_col: str = "statistics", label_col: str = "label") -> QuadraticDiscriminant | None:
+    """Fit on the statistics of all rows with label 0 or 1; only one small sum per class and value leaves the cluster.
 
     Returns None if a class has no rows, as nothing can then be told apart.
     """
 
     def work(batch: pa.RecordBatch) -> dict:
-        x, labels = document_statistics(batch.column(0)), batch.column(1).to_numpy()
+        x, labels = batch.column(0).flatten().to_numpy().reshape(-1, _N), batch.column(1).to_numpy()
         own = [x[labels == k] for k in range(2)]
         return {"label": [0, 1], "n": [len(v) for v in own], "sums": [np.concatenate([v.sum(0), (v.T @ v).ravel()]).tolist() for v in own]}
 
-    rows = labelled.where(F.col(label_col).isin(0, 1)).select(F.col(text_col).alias("text"), F.col(label_col).cast("int").alias("label"))
+    rows = labelled.where(F.col(label_col).isin(0, 1)).select(F.col(statistics_col).alias("statistics"), F.col(label_col).cast("int").alias("label"))
     partial = map_batches(rows, work, "label long, n long, sums array<double>")
     total = partial.groupBy("label").agg(F.sum("n").alias("n"), *(F.sum(F.col("sums")[i]).alias(f"s{i}") for i in range(_N + _N * _N))).orderBy("label").collect()
     if len(total) < 2 or min(r.n for r in total) == 0:
@@ -133,6 +133,17 @@ def held_out(id_col: str) -> Column:
 
 
 def labelled_documents(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", label_col: str = "quality") -> DataFrame:
-    """Texts with a label outside the held-out fifth; of an id labelled more than once, the lowest label counts."""
+    """Statistics and label of the labelled documents outside the held-out fifth; of an id labelled more than once, the lowest label counts.
+
+    Texts are reduced to their statistics where they are read, so the join moves a few numbers per document, not its text.
+    Labels grow with the documents, so they are never broadcast.
+    """
+
+    def work(batch: pa.RecordBatch) -> dict:
+        x = document_statistics(batch.column(1))
+        return {"id": batch.column(0), "statistics": pa.ListArray.from_arrays(np.arange(len(x) + 1, dtype=np.int32) * _N, x.ravel())}
+
     known = labels.where(F.col(id_col).isNotNull() & ~held_out(id_col) & F.col(label_col).isin(0, 1)).groupBy(id_col).agg(F.min(label_col).alias("label"))
-    return docs.select(id_col, "text").join(known, id_col).select("text", "label")
+    own = docs.where(F.col(id_col).isNotNull() & ~held_out(id_col)).select(F.col(id_col).alias("id"), "text")
+    kind = own.schema["id"].dataType.simpleString()
+    return map_batches(own, work, f"id {kind}, statistics array<double>").join(known.hint("merge").withColumnRenamed(id_col, "id"), "id").select("statistics", "label")

@@ -230,7 +230,10 @@ def test_quality_learns_from_labels(spark):
     bad = [(i, " ".join(f"{w}%%%" for w in _words(i, 60).split())) for i in range(200, 320)]
     docs = spark.createDataFrame([*good, *bad, (400, None), (401, "")], "doc_id long, text string")
     labels = spark.createDataFrame([(i, int(i < 200)) for i, _ in good + bad] + [(None, 1), (5, None)], "doc_id long, quality int")
-    model = fit_quality(labelled_documents(docs, labels))
+    learned = labelled_documents(docs, labels)
+    # Texts stay where they are read; the join with the labels moves their statistics only.
+    assert learned.columns == ["statistics", "label"]
+    model = fit_quality(learned)
     rows = score_quality(docs, model).withColumn("held", held_out("doc_id")).where("held and doc_id < 400").collect()
     assert len(rows) > 20 and all((r.score >= 0.3) == (r.doc_id < 200) for r in rows)
     assert fit_quality(labelled_documents(docs, labels.where("quality = 1"))) is None
