@@ -87,7 +87,8 @@ def append_new_keys(batch: DataFrame, table: str) -> None:
             near = spark.read.parquet(table).where(F.col("file_key").between(low, high))
             seen = near.select("file_key").join(first, "file_key", "left_semi").distinct()
             lines = lines.join(seen, "file_key", "left_anti")
-        ordered = lines.select("file_key", "line_no", *DELIVERY_COLUMNS).sortWithinPartitions("file_key", "line_no")
+        # Few files per micro-batch, as the next ones open each of them to look for their keys.
+        ordered = lines.select("file_key", "line_no", *DELIVERY_COLUMNS).hint("rebalance").sortWithinPartitions("file_key", "line_no")
         ordered.write.mode("append").parquet(table)
     finally:
         batch.unpersist()

@@ -53,6 +53,15 @@ def test_ingest_each_key_once_across_restarts(spark, tmp_path):
     assert daily == {"2024-01-01": (1, 1), "2024-01-02": (1, 0), "2024-01-03": (1, 1)}
 
 
+def test_a_micro_batch_of_small_files_adds_one_file(spark, tmp_path):
+    root, table = str(tmp_path / "bucket"), str(tmp_path / "deliveries")
+    for i in range(12):
+        _land(root, f"drop_{i:02}.csv", ["5,2024-01-01"], (2024, 1, 2))
+    _run(arrivals.ingest_deliveries(spark, root, table, str(tmp_path / "ckpt")))
+    stored = spark.read.parquet(table)
+    assert stored.count() == 12 and len(stored.inputFiles()) == 1
+
+
 def test_ledger_stream_applies_batches_in_order(spark, tmp_path):
     marks = "mark_id bigint, batch_no int, dt date, job_id string, run_id string, state string, updated_at timestamp"
     d, t = dt.date(2025, 1, 1), dt.datetime(2025, 1, 1, tzinfo=UTC)
