@@ -68,30 +68,33 @@ def parse_lines(files: DataFrame, schema: str = DELIVERY_SCHEMA,
                        *[parsed[c].alias(c) for c in columns])
 
 
-def append_new_keys(batch: DataFrame, table: str) -> None:
-    """Append the lines of file keys not yet in ``table``; one version per key.
+def append_new_keys(batch: DataFrame, table: str, known: DataFrame | None) -> None:
+    """Append the lines of file keys that ``known`` lacks to ``table``; one version per key.
 
-    Within a micro-batch the earliest landed version of a key wins.  The
-    micro-batch is cached while it is used, so each file is read once.  Its file
-    keys are joined with those of the table and never leave the cluster.
+    Within a micro-batch the earliest landed version of a key wins.  The lines of a
+    file come from one task, so bringing those of a key together adds no skew.  File
+    keys never leave the cluster.
     """
-    spark = batch.sparkSession
-    batch = batch.persist()
+    cached = None if known is None else batch.persist()
     try:
-        first = batch.groupBy("file_key").agg(F.min("landed_at").alias("landed_at"))
-        lines = batch.join(first, ["file_key", "landed_at"], "left_semi")
-        if exists(spark, table):
+        lines = batch.selectExpr("*", "min(landed_at) OVER (PARTITION BY file_key) AS first_landed").where("landed_at = first_landed")
+        if cached is not None:
             # Keys hold their day and rows are stored in key order, so the range of this
             # micro-batch's keys leaves most row groups of earlier days unread.
-            low, high = first.agg(F.min("file_key"), F.max("file_key")).first()
-            near = spark.read.parquet(table).where(F.col("file_key").between(low, high))
-            seen = near.select("file_key").join(first, "file_key", "left_semi").distinct()
+            low, high = cached.agg(F.min("file_key"), F.max("file_key")).first()
+            near = known.where(F.col("file_key").between(low, high))
+            seen = near.select("file_key").join(cached, "file_key", "left_semi").distinct()
             lines = lines.join(seen, "file_key", "left_anti")
-        # Few files per micro-batch, as the next ones open each of them to look for their keys.
-        ordered = lines.select("file_key", "line_no", *DELIVERY_COLUMNS).hint("rebalance").sortWithinPartitions("file_key", "line_no")
+        ordered = lines.sortWithinPartitions("file_key", "line_no").select("file_key", "line_no", *DELIVERY_COLUMNS)
         ordered.write.mode("append").parquet(table)
     finally:
-        batch.unpersist()
+        if cached is not None:
+            cached.unpersist()
+
+
+def stored_lines(spark: SparkSession, table: str) -> DataFrame | None:
+    """The lines that ``table`` holds now, or None if it does not exist; later files are not seen."""
+    return spark.read.schema(INGESTED_SCHEMA).parquet(table) if exists(spark, table) else None
 
 
 def ingest_deliveries(spark: SparkSession, landing_root: str, table: str, checkpoint: str, *,
@@ -104,7 +107,13 @@ def ingest_deliveries(spark: SparkSession, landing_root: str, table: str, checkp
     ``checkpoint`` resumes without duplicates or loss.
     """
     lines = parse_lines(landed_files(spark, landing_root, max_files_per_trigger))
-    writer = (lines.writeStream.foreachBatch(lambda df, _batch_id: append_new_keys(df, table))
-              .option("checkpointLocation", checkpoint))
+    # A run over what has landed so far gets every path once, so only keys stored before it can
+    # come again.  A run that goes on may get a path again when its file lands once more.
+    before = stored_lines(spark, table) if available_now else None
+
+    def append(batch: DataFrame, _batch_id: int) -> None:
+        append_new_keys(batch, table, before if available_now else stored_lines(batch.sparkSession, table))
+
+    writer = lines.writeStream.foreachBatch(append).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=interval)
     return writer.start()

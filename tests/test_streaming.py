@@ -62,6 +62,20 @@ def test_a_micro_batch_of_small_files_adds_one_file(spark, tmp_path):
     assert stored.count() == 12 and len(stored.inputFiles()) == 1
 
 
+def test_micro_batches_of_a_first_run_look_up_no_stored_lines(spark, tmp_path):
+    root, table = str(tmp_path / "bucket"), str(tmp_path / "deliveries")
+    for i in range(6):
+        _land(root, f"drop_{i}.csv", ["5,2024-01-01"], (2024, 1, 2 + i))
+    query = arrivals.ingest_deliveries(spark, root, table, str(tmp_path / "ckpt"), max_files_per_trigger=1)
+    _run(query)
+    # One job shuffles the lines of a micro-batch and one writes them.
+    assert len(spark.sparkContext.statusTracker().getJobIdsForGroup(str(query.runId))) <= 12
+    # Another checkpoint gets all files again; only the new one adds its line.
+    _land(root, "drop_6.csv", ["6,2024-01-01"], (2024, 1, 3))
+    _run(arrivals.ingest_deliveries(spark, root, table, str(tmp_path / "other"), max_files_per_trigger=2))
+    assert sorted(r.file_key for r in spark.read.parquet(table).collect()) == [f"drop_{i}.csv" for i in range(7)]
+
+
 def test_ledger_stream_applies_batches_in_order(spark, tmp_path):
     marks = "mark_id bigint, batch_no int, dt date, job_id string, run_id string, state string, updated_at timestamp"
     d, t = dt.date(2025, 1, 1), dt.datetime(2025, 1, 1, tzinfo=UTC)
