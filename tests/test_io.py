@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from sluice.operators import orders as o
 from sluice.plans import orders as orders_plan
+from sluice.sinks import publish
 from sluice.sinks.files import replace_parquet, write_csv
 from sluice.sinks.jdbc import load_jdbc
 from sluice.sinks.publish import publish_dataset, publish_numbered_parts, published_parts
@@ -99,6 +100,18 @@ def test_publish_numbered_parts_replaces_everything(spark, tmp_path):
     assert sorted(r.part_no for r in parts) == [1, 2, 3] and sum(r.row_count for r in parts) == df.count()
 
 
+def test_few_large_parts_are_staged_as_columns_and_hold_even_shares(spark, tmp_path):
+    df = spark.range(0, 1000, 1, 7)
+    staged = publish._stage_parts(df, 3, str(tmp_path / "staging"))
+    assert staged.columns == ["id"] and "Exchange" not in staged._jdf.queryExecution().executedPlan().toString()
+    for parts in (3, publish.OPEN_PARTITIONS + 1):
+        dest = str(tmp_path / f"out-{parts}")
+        publish_numbered_parts(df, dest, "n", parts)
+        counts = [r.row_count for r in published_parts(spark, dest, "n").collect()]
+        assert len(counts) == parts and max(counts) - min(counts) <= 7
+        assert sorted(r.id for r in spark.read.parquet(dest).collect()) == list(range(1000))
+
+
 def test_publish_dataset_is_repeatable(spark, tmp_path):
     dest = str(tmp_path / "pub")
     spark.range(10).write.csv(dest)
