Jaccard join: cut many documents into tokens in one call

Symptom: The Jaccard join for near duplicates spent 196 Python CPU seconds per GB, most of it in the first stage, which cuts each document's shingles into tokens.
Evidence: In that stage 107 task seconds had 25 of JVM CPU. A profile showed dozens of numpy calls on short arrays for every document, and np.unique, which hashes before it sorts.
Fix: Sets are made by a plain sort, and tokens are computed for about 32,000 shingles at a time instead of document by document.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 666 -> 630 s, shuffle 3.15 -> 2.80 GB, spill 0.00 -> 0.00 GB, read 2.20 -> 2.10 GB, longest task 18 -> 14 s, peak JVM execution memory of a task 403 -> 403 MB; at 6 GB of input CPU 15957 -> 7449 s, shuffle 35.77 -> 30.46 GB, spill 0.00 -> 0.09 GB, read 22.52 -> 21.67 GB, longest task 447 -> 314 s, peak JVM execution memory of a task 768 -> 856 MB; with hot keys, at 0.6 GB of input CPU 843 -> 826 s, shuffle 1.14 -> 1.05 GB, spill 0.00 -> 0.00 GB, read 0.72 -> 0.70 GB, longest task 44 -> 44 s, peak JVM execution memory of a task 201 -> 168 MB.

@@ -20,7 +20,6 @@ compared exactly.
 from __future__ import annotations
 
 import hashlib
-from bisect import bisect_right
 from collections.abc import Iterator
 from functools import cache
 
@@ -37,42 +36,58 @@ from sluice.sinks.work import discard, stored
 SMALL_SET = 64
 GROUP_SIZE = 1024
 _COLUMNS_AT_ONCE = 1 << 13
+_SHINGLES_AT_ONCE = 1 << 15
 
 
 @cache
-def _classes(percent: int, size: int) -> tuple[int, ...]:
-    """Lowest set size of each class, up to the class of ``size``."""
+def _classes(percent: int, size: int) -> np.ndarray:
+    """Lowest set size of each class, up to the one after ``size``."""
     starts = [1]
     while starts[-1] <= size:
         starts.append(starts[-1] * 100 // percent + 1)
-    return tuple(starts)
-
-
-def set_tokens(shingles: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
-    """Tokens of a sorted set, and how many of its class each similar set shares at least."""
-    starts = _classes(percent, 1 << max(4, len(shingles).bit_length()))
-    own = bisect_right(starts, len(shingles)) - 1
-    sums = np.zeros(len(shingles) + 1, np.uint64)
-    np.cumsum(mixed(shingles), out=sums[1:])
-    tokens, needs = [], []
-    for size_class in {own, max(0, own - 1)}:
-        largest = starts[size_class + 1] - 1
+    return np.array(starts)
+
+
+def sorted_set(values: np.ndarray) -> np.ndarray:
+    """The different values in ascending order; on short arrays a sort is several times faster than np.unique."""
+    values = np.sort(values)
+    new = np.ones(len(values), bool)
+    new[1:] = values[1:] != values[:-1]
+    return values[new]
+
+
+def set_tokens(sets: list[tuple[int, np.ndarray]], percent: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Tokens of sorted, non-empty sets with their keys: key, token, and how many of its class each similar set shares at least."""
+    sizes = np.array([len(s) for _, s in sets])
+    starts = _classes(percent, 1 << int(sizes.max()).bit_length())
+    least = -(-sizes * percent // 100)
+    own, lower = (np.searchsorted(starts, x, "right") - 1 for x in (sizes, least))
+    shingles = np.concatenate([s for _, s in sets])
+    spread, of = mixed(shingles), np.repeat(np.arange(len(sets)), sizes)
+    found = []
+    for classes, cut in ((own, np.ones(len(sets), bool)), (lower, lower < own)):
+        largest = starts[classes + 1] - 1
         differing = largest * (100 - percent) // percent
-        spare = max(6, differing // 8)
+        spare = np.maximum(6, differing // 8)
         parts = differing + spare
-        need = 0
-        if largest > SMALL_SET:
-            inner = np.searchsorted(shingles, np.arange(1, parts, dtype=np.uint64) * np.uint64(((1 << 64) - 1) // parts))
-            bounds = np.concatenate([[0], inner, [len(shingles)]])
-            filled = np.flatnonzero(bounds[1:] > bounds[:-1])
-            kind = np.uint64(size_class << 32) + filled.astype(np.uint64)
-            need = spare - parts + len(filled)
-            tokens.append(mixed((sums[bounds[filled + 1]] - sums[bounds[filled]]) ^ mixed(kind)))
-            needs.append(np.full(len(filled), max(1, need), np.int32))
-        if need < 1:  # a small set, or one whose shingles leave so many parts empty that two such sets may share no other
-            tokens.append(mixed(shingles ^ mixed(np.array([(size_class + 1) << 40], np.uint64))))
-            needs.append(np.full(len(shingles), -(-len(shingles) * percent // 100), np.int32))
-    return np.concatenate(tokens), np.concatenate(needs)
+        bundled = cut & (largest > SMALL_SET)
+        inside = bundled[of]
+        owner, values = of[inside], spread[inside]
+        part = (shingles[inside] >> np.uint64(32)) * parts[owner].astype(np.uint64) >> np.uint64(32)
+        begins = np.ones(len(owner), bool)
+        begins[1:] = (part[1:] != part[:-1]) | (owner[1:] != owner[:-1])
+        begins = np.flatnonzero(begins)
+        owner, part = owner[begins], part[begins]
+        need = np.where(bundled, spare - parts + np.bincount(owner, minlength=len(sets)), 0)
+        if len(begins):
+            kind = (classes[owner].astype(np.uint64) << np.uint64(32)) + part
+            found.append((owner, mixed(np.add.reduceat(values, begins) ^ mixed(kind)), np.maximum(1, need)[owner]))
+        # Small sets, and those whose shingles leave so many parts empty that two such sets may share no other.
+        inside = (cut & (need < 1))[of]
+        owner = of[inside]
+        found.append((owner, mixed(shingles[inside] ^ mixed((classes[owner].astype(np.uint64) + np.uint64(1)) << np.uint64(40))), least[owner]))
+    owners, tokens, needs = (np.concatenate(x) for x in zip(*found, strict=True))
+    return np.array([key for key, _ in sets], np.int64)[owners], tokens, needs.astype(np.int32)
 
 
 _TOKEN_ROWS = "slot long, key long, need int, token long, hub long, size long, has_id boolean"
@@ -91,19 +106,24 @@ def _token_rows(docs: DataFrame, words: int, percent: int) -> DataFrame:
         for batch in batches:
             if not batch.num_rows:
                 continue
-            keys, first, sizes, twins, found = batch.column(0).to_numpy(), {}, [], [], []
+            keys, first, sizes, twins, found, held, n_held = batch.column(0).to_numpy(), {}, [], [], [], [], 0
             for key, runs in zip(keys.tolist(), text_shingles(batch.column(1), words, lower=True), strict=True):
-                own = np.unique(runs)
+                own = sorted_set(runs)
                 sizes.append(len(own))
                 twins.append(first.setdefault(hashlib.blake2b(own, digest_size=16).digest(), key) if len(own) else None)
                 if twins[-1] == key:
-                    found.append((key, *set_tokens(own, percent)))
+                    held.append((key, own))
+                    n_held += len(own)
+                if n_held > _SHINGLES_AT_ONCE:
+                    found.append(set_tokens(held, percent))
+                    held, n_held = [], 0
+            if held:
+                found.append(set_tokens(held, percent))
             markers = {"slot": mixed(keys.astype(np.uint64)).view(np.int64), "key": keys, "need": pa.nulls(len(keys), pa.int32()), "token": pa.nulls(len(keys), pa.int64()), "hub": pa.array(twins, pa.int64()), "size": pa.array(sizes, pa.int64()), "has_id": batch.column(2)}
             yield pa.RecordBatch.from_pydict(markers)
             if not found:
                 continue
-            tokens, needs = (np.concatenate([f[i] for f in found]) for i in (1, 2))
-            owners = np.repeat(np.array([f[0] for f in found], np.int64), [len(f[1]) for f in found])
+            owners, tokens, needs = (np.concatenate(x) for x in zip(*found, strict=True))
             order = np.argsort(tokens, kind="stable")
             new = np.ones(len(order), bool)
             new[1:] = tokens[order[1:]] != tokens[order[:-1]]
@@ -230,7 +250,7 @@ def _opened(members: DataFrame, docs: DataFrame, words: int, percent: int) -> Da
                     yield links()
                     pair, keys, sets = p, [], []
                 keys.append(key)
-                sets.append(np.unique(runs))
+                sets.append(sorted_set(runs))
         yield links()
 
     return texts.mapInArrow(run, "a long, b long")

@@ -15,7 +15,7 @@ from tokenizers import Tokenizer
 
 from sluice.llm.decontamination import benchmark_matches
 from sluice.llm.fertility import vocabulary_quality
-from sluice.llm.jaccard_join import near_duplicate_classes
+from sluice.llm.jaccard_join import near_duplicate_classes, set_tokens
 from sluice.llm.language_id import page_languages
 from sluice.llm.packing import best_two_fit, pack_documents
 from sluice.llm.personal_data import find_spans, personal_data, span_digest
@@ -95,6 +95,24 @@ def test_near_duplicates_in_large_families(monkeypatch, spark):
     assert 2 < len(set(component)) < 58
 
 
+@pytest.mark.parametrize("percent", [60, 85, 100])
+def test_similar_sets_share_the_tokens_they_need(percent):
+    """Sets of all sizes are cut in one call; each pair as different as the percentage allows must still meet."""
+    dice = np.random.default_rng(3)
+    sets, pairs = [], []
+    for size in [*range(1, 90), 130, 400, 401, 3000]:
+        values = dice.integers(0, 1 << 64, 2 * size, np.uint64)
+        common = -(-size * percent // 100)
+        swapped = size * (100 - percent) // (100 + percent)
+        pairs += [(len(sets), len(sets) + 1), (len(sets), len(sets) + 2)]
+        sets += [np.sort(values[:size]), np.sort(values[:common]), np.sort(values[swapped:size + swapped])]
+    keys, tokens, needs = set_tokens([(7 * i, s) for i, s in enumerate(sets)], percent)
+    own = [dict(zip(tokens[keys == 7 * i].tolist(), needs[keys == 7 * i].tolist(), strict=True)) for i in range(len(sets))]
+    for a, b in pairs:
+        shared = own[a].keys() & own[b].keys()
+        assert sum(1 / max(own[a][t], own[b][t]) for t in shared) > 0.999
+
+
 def test_near_duplicates_take_any_id(spark):
     text, least = _words(7, 50), -(1 << 63)
     rows = [(least, text), (5, text), (least + 9, "other " + _words(8, 50)), (None, _words(9, 50)), (None, text)]
