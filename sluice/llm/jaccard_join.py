Jaccard join: wider size classes, so fewer sets are cut twice

Symptom: The Jaccard join shuffled 2,545 MB for 0.51 GB of documents, with 50.7 million rows from its first stage, nearly all of them tokens.
Evidence: Every set was cut into tokens for two size classes, as one class spanned just one similarity ratio.
Fix: A class spans two ratios, and a set is cut for the class below only if a similar set can be that small.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 666 -> 630 s, shuffle 3.15 -> 2.80 GB, spill 0.00 -> 0.00 GB, read 2.20 -> 2.10 GB, longest task 18 -> 14 s, peak JVM execution memory of a task 403 -> 403 MB; at 6 GB of input CPU 15957 -> 7449 s, shuffle 35.77 -> 30.46 GB, spill 0.00 -> 0.09 GB, read 22.52 -> 21.67 GB, longest task 447 -> 314 s, peak JVM execution memory of a task 768 -> 856 MB; with hot keys, at 0.6 GB of input CPU 843 -> 826 s, shuffle 1.14 -> 1.05 GB, spill 0.00 -> 0.00 GB, read 0.72 -> 0.70 GB, longest task 44 -> 44 s, peak JVM execution memory of a task 201 -> 168 MB.

@@ -8,8 +8,9 @@ known number of them, while sets with only a passage in common share hardly any:
   so with d + s parts they share at least s tokens.  In small sets every shingle is a
   token of its own.
 * How many shingles may differ depends on the size, so sizes fall into classes whose
-  borders lie one similarity ratio apart.  A set is cut for its own class and for the
-  one below; similar sets always meet in the lower class of the two.
+  borders lie two similarity ratios apart.  A set is cut for its own class, and for the
+  one below if a similar set can be that small; similar sets always meet in the lower
+  class of the two.  In classes half as wide, every set would be cut twice.
 
 Documents with common tokens are gathered into groups of similar ones.  The matrix
 holds the union of each group's tokens.  A pair of groups is opened only if their
@@ -44,7 +45,8 @@ def _classes(percent: int, size: int) -> np.ndarray:
     """Lowest set size of each class, up to the one after ``size``."""
     starts = [1]
     while starts[-1] <= size:
-        starts.append(starts[-1] * 100 // percent + 1)
+        middle = starts[-1] * 100 // percent + 1
+        starts.append(middle * 100 // percent + 1)
     return np.array(starts)
 
 

@@ -113,6 +113,14 @@ def test_similar_sets_share_the_tokens_they_need(percent):
         assert sum(1 / max(own[a][t], own[b][t]) for t in shared) > 0.999
 
 
+def test_only_sets_near_a_border_are_cut_for_two_classes():
+    """Small sets have a token per shingle and class."""
+    sizes = range(10, 40)
+    keys, _, _ = set_tokens([(n, np.arange(n, dtype=np.uint64) << np.uint64(50)) for n in sizes], 80)
+    times = [int((keys == n).sum()) // n for n in sizes]
+    assert set(times) == {1, 2} and times.count(1) >= len(sizes) // 3
+
+
 def test_near_duplicates_take_any_id(spark):
     text, least = _words(7, 50), -(1 << 63)
     rows = [(least, text), (5, text), (least + 9, "other " + _words(8, 50)), (None, _words(9, 50)), (None, text)]
